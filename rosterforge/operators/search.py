@@ -71,21 +71,29 @@ def _draw_from(arr: Column, u: Column) -> Column:
     return F.when(F.size(arr) > 0, F.try_element_at(arr, draw_index(u, F.size(arr)) + 1))
 
 
-def _valid_generated(df: DataFrame, cap: int) -> DataFrame:
-    """Score generated lineups (members map present) and keep the valid ones."""
+def _valid_generated(children: DataFrame, pools: DataFrame, cap: int) -> DataFrame:
+    """Join members to generated lineups (``GROUP, attempt, ids``) and keep the valid ones.
+
+    The members map is joined only after ``ids`` is built, and validity is one
+    CASE expression over both sides.  The optimizer can then neither split off
+    the checks that read only ``ids`` nor push them below the projection that
+    builds ``ids``, which would copy every slot's draw into the filter.
+    """
+    scored = children.join(pools.select(*GROUP, "members"), list(GROUP))
     members = F.transform("ids", lambda x: F.try_element_at(F.col("members"), x))
     scored = (
-        df.withColumn("m", members)
+        scored.withColumn("m", members)
         .withColumn("units", F.aggregate("m", F.lit(0).cast("long"), lambda a, s: a + s["units"]))
         .withColumn("salary", F.aggregate("m", F.lit(0).cast("long"), lambda a, s: a + s["salary"]))
     )
-    ok = (
+    ok = F.when(
         ~F.exists("ids", lambda x: x.isNull())
         & (F.size(F.array_distinct("ids")) == F.size("ids"))
         & F.col("units").isNotNull()
-        & (F.col("salary") <= cap)
-    )
-    return scored.where(ok).withColumn("points", units_to_points("units")).drop("m")
+        & (F.col("salary") <= cap),
+        F.lit(True),
+    ).otherwise(F.lit(False))
+    return scored.where(ok).withColumn("points", units_to_points("units")).drop("m", "members")
 
 
 def cheapest_salary(pool: DataFrame, groups: DataFrame, spec=SPEC) -> DataFrame:
@@ -198,18 +206,24 @@ def leave_one_out_pools(pool: DataFrame, best: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------------------
 
 def attempt_rows(groups: DataFrame, start: int, end: int, extra: tuple[str, ...] = ()) -> DataFrame:
-    """One row per group and attempt number in ``[start, end]``."""
-    return groups.select(*GROUP, *extra, F.explode(F.sequence(F.lit(start), F.lit(end))).cast("long").alias("attempt"))
+    """One row per group and attempt number in ``[start, end]``, spread over partitions.
+
+    Attempts are hashed on ``(group, attempt)`` so that a group's attempts run in
+    parallel however few groups there are.
+    """
+    rows = groups.select(*GROUP, *extra, F.explode(F.sequence(F.lit(start).cast("long"), F.lit(end).cast("long"))).alias("attempt"))
+    return rows.repartition(*GROUP, "attempt")
 
 
 def draw_lineups(attempts: DataFrame, pools: DataFrame, seed: int, purpose: str, key_cols: tuple[str, ...], slots=SLOTS) -> DataFrame:
     """Draw every slot uniformly, with replacement, from its position's pool."""
-    df = attempts.join(pools, list(GROUP))
+    pos_cols = [c for c in pools.columns if c.startswith("pos_")]
+    df = attempts.join(pools.select(*GROUP, *pos_cols), list(GROUP))
     ids = [
         _draw_from(F.col(f"pos_{pos}"), uniform(seed, purpose, *key_cols, "attempt", i))
         for i, pos in enumerate(slots)
     ]
-    return df.withColumn("ids", F.array(*ids))
+    return df.select(*GROUP, "attempt", F.array(*ids).alias("ids"))
 
 
 def sample_lineups(
@@ -217,80 +231,74 @@ def sample_lineups(
     size: int,
     seed: int,
     cap: int = SALARY_CAP,
-    attempt_limit: int | None = None,
-    batch: int | None = None,
+    attempts: int | None = None,
     generation: int = 1,
-    checkpoint=None,
 ) -> DataFrame:
-    """First ``size`` valid lineups per group, in attempt order.
+    """The first ``size`` valid lineups per group among attempts ``1..attempts``.
 
-    Attempts are drawn in batches; a batch only runs for groups still short, and
-    the kept lineups are the first valid ones by attempt number, so the result
-    does not depend on the batch size.  ``checkpoint`` (a function taking and
-    returning a DataFrame) stores each batch to cut the lineage.
+    Attempts are numbered and each is drawn from its own hash, so a larger
+    ``attempts`` only adds later attempts: the kept lineups are the same for any
+    attempt budget that is large enough, and a group short of ``size`` shows
+    that the budget was too small.
     """
-    limit = attempt_limit if attempt_limit is not None else size * 200
-    step = batch if batch is not None else size * 4
+    budget = attempts if attempts is not None else size * 4
     key_cols = ("slate_id", "scenario_id", F.lit(generation))
-    kept = None
-    active = pools.select(*GROUP)
-    start = 1
-    while start <= limit:
-        end = min(start + step - 1, limit)
-        drawn = draw_lineups(attempt_rows(active, start, end), pools, seed, "sample", key_cols)
-        valid = _valid_generated(drawn, cap).select(*GROUP, "attempt", "ids", "units", "points", "salary")
-        if checkpoint is not None:
-            valid = checkpoint(valid)
-        kept = valid if kept is None else kept.unionByName(valid)
-        counts = kept.groupBy(*GROUP).count()
-        short = pools.select(*GROUP).join(counts, list(GROUP), "left").where(F.coalesce(F.col("count"), F.lit(0)) < size)
-        active = short.select(*GROUP)
-        if checkpoint is not None:
-            active = checkpoint(active)
-        if active.isEmpty():
-            break
-        start = end + 1
+    drawn = draw_lineups(attempt_rows(pools.select(*GROUP), 1, budget), pools, seed, "sample", key_cols)
+    valid = _valid_generated(drawn, pools, cap).select(*GROUP, "attempt", "ids", "units", "points", "salary")
     w = Window.partitionBy(*GROUP).orderBy("attempt")
-    numbered = kept.withColumn("lineup_no", F.row_number().over(w).cast("long")).where(F.col("lineup_no") <= size)
+    numbered = valid.withColumn("lineup_no", F.row_number().over(w).cast("long")).where(F.col("lineup_no") <= size)
     return numbered.select(*GROUP, "lineup_no", "ids", "units", "points", "salary")
 
 
 def crossover_ids(ids_a: Column, ids_b: Column, seed: int, keys: tuple, n_slots: int = len(SLOTS)) -> Column:
     """Slot by slot, parent a's or parent b's player with equal chance."""
-    return F.array(
-        *[
-            F.when(uniform(seed, "cross", *keys, i) < 0.5, F.try_element_at(ids_a, F.lit(i + 1))).otherwise(
-                F.try_element_at(ids_b, F.lit(i + 1))
-            )
-            for i in range(n_slots)
-        ]
-    )
+    return F.array(*_crossed_slots(ids_a, ids_b, seed, keys, n_slots))
 
 
-def mutate_ids(ids: Column, rate: float, seed: int, keys: tuple, slots=SLOTS) -> Column:
-    """Each slot, with chance ``rate``, redrawn from the pool of the slot's position."""
+def _crossed_slots(ids_a: Column, ids_b: Column, seed: int, keys: tuple, n_slots: int) -> list[Column]:
+    return [
+        F.when(uniform(seed, "cross", *keys, i) < 0.5, F.try_element_at(ids_a, F.lit(i + 1))).otherwise(
+            F.try_element_at(ids_b, F.lit(i + 1))
+        )
+        for i in range(n_slots)
+    ]
+
+
+def _mutated_slots(slots_in: list[Column], rate: float, seed: int, keys: tuple, slots=SLOTS) -> list[Column]:
     out = []
-    for i, pos in enumerate(slots):
-        current = F.try_element_at(ids, F.lit(i + 1))
+    for i, (current, pos) in enumerate(zip(slots_in, slots)):
         if rate <= 0:
             out.append(current)
             continue
         drawn = _draw_from(F.col(f"pos_{pos}"), uniform(seed, "mutate-draw", *keys, i))
         out.append(F.when(uniform(seed, "mutate", *keys, i) < rate, F.coalesce(drawn, current)).otherwise(current))
-    return F.array(*out)
+    return out
 
 
-def invert_ids(ids: Column, rate: float, seed: int, keys: tuple, spec=SPEC) -> Column:
-    """Each two-slot position, with chance ``rate``, has its two slots swapped."""
-    parts = []
-    start = 1
+def _inverted_slots(slots_in: list[Column], rate: float, seed: int, keys: tuple, spec=SPEC) -> list[Column]:
+    out = []
+    start = 0
     for pos, n in spec:
-        block = F.slice(ids, start, n)
+        block = slots_in[start:start + n]
         if n == 2 and rate > 0:
-            block = F.when(uniform(seed, "invert", *keys, F.lit(pos)) < rate, F.reverse(block)).otherwise(block)
-        parts.append(block)
+            swap = uniform(seed, "invert", *keys, F.lit(pos)) < rate
+            block = [F.when(swap, block[1]).otherwise(block[0]), F.when(swap, block[0]).otherwise(block[1])]
+        out.extend(block)
         start += n
-    return F.concat(*parts)
+    return out
+
+
+def mutate_ids(ids: Column, rate: float, seed: int, keys: tuple, slots=SLOTS) -> Column:
+    """Each slot, with chance ``rate``, redrawn from the pool of the slot's position."""
+    current = [F.try_element_at(ids, F.lit(i + 1)) for i in range(len(slots))]
+    return F.array(*_mutated_slots(current, rate, seed, keys, slots))
+
+
+def invert_ids(ids: Column, rate: float, seed: int, keys: tuple, spec=SPEC) -> Column:
+    """Each two-slot position, with chance ``rate``, has its two slots swapped."""
+    n = sum(c for _, c in spec)
+    current = [F.try_element_at(ids, F.lit(i + 1)) for i in range(n)]
+    return F.array(*_inverted_slots(current, rate, seed, keys, spec))
 
 
 def breed(
@@ -303,18 +311,20 @@ def breed(
     mutation: float,
     inversion: float,
     cap: int = SALARY_CAP,
-    start: int = 1,
-    end: int,
 ) -> DataFrame:
-    """Valid offspring for attempts ``start..end`` of the groups in ``needed``.
+    """Valid offspring of attempts ``1..budget`` of each group in ``needed``.
 
-    ``survivors`` holds ``GROUP, rank, ids``; ``needed`` holds ``GROUP, n_surv``.
+    ``survivors`` holds ``GROUP, rank, ids``; ``needed`` holds ``GROUP, n_surv, budget``.
     Two parents are drawn by rank from the group's survivors (possibly the same
-    one), crossed slot by slot, then mutated and inverted.
+    one), crossed slot by slot, then mutated and inverted.  Each step is its own
+    projection of nine slot columns, so no step's expression is copied into the
+    next.
     """
     keys = ("slate_id", "scenario_id", F.lit(generation), "attempt")
-    attempts = attempt_rows(needed, start, end, extra=("n_surv",))
-    attempts = attempts.select(
+    n = len(SLOTS)
+    attempts = needed.select(
+        *GROUP, "n_surv", F.explode(F.sequence(F.lit(1).cast("long"), F.col("budget"))).alias("attempt")
+    ).repartition(*GROUP, "attempt").select(
         *GROUP,
         "attempt",
         (draw_index(uniform(seed, "parent-a", *keys), F.col("n_surv")) + 1).alias("pa"),
@@ -322,13 +332,27 @@ def breed(
     )
     sa = survivors.select(*GROUP, F.col("rank").alias("pa"), F.col("ids").alias("ids_a"))
     sb = survivors.select(*GROUP, F.col("rank").alias("pb"), F.col("ids").alias("ids_b"))
-    parents = attempts.join(sa, [*GROUP, "pa"]).join(sb, [*GROUP, "pb"])
-    children = parents.join(pools, list(GROUP)).withColumn(
-        "ids", crossover_ids(F.col("ids_a"), F.col("ids_b"), seed, keys)
+    # Shuffle joins on (group, parent rank) keep the attempts spread out; the
+    # pool side has one row per group and is left to AQE to broadcast.
+    pos_cols = [c for c in pools.columns if c.startswith("pos_")]
+    parents = (
+        attempts.join(sa.hint("shuffle_hash"), [*GROUP, "pa"])
+        .join(sb.hint("shuffle_hash"), [*GROUP, "pb"])
+        .join(pools.select(*GROUP, *pos_cols), list(GROUP))
+    )
+    crossed = parents.select(
+        *GROUP, "attempt", *pos_cols,
+        *[c.alias(f"c{i}") for i, c in enumerate(_crossed_slots(F.col("ids_a"), F.col("ids_b"), seed, keys, n))],
     )
-    children = children.withColumn("ids", mutate_ids(F.col("ids"), mutation, seed, keys))
-    children = children.withColumn("ids", invert_ids(F.col("ids"), inversion, seed, keys))
-    return _valid_generated(children, cap).select(*GROUP, "attempt", "ids", "units", "points", "salary")
+    mutated = crossed.select(
+        *GROUP, "attempt",
+        *[c.alias(f"m{i}") for i, c in enumerate(_mutated_slots([F.col(f"c{i}") for i in range(n)], mutation, seed, keys))],
+    )
+    children = mutated.select(
+        *GROUP, "attempt",
+        F.array(*_inverted_slots([F.col(f"m{i}") for i in range(n)], inversion, seed, keys)).alias("ids"),
+    )
+    return _valid_generated(children, pools, cap).select(*GROUP, "attempt", "ids", "units", "points", "salary")
 
 
 def rank_population(population: DataFrame, tie: str = "lineup_no") -> DataFrame:
@@ -347,16 +371,18 @@ def next_generation(
     inversion: float,
     seed: int,
     cap: int = SALARY_CAP,
-    attempt_limit_factor: int = 50,
-    batch_factor: float = 2.5,
-    checkpoint=None,
+    factor: float = 3.5,
 ) -> DataFrame:
     """Survivors of ``population`` plus valid offspring, up to ``size`` per group.
 
-    ``population`` holds ``GROUP, ids, units, points, salary`` and a ``lineup_no``
-    tie key; ``size`` is an int or a DataFrame ``GROUP, size``.  Returns the new
-    population numbered by ``lineup_no`` (survivors first by rank, then offspring
-    in attempt order) and ranked by ``rank``.
+    ``population`` holds ``GROUP, lineup_no, ids, units, points, salary``;
+    ``size`` is an int or a DataFrame ``GROUP, size``.  Survivors are the best
+    ``round(size * survival)`` lineups; each group then makes
+    ``ceil(needed * factor)`` numbered breeding attempts and keeps its first
+    ``needed`` valid offspring.  The result is one lazy plan: the new
+    population numbered by ``lineup_no`` (survivors first by rank, offspring in
+    attempt order) and ranked.  A group left short needs a larger ``factor``;
+    the same attempts are drawn again, so the result does not depend on it.
     """
     ranked = rank_population(population)
     if isinstance(size, int):
@@ -366,48 +392,19 @@ def next_generation(
     with_size = ranked.join(sizes, list(GROUP))
     survivors = with_size.where(F.col("rank") <= F.round(F.col("size").cast("double") * F.lit(survival)).cast("int"))
     survivors = survivors.select(*GROUP, "rank", "ids", "units", "points", "salary", "size")
-    if checkpoint is not None:
-        survivors = checkpoint(survivors)
     counts = survivors.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n_surv"), F.first("size").alias("size"))
     counts = counts.withColumn("needed", F.col("size") - F.col("n_surv"))
-    if checkpoint is not None:
-        counts = checkpoint(counts)
-    max_needed = counts.agg(F.max("needed")).first()[0] or 0
-
-    offspring = None
-    if max_needed > 0:
-        limit = int(max_needed * attempt_limit_factor)
-        step = max(int(max_needed * batch_factor), 1)
-        active = counts.where(F.col("needed") > 0).select(*GROUP, "n_surv", "needed")
-        start = 1
-        while start <= limit:
-            end = min(start + step - 1, limit)
-            got = breed(
-                survivors, pools, active.select(*GROUP, "n_surv"),
-                generation=generation, seed=seed, mutation=mutation, inversion=inversion, cap=cap, start=start, end=end,
-            )
-            if checkpoint is not None:
-                got = checkpoint(got)
-            offspring = got if offspring is None else offspring.unionByName(got)
-            have = offspring.groupBy(*GROUP).count()
-            active = (
-                counts.where(F.col("needed") > 0)
-                .join(have, list(GROUP), "left")
-                .where(F.coalesce(F.col("count"), F.lit(0)) < F.col("needed"))
-                .select(*GROUP, "n_surv", "needed")
-            )
-            if checkpoint is not None:
-                active = checkpoint(active)
-            if active.isEmpty():
-                break
-            start = end + 1
-
+    budget = counts.where(F.col("needed") > 0).withColumn(
+        "budget", F.ceil(F.col("needed") * F.lit(factor)).cast("long")
+    )
+    offspring = breed(
+        survivors, pools, budget.select(*GROUP, "n_surv", "budget"),
+        generation=generation, seed=seed, mutation=mutation, inversion=inversion, cap=cap,
+    )
+    w = Window.partitionBy(*GROUP).orderBy("attempt")
+    young = offspring.withColumn("k", F.row_number().over(w)).join(counts.select(*GROUP, "n_surv", "needed"), list(GROUP))
+    young = young.where(F.col("k") <= F.col("needed")).select(
+        *GROUP, (F.col("n_surv") + F.col("k")).cast("long").alias("lineup_no"), "ids", "units", "points", "salary"
+    )
     kept = survivors.select(*GROUP, F.col("rank").cast("long").alias("lineup_no"), "ids", "units", "points", "salary")
-    if offspring is not None:
-        w = Window.partitionBy(*GROUP).orderBy("attempt")
-        young = offspring.withColumn("k", F.row_number().over(w)).join(counts.select(*GROUP, "n_surv", "needed"), list(GROUP))
-        young = young.where(F.col("k") <= F.col("needed")).select(
-            *GROUP, (F.col("n_surv") + F.col("k")).cast("long").alias("lineup_no"), "ids", "units", "points", "salary"
-        )
-        kept = kept.unionByName(young)
-    return rank_population(kept).withColumn("generation", F.lit(generation).cast("int"))
+    return rank_population(kept.unionByName(young)).withColumn("generation", F.lit(generation).cast("int"))

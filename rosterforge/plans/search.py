@@ -82,6 +82,30 @@ def daily_lineup_run(spark: SparkSession, base_dir: str, cap: int = lu.SALARY_CA
 
 # -- evolutionary search -----------------------------------------------------------
 
+# Attempt budgets tried in turn, as multiples of the lineups a step must add.  A
+# larger budget only adds later-numbered attempts, so results never depend on it.
+BUDGET_FACTORS = (3.5, 10.0, 50.0)
+
+
+def _short_groups(written: DataFrame, size: int | DataFrame) -> list:
+    counts = written.groupBy(*se.GROUP).count()
+    if isinstance(size, int):
+        return counts.where(F.col("count") < size).collect()
+    return counts.join(size, list(se.GROUP)).where(F.col("count") < F.col("size")).collect()
+
+
+def _write_step(make, path: str, size: int | DataFrame) -> tuple[DataFrame, list]:
+    """Write ``make(factor)`` with growing attempt budgets until no group is short."""
+    short: list = []
+    written = None
+    for i, factor in enumerate(BUDGET_FACTORS):
+        written = sinks.write_table(make(factor), f"{path}/budget-{i}")
+        short = _short_groups(written, size)
+        if not short:
+            break
+    return written, short
+
+
 def evolve(
     pool: DataFrame,
     groups: DataFrame,
@@ -101,52 +125,65 @@ def evolve(
 
     Without ``start`` generation 1 is sampled.  With ``start`` (a population at
     ``start_generation``: GROUP, lineup_no, ids, units, points, salary) the
-    search continues from it.  Each generation is written to
-    ``out_dir/population/generation=N`` and its top 100 appended to
-    ``out_dir/report``; groups left short of ``size`` are listed in
+    search continues from it.  Each generation is one Spark plan written to
+    ``out_dir/population/generation=N`` before the next starts; its top 100 is
+    appended to ``out_dir/report`` and groups left short of ``size`` to
     ``out_dir/short``.  Returns the report.
     """
     spark = pool.sparkSession
     stage = Stage(f"{out_dir}/stages")
-    pools = stage(se.group_pools(groups, se.slate_pools(pool)))
-    feasible = se.cheapest_salary(pool, groups).where(F.col("cheapest") <= cap).select(*se.GROUP)
-    pools = pools.join(feasible, list(se.GROUP), "left_semi")
+    pools = search_pools(pool, groups, stage, cap)
     report_path = f"{out_dir}/report"
-    population = start
     gen = start_generation
-    if population is None:
-        first = se.sample_lineups(pools, size, seed, cap, generation=1, checkpoint=stage)
-        population = se.rank_population(first).withColumn("generation", F.lit(1))
+    if start is None:
         gen = 1
-        population = _write_generation(population, out_dir, gen, report_path, size)
+
+        def first(factor: float) -> DataFrame:
+            sampled = se.sample_lineups(pools, size, seed, cap, attempts=int(size * factor * 2), generation=1)
+            return se.rank_population(sampled)
+
+        population, short = _write_step(first, f"{out_dir}/population/generation=1", size)
+        _record(population, short, out_dir, gen, report_path)
     else:
-        population = population.join(pools.select(*se.GROUP), list(se.GROUP), "left_semi")
+        population = start.join(pools.select(*se.GROUP), list(se.GROUP), "left_semi")
     while gen < generations:
         gen += 1
-        population = se.next_generation(
-            population.select(*se.GROUP, "lineup_no", "ids", "units", "points", "salary"),
-            pools,
-            generation=gen,
-            size=size,
-            survival=survival,
-            mutation=mutation,
-            inversion=inversion,
-            seed=seed,
-            cap=cap,
-            checkpoint=stage,
-        )
-        population = _write_generation(population, out_dir, gen, report_path, size)
+        current = population.select(*se.GROUP, "lineup_no", "ids", "units", "points", "salary")
+
+        def step(factor: float, current=current, gen=gen) -> DataFrame:
+            return se.next_generation(
+                current, pools, generation=gen, size=size, survival=survival, mutation=mutation,
+                inversion=inversion, seed=seed, cap=cap, factor=factor,
+            ).select(*se.GROUP, "lineup_no", "rank", "ids", "units", "points", "salary")
+
+        population, short = _write_step(step, f"{out_dir}/population/generation={gen}", size)
+        _record(population, short, out_dir, gen, report_path)
     return spark.read.parquet(report_path)
 
 
-def _write_generation(population: DataFrame, out_dir: str, gen: int, report_path: str, size: int) -> DataFrame:
-    cols = [*se.GROUP, "lineup_no", "rank", "ids", "units", "points", "salary"]
-    written = sinks.write_table(population.select(*cols), f"{out_dir}/population/generation={gen}")
-    top = written.where(F.col("rank") <= REPORT_K).withColumn("generation", F.lit(gen).cast("int"))
-    sinks.append_partition(top.select(*se.GROUP, "generation", "rank", "ids", "points", "salary"), report_path, ("generation",))
-    short = written.groupBy(*se.GROUP).count().where(F.col("count") < size)
-    short.withColumn("generation", F.lit(gen)).write.mode("append").parquet(f"{out_dir}/short")
-    return written
+def _record(population: DataFrame, short: list, out_dir: str, gen: int, report_path: str) -> None:
+    """Append a generation's top lineups to the report, and any short groups."""
+    top = population.where(F.col("rank") <= REPORT_K).select(
+        *se.GROUP, F.lit(gen).cast("int").alias("generation"), "rank", "ids", "points", "salary"
+    )
+    sinks.append_partition(top, report_path, ("generation",))
+    if short:
+        rows = [(r["slate_id"], r["scenario_id"], gen, r["count"]) for r in short]
+        population.sparkSession.createDataFrame(
+            rows, "slate_id bigint, scenario_id bigint, generation int, lineups bigint"
+        ).write.mode("append").parquet(f"{out_dir}/short")
+
+
+def search_pools(pool: DataFrame, groups: DataFrame, stage: Stage, cap: int = lu.SALARY_CAP) -> DataFrame:
+    """Write the pool once, then each feasible group's pool (members map, ids per position).
+
+    Materializing here keeps every later generation from re-running the plan
+    that built the pool (page extraction, joins) on each of its actions.
+    """
+    pool = stage(pool.select("slate_id", "player_id", "nickname", "position", "salary", "projected"))
+    groups = stage(groups.select(*se.GROUP).distinct())
+    feasible = se.cheapest_salary(pool, groups).where(F.col("cheapest") <= cap).select(*se.GROUP)
+    return stage(se.group_pools(groups, se.slate_pools(pool)).join(feasible, list(se.GROUP), "left_semi"))
 
 
 def lineup_evolution(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED, generations: int = EVOLUTION["generations"], size: int = EVOLUTION["size"]) -> DataFrame:
@@ -233,12 +270,13 @@ def _saved_parents(saved: SavedLineups, rate: float = EVOLUTION["survival"]):
 def sample_lineups(spark: SparkSession, base_dir: str, size: int = EVOLUTION["size"], seed: int = DEFAULT_SEED) -> DataFrame:
     """A first population per slate: the first ``size`` valid slot-by-slot draws."""
     pool = Inputs(spark, base_dir).pool()
-    groups = _base_groups(pool)
     stage = Stage(f"{new_run_dir(spark, 'sample_lineups')}/stages")
-    pools = stage(se.group_pools(groups, se.slate_pools(pool)))
-    feasible = se.cheapest_salary(pool, groups).where(F.col("cheapest") <= lu.SALARY_CAP).select(*se.GROUP)
-    pools = pools.join(feasible, list(se.GROUP), "left_semi")
-    drawn = se.sample_lineups(pools, size, seed, checkpoint=stage)
+    pools = search_pools(pool, _base_groups(pool), stage)
+
+    def draw(factor: float) -> DataFrame:
+        return se.sample_lineups(pools, size, seed, attempts=int(size * factor * 2))
+
+    drawn, _short = _write_step(draw, f"{stage.root}/sample", size)
     return drawn.select("slate_id", "lineup_no", "ids", "points", "salary")
 
 
@@ -246,12 +284,12 @@ def crossover(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED, n: i
     """Children of two parents drawn from each group's saved survivors."""
     saved = SavedLineups(spark, base_dir)
     survivors, sizes, _ = _saved_parents(saved)
-    surv = survivors.join(saved.valid.select("lineup_id", "ids"), "lineup_id")
+    surv = survivors
     counts = surv.groupBy(*se.GROUP).agg(F.count(F.lit(1)).alias("n_surv"))
     counts = counts.join(sizes.select(*se.GROUP, "size"), list(se.GROUP))
     children = counts.withColumn("n", F.lit(n) if n is not None else F.col("size") - F.col("n_surv"))
     children = children.where(F.col("n") > 0).select(
-        *se.GROUP, "n_surv", F.explode(F.sequence(F.lit(1), F.col("n"))).cast("long").alias("child_no")
+        *se.GROUP, "n_surv", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n").cast("long"))).alias("child_no")
     )
     keys = ("slate_id", "scenario_id", "child_no")
     draws = children.select(
@@ -301,24 +339,29 @@ def next_generation(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED
         sizes = sizes.withColumn("size", F.lit(size))
     out = new_run_dir(spark, "next_generation")
     stage = Stage(f"{out}/stages")
-    pools = stage(se.group_pools(last, se.slate_pools(pool)))
+    pools = search_pools(pool, last, stage)
     levels = [r[0] for r in last.select("generation").distinct().collect() if r[0] is not None]
     results = []
     for level in sorted(levels):
         groups = last.where(F.col("generation") == level).select(*se.GROUP)
         start = state.join(groups, list(se.GROUP), "left_semi").drop("generation")
-        nxt = se.next_generation(
-            start,
-            pools.join(groups, list(se.GROUP), "left_semi"),
-            generation=level + 1,
-            size=sizes.join(groups, list(se.GROUP), "left_semi"),
-            survival=EVOLUTION["survival"],
-            mutation=EVOLUTION["mutation"],
-            inversion=EVOLUTION["inversion"],
-            seed=seed,
-            checkpoint=stage,
-        )
-        results.append(stage(nxt))
+        level_sizes = stage(sizes.join(groups, list(se.GROUP), "left_semi"))
+
+        def step(factor: float, start=start, groups=groups, level=level, level_sizes=level_sizes) -> DataFrame:
+            return se.next_generation(
+                start,
+                pools.join(groups, list(se.GROUP), "left_semi"),
+                generation=level + 1,
+                size=level_sizes,
+                survival=EVOLUTION["survival"],
+                mutation=EVOLUTION["mutation"],
+                inversion=EVOLUTION["inversion"],
+                seed=seed,
+                factor=factor,
+            )
+
+        written, _short = _write_step(step, f"{out}/from-{level}", level_sizes)
+        results.append(written)
     result = results[0]
     for r in results[1:]:
         result = result.unionByName(r)
