@@ -179,3 +179,102 @@ def projection_compare_report(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_run_dir(spark, "projection_compare_report")
     pool = build_pool(inp, out)
     return write_projection_report(inp, pool, out)
+
+
+# -- reference SQL (DuckDB, over views named after the tables) -----------------------
+# Each states what the query of the same name returns, as an independent check.
+
+CLEAN_LISTING_SQL = """
+clean_keys AS (
+  SELECT slate_id, player_id
+  FROM slate_rows
+  GROUP BY slate_id, player_id
+  HAVING count(DISTINCT (nickname, position, first_name, last_name, team, opponent, salary,
+                         injury, injury_details, slate_date)) = 1
+),
+listing AS (
+  SELECT DISTINCT s.* FROM slate_rows s JOIN clean_keys USING (slate_id, player_id)
+)"""
+
+SLATE_INGEST_SQL = """
+WITH g AS (
+  SELECT slate_id, player_id, count(*) AS copies,
+         count(DISTINCT (nickname, position, first_name, last_name, team, opponent, salary,
+                         injury, injury_details, slate_date)) AS variants,
+         any_value(nickname) AS nickname, any_value(position) AS position,
+         any_value(salary) AS salary, any_value(injury) AS injury
+  FROM slate_rows GROUP BY slate_id, player_id
+)
+SELECT slate_id, player_id, CASE WHEN variants = 1 THEN 'ok' ELSE 'conflict' END AS status, copies,
+       CASE WHEN variants = 1 THEN nickname END AS nickname,
+       CASE WHEN variants = 1 THEN position END AS position,
+       CASE WHEN variants = 1 THEN salary END AS salary,
+       CASE WHEN variants = 1 THEN injury END AS injury
+FROM g
+"""
+
+DROP_RULED_OUT_SQL = "WITH" + CLEAN_LISTING_SQL + """
+SELECT slate_id, player_id, nickname, injury FROM listing WHERE injury IS DISTINCT FROM 'O'
+"""
+
+DUPLICATE_NICKNAMES_SQL = """
+SELECT slate_id, nickname, list_sort(list(DISTINCT player_id)) AS player_ids
+FROM slate_rows GROUP BY slate_id, nickname HAVING count(DISTINCT player_id) >= 2
+"""
+
+POSITION_CONFLICTS_SQL = "WITH" + CLEAN_LISTING_SQL + """
+SELECT l.slate_id, l.player_id, l.nickname, l.position AS slate_position, r.position AS registry_position
+FROM listing l JOIN player_registry r USING (nickname)
+WHERE l.position IS DISTINCT FROM r.position
+"""
+
+LOOKUP_REGISTRY_SQL = "WITH" + CLEAN_LISTING_SQL + """
+SELECT l.slate_id, l.player_id, l.nickname, r.position, r.profile_url, r.primary_alias, r.csv_alias,
+       r.value_alias, l.salary, l.opponent, l.injury
+FROM listing l JOIN player_registry r USING (nickname)
+"""
+
+REGISTER_NEW_PLAYERS_SQL = "WITH" + CLEAN_LISTING_SQL + """,
+unseen AS (SELECT * FROM listing WHERE nickname NOT IN (SELECT nickname FROM player_registry))
+SELECT nickname, arg_min(position, (slate_id, player_id)) AS position,
+       arg_min(first_name, (slate_id, player_id)) AS first_name,
+       arg_min(last_name, (slate_id, player_id)) AS last_name,
+       arg_min(team, (slate_id, player_id)) AS team
+FROM unseen GROUP BY nickname
+"""
+
+UNRESOLVED_PLAYERS_SQL = """
+SELECT nickname, (profile_url IS NULL OR profile_url = '') AS missing_profile,
+       (primary_alias IS NULL OR primary_alias = '') AS missing_alias
+FROM player_registry
+WHERE profile_url IS NULL OR profile_url = '' OR primary_alias IS NULL OR primary_alias = ''
+"""
+
+CSV_FEED_INGEST_SQL = """
+SELECT slate_id, name,
+       CASE WHEN count(DISTINCT coalesce(CAST(points AS VARCHAR), '<null>')) = 1 THEN any_value(points) END AS points,
+       CASE WHEN count(DISTINCT coalesce(CAST(points AS VARCHAR), '<null>')) = 1 THEN 'ok' ELSE 'ambiguous' END AS status,
+       count(*) AS rows
+FROM csv_projections GROUP BY slate_id, name
+"""
+
+ATTACH_CSV_FEED_SQL = "WITH" + CLEAN_LISTING_SQL + """,
+players AS (SELECT l.slate_id, l.player_id, r.csv_alias FROM listing l JOIN player_registry r USING (nickname)),
+feed AS (""" + CSV_FEED_INGEST_SQL + """)
+SELECT p.slate_id, p.player_id,
+       CASE WHEN f.status = 'ambiguous' THEN 0.0 ELSE coalesce(f.points, 0.0) END AS csv_points,
+       coalesce(f.status = 'ambiguous', false) AS ambiguous
+FROM players p LEFT JOIN feed f ON f.slate_id = p.slate_id AND f.name = p.csv_alias
+"""
+
+BACKFILL_CSV_ALIAS_SQL = "WITH" + CLEAN_LISTING_SQL + """,
+hits AS (
+  SELECT DISTINCT l.nickname FROM listing l
+  JOIN csv_projections c ON c.slate_id = l.slate_id AND c.name = l.nickname
+)
+SELECT r.nickname,
+       CASE WHEN (r.csv_alias IS NULL OR r.csv_alias = '') AND h.nickname IS NOT NULL THEN r.nickname
+            ELSE r.csv_alias END AS csv_alias,
+       ((r.csv_alias IS NULL OR r.csv_alias = '') AND h.nickname IS NOT NULL) AS changed
+FROM player_registry r LEFT JOIN hits h USING (nickname)
+"""
