@@ -306,7 +306,6 @@ def breed(
     pools: DataFrame,
     needed: DataFrame,
     *,
-    generation: int,
     seed: int,
     mutation: float,
     inversion: float,
@@ -314,18 +313,20 @@ def breed(
 ) -> DataFrame:
     """Valid offspring of attempts ``1..budget`` of each group in ``needed``.
 
-    ``survivors`` holds ``GROUP, rank, ids``; ``needed`` holds ``GROUP, n_surv, budget``.
-    Two parents are drawn by rank from the group's survivors (possibly the same
-    one), crossed slot by slot, then mutated and inverted.  Each step is its own
-    projection of nine slot columns, so no step's expression is copied into the
-    next.
+    ``survivors`` holds ``GROUP, rank, ids``; ``needed`` holds ``GROUP,
+    generation, n_surv, budget``, where ``generation`` is the one being bred, so
+    groups at different generations breed in the same job.  Two parents are
+    drawn by rank from the group's survivors (possibly the same one), crossed
+    slot by slot, then mutated and inverted.  Each step is its own projection of
+    nine slot columns, so no step's expression is copied into the next.
     """
-    keys = ("slate_id", "scenario_id", F.lit(generation), "attempt")
+    keys = ("slate_id", "scenario_id", "generation", "attempt")
     n = len(SLOTS)
     attempts = needed.select(
-        *GROUP, "n_surv", F.explode(F.sequence(F.lit(1).cast("long"), F.col("budget"))).alias("attempt")
+        *GROUP, "generation", "n_surv", F.explode(F.sequence(F.lit(1).cast("long"), F.col("budget"))).alias("attempt")
     ).repartition(*GROUP, "attempt").select(
         *GROUP,
+        "generation",
         "attempt",
         (draw_index(uniform(seed, "parent-a", *keys), F.col("n_surv")) + 1).alias("pa"),
         (draw_index(uniform(seed, "parent-b", *keys), F.col("n_surv")) + 1).alias("pb"),
@@ -341,11 +342,11 @@ def breed(
         .join(pools.select(*GROUP, *pos_cols), list(GROUP))
     )
     crossed = parents.select(
-        *GROUP, "attempt", *pos_cols,
+        *GROUP, "generation", "attempt", *pos_cols,
         *[c.alias(f"c{i}") for i, c in enumerate(_crossed_slots(F.col("ids_a"), F.col("ids_b"), seed, keys, n))],
     )
     mutated = crossed.select(
-        *GROUP, "attempt",
+        *GROUP, "generation", "attempt",
         *[c.alias(f"m{i}") for i, c in enumerate(_mutated_slots([F.col(f"c{i}") for i in range(n)], mutation, seed, keys))],
     )
     children = mutated.select(
@@ -364,7 +365,6 @@ def next_generation(
     population: DataFrame,
     pools: DataFrame,
     *,
-    generation: int,
     size: int | DataFrame,
     survival: float,
     mutation: float,
@@ -375,9 +375,11 @@ def next_generation(
 ) -> DataFrame:
     """Survivors of ``population`` plus valid offspring, up to ``size`` per group.
 
-    ``population`` holds ``GROUP, lineup_no, ids, units, points, salary``;
-    ``size`` is an int or a DataFrame ``GROUP, size``.  Survivors are the best
-    ``round(size * survival)`` lineups; each group then makes
+    ``population`` holds ``GROUP, generation, lineup_no, ids, units, points,
+    salary``, where ``generation`` is the group's current one; each group moves
+    to its next generation, so groups at different generations advance
+    together.  ``size`` is an int or a DataFrame ``GROUP, size``.  Survivors are
+    the best ``round(size * survival)`` lineups; each group then makes
     ``ceil(needed * factor)`` numbered breeding attempts and keeps its first
     ``needed`` valid offspring.  The result is one lazy plan: the new
     population numbered by ``lineup_no`` (survivors first by rank, offspring in
@@ -391,15 +393,19 @@ def next_generation(
         sizes = size
     with_size = ranked.join(sizes, list(GROUP))
     survivors = with_size.where(F.col("rank") <= F.round(F.col("size").cast("double") * F.lit(survival)).cast("int"))
-    survivors = survivors.select(*GROUP, "rank", "ids", "units", "points", "salary", "size")
-    counts = survivors.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n_surv"), F.first("size").alias("size"))
+    survivors = survivors.select(*GROUP, "generation", "rank", "ids", "units", "points", "salary", "size")
+    counts = survivors.groupBy(*GROUP).agg(
+        F.count(F.lit(1)).alias("n_surv"),
+        F.first("size").alias("size"),
+        (F.max("generation") + 1).cast("int").alias("generation"),
+    )
     counts = counts.withColumn("needed", F.col("size") - F.col("n_surv"))
     budget = counts.where(F.col("needed") > 0).withColumn(
         "budget", F.ceil(F.col("needed") * F.lit(factor)).cast("long")
     )
     offspring = breed(
-        survivors, pools, budget.select(*GROUP, "n_surv", "budget"),
-        generation=generation, seed=seed, mutation=mutation, inversion=inversion, cap=cap,
+        survivors, pools, budget.select(*GROUP, "generation", "n_surv", "budget"),
+        seed=seed, mutation=mutation, inversion=inversion, cap=cap,
     )
     w = Window.partitionBy(*GROUP).orderBy("attempt")
     young = offspring.withColumn("k", F.row_number().over(w)).join(counts.select(*GROUP, "n_surv", "needed"), list(GROUP))
@@ -407,4 +413,5 @@ def next_generation(
         *GROUP, (F.col("n_surv") + F.col("k")).cast("long").alias("lineup_no"), "ids", "units", "points", "salary"
     )
     kept = survivors.select(*GROUP, F.col("rank").cast("long").alias("lineup_no"), "ids", "units", "points", "salary")
-    return rank_population(kept.unionByName(young)).withColumn("generation", F.lit(generation).cast("int"))
+    next_gen = counts.select(*GROUP, "generation")
+    return rank_population(kept.unionByName(young)).join(next_gen, list(GROUP))

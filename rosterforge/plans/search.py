@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rosterforge.config import new_run_dir
+from rosterforge.config import new_run_dir, path_exists
 from rosterforge.functions.draws import draw_index, uniform
 from rosterforge.operators import lineups as lu
 from rosterforge.operators import search as se
@@ -40,6 +40,19 @@ def _base_groups(pool: DataFrame) -> DataFrame:
     return pool.select("slate_id").distinct().withColumn("scenario_id", F.lit(-1).cast("long"))
 
 
+POOL_COLUMNS = ("slate_id", "player_id", "nickname", "position", "salary", "projected")
+
+
+def staged_pool(pool: DataFrame, out_dir: str) -> DataFrame:
+    """Write the pool once and read it back.
+
+    The exact search reads the pool in every position block and bound; starting
+    from the written table keeps page extraction and the feed joins from being
+    planned and run again for each of them.
+    """
+    return sinks.write_table(pool.select(*POOL_COLUMNS), f"{out_dir}/pool")
+
+
 def exact_best(pool: DataFrame, k: int, cap: int = lu.SALARY_CAP) -> DataFrame:
     """The k best lineups of each slate's pool."""
     return se.optimal_lineups(pool, ("slate_id",), k, cap)
@@ -47,20 +60,28 @@ def exact_best(pool: DataFrame, k: int, cap: int = lu.SALARY_CAP) -> DataFrame:
 
 def optimal_lineups(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The k best lineups of each slate under the cap, found exactly."""
-    best = exact_best(Inputs(spark, base_dir).pool(), k)
+    pool = staged_pool(Inputs(spark, base_dir).pool(), new_run_dir(spark, "optimal_lineups"))
+    best = exact_best(pool, k)
     return best.select("slate_id", "rank", "ids", "points", "salary")
 
 
-def leave_one_out(pool: DataFrame, cap: int = lu.SALARY_CAP) -> DataFrame:
-    """For each slate's best lineup and each of its players, the best lineup without that player."""
+def leave_one_out(pool: DataFrame, out_dir: str, cap: int = lu.SALARY_CAP) -> DataFrame:
+    """For each slate's best lineup and each of its players, the best lineup without that player.
+
+    The best lineups are written before the nine searches per slate start, and
+    those searches run together as one exact search grouped by
+    ``(slate_id, excluded_id)``.
+    """
+    pool = staged_pool(pool, out_dir)
     best = exact_best(pool, 1, cap).where(F.col("rank") == 1).select("slate_id", "ids")
+    best = sinks.write_table(best, f"{out_dir}/best")
     pools = se.leave_one_out_pools(pool, best)
     found = se.optimal_lineups(pools, ("slate_id", "excluded_id"), 1, cap)
     return found.where(F.col("rank") == 1).select("slate_id", "excluded_id", "ids", "points", "salary")
 
 
 def leave_one_out_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
-    return leave_one_out(Inputs(spark, base_dir).pool())
+    return leave_one_out(Inputs(spark, base_dir).pool(), new_run_dir(spark, "leave_one_out_analysis"))
 
 
 def daily_lineup_run(spark: SparkSession, base_dir: str, cap: int = lu.SALARY_CAP) -> DataFrame:
@@ -86,22 +107,35 @@ def daily_lineup_run(spark: SparkSession, base_dir: str, cap: int = lu.SALARY_CA
 # larger budget only adds later-numbered attempts, so results never depend on it.
 BUDGET_FACTORS = (3.5, 10.0, 50.0)
 
+# Each generation's top lineups, as the search appends them.
+REPORT_SCHEMA = (
+    "slate_id bigint, scenario_id bigint, rank int, ids array<bigint>, points double, salary bigint, generation int"
+)
+SHORT_SCHEMA = "slate_id bigint, scenario_id bigint, generation int, lineups bigint"
+
 
-def _short_groups(written: DataFrame, size: int | DataFrame) -> list:
-    counts = written.groupBy(*se.GROUP).count()
+def _short_groups(written: DataFrame, size: int | DataFrame) -> DataFrame:
+    """Groups of a written population with fewer lineups than ``size``."""
+    counts = written.groupBy(*se.GROUP).agg(
+        F.count(F.lit(1)).alias("lineups"), F.max("generation").alias("generation")
+    )
     if isinstance(size, int):
-        return counts.where(F.col("count") < size).collect()
-    return counts.join(size, list(se.GROUP)).where(F.col("count") < F.col("size")).collect()
+        short = counts.where(F.col("lineups") < size)
+    else:
+        short = counts.join(size, list(se.GROUP)).where(F.col("lineups") < F.col("size"))
+    return short.select(*se.GROUP, "generation", "lineups")
+
 
+def _write_step(make, path: str, size: int | DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Write ``make(factor)`` with growing attempt budgets until no group is short.
 
-def _write_step(make, path: str, size: int | DataFrame) -> tuple[DataFrame, list]:
-    """Write ``make(factor)`` with growing attempt budgets until no group is short."""
-    short: list = []
-    written = None
+    Returns the written population and its short groups (empty unless even the
+    largest budget left a group short, as with a cap that few lineups meet).
+    """
     for i, factor in enumerate(BUDGET_FACTORS):
         written = sinks.write_table(make(factor), f"{path}/budget-{i}")
         short = _short_groups(written, size)
-        if not short:
+        if short.isEmpty():
             break
     return written, short
 
@@ -119,59 +153,59 @@ def evolve(
     seed: int = DEFAULT_SEED,
     cap: int = lu.SALARY_CAP,
     start: DataFrame | None = None,
-    start_generation: int = 0,
 ) -> DataFrame:
-    """Run the evolutionary search for ``groups`` up to ``generations``.
-
-    Without ``start`` generation 1 is sampled.  With ``start`` (a population at
-    ``start_generation``: GROUP, lineup_no, ids, units, points, salary) the
-    search continues from it.  Each generation is one Spark plan written to
-    ``out_dir/population/generation=N`` before the next starts; its top 100 is
-    appended to ``out_dir/report`` and groups left short of ``size`` to
-    ``out_dir/short``.  Returns the report.
+    """Run the evolutionary search for ``groups`` up to generation ``generations``.
+
+    Without ``start`` every group's generation 1 is sampled.  ``start`` is a
+    population to continue from (``GROUP, generation, lineup_no, ids, units,
+    points, salary``), each group at its own generation.  Every step moves each
+    unfinished group one generation on, so groups resumed from different
+    generations advance in the same jobs.  Each step is one Spark plan, written
+    to ``out_dir/population/step=N`` before the next step starts; its top 100 per
+    group is appended to ``out_dir/report`` (partitioned by generation) and
+    groups left short of ``size`` to ``out_dir/short``.  Returns the report.
     """
     spark = pool.sparkSession
     stage = Stage(f"{out_dir}/stages")
     pools = search_pools(pool, groups, stage, cap)
     report_path = f"{out_dir}/report"
-    gen = start_generation
     if start is None:
-        gen = 1
 
         def first(factor: float) -> DataFrame:
             sampled = se.sample_lineups(pools, size, seed, cap, attempts=int(size * factor * 2), generation=1)
-            return se.rank_population(sampled)
+            return se.rank_population(sampled.withColumn("generation", F.lit(1)))
 
-        population, short = _write_step(first, f"{out_dir}/population/generation=1", size)
-        _record(population, short, out_dir, gen, report_path)
+        population, short = _write_step(first, f"{out_dir}/population/step=0", size)
+        _record(population, short, out_dir, report_path)
     else:
-        population = start.join(pools.select(*se.GROUP), list(se.GROUP), "left_semi")
-    while gen < generations:
-        gen += 1
-        current = population.select(*se.GROUP, "lineup_no", "ids", "units", "points", "salary")
+        population = stage(start.join(pools.select(*se.GROUP), list(se.GROUP), "left_semi"))
+    lowest = population.agg(F.min("generation")).first()[0]
+    steps = generations - lowest if lowest is not None else 0
+    for step_no in range(1, steps + 1):
+        current = population.where(F.col("generation") < generations).select(
+            *se.GROUP, "generation", "lineup_no", "ids", "units", "points", "salary"
+        )
 
-        def step(factor: float, current=current, gen=gen) -> DataFrame:
+        def step(factor: float, current=current) -> DataFrame:
             return se.next_generation(
-                current, pools, generation=gen, size=size, survival=survival, mutation=mutation,
+                current, pools, size=size, survival=survival, mutation=mutation,
                 inversion=inversion, seed=seed, cap=cap, factor=factor,
-            ).select(*se.GROUP, "lineup_no", "rank", "ids", "units", "points", "salary")
+            ).select(*se.GROUP, "generation", "lineup_no", "rank", "ids", "units", "points", "salary")
 
-        population, short = _write_step(step, f"{out_dir}/population/generation={gen}", size)
-        _record(population, short, out_dir, gen, report_path)
-    return spark.read.parquet(report_path)
+        population, short = _write_step(step, f"{out_dir}/population/step={step_no}", size)
+        _record(population, short, out_dir, report_path)
+    if not path_exists(spark, report_path):
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    return spark.read.schema(REPORT_SCHEMA).parquet(report_path)
 
 
-def _record(population: DataFrame, short: list, out_dir: str, gen: int, report_path: str) -> None:
-    """Append a generation's top lineups to the report, and any short groups."""
+def _record(population: DataFrame, short: DataFrame, out_dir: str, report_path: str) -> None:
+    """Append a step's top lineups per group to the report, and any short groups."""
     top = population.where(F.col("rank") <= REPORT_K).select(
-        *se.GROUP, F.lit(gen).cast("int").alias("generation"), "rank", "ids", "points", "salary"
+        *se.GROUP, "rank", "ids", "points", "salary", F.col("generation").cast("int").alias("generation")
     )
     sinks.append_partition(top, report_path, ("generation",))
-    if short:
-        rows = [(r["slate_id"], r["scenario_id"], gen, r["count"]) for r in short]
-        population.sparkSession.createDataFrame(
-            rows, "slate_id bigint, scenario_id bigint, generation int, lineups bigint"
-        ).write.mode("append").parquet(f"{out_dir}/short")
+    short.write.mode("append").parquet(f"{out_dir}/short")
 
 
 def search_pools(pool: DataFrame, groups: DataFrame, stage: Stage, cap: int = lu.SALARY_CAP) -> DataFrame:
@@ -208,39 +242,23 @@ def saved_restart_state(saved: SavedLineups) -> tuple[DataFrame, DataFrame]:
 def resume_lineup_evolution(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED, generations: int = EVOLUTION["generations"], size: int = EVOLUTION["size"]) -> DataFrame:
     """Continue each saved search from its last saved generation up to ``generations``.
 
-    Groups are resumed together by saved generation, so one Spark job advances
-    every group that sits at the same generation.
+    Every group resumes from its own saved generation within one search, so a
+    step advances all unfinished groups together.  A group without a valid
+    lineup in its last saved generation has no parents and gives no rows.
     """
     saved = SavedLineups(spark, base_dir)
     pool = saved.inp.pool()
     state, last = saved_restart_state(saved)
     out = new_run_dir(spark, "resume_lineup_evolution")
-    levels = sorted(r[0] for r in last.select("generation").distinct().collect() if r[0] is not None)
-    reports = []
-    for level in levels:
-        if level >= generations:
-            continue
-        groups = last.where(F.col("generation") == level).select(*se.GROUP)
-        start = state.join(groups, list(se.GROUP), "left_semi").drop("generation")
-        reports.append(
-            evolve(pool, groups, f"{out}/from-{level}", size=size, generations=generations, seed=seed,
-                   start=start, start_generation=level)
-        )
-    if not reports:
-        return spark.createDataFrame(
-            [], "slate_id bigint, scenario_id bigint, generation int, rank int, ids array<bigint>, points double, salary bigint"
-        )
-    result = reports[0]
-    for r in reports[1:]:
-        result = result.unionByName(r)
-    return result.select(*se.GROUP, "generation", "rank", "ids", "points", "salary")
+    report = evolve(pool, last, out, size=size, generations=generations, seed=seed, start=state)
+    return report.select(*se.GROUP, "generation", "rank", "ids", "points", "salary")
 
 
 def search_gap_report(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """How far the evolutionary search's final best falls short of the exact optimum."""
-    pool = Inputs(spark, base_dir).pool()
-    optimum = exact_best(pool, 1).where(F.col("rank") == 1).select("slate_id", F.col("units").alias("opt_units"))
     out = new_run_dir(spark, "search_gap_report")
+    pool = staged_pool(Inputs(spark, base_dir).pool(), out)
+    optimum = exact_best(pool, 1).where(F.col("rank") == 1).select("slate_id", F.col("units").alias("opt_units"))
     report = evolve(pool, _base_groups(pool), out, seed=seed)
     final = report.where((F.col("generation") == EVOLUTION["generations"]) & (F.col("rank") == 1)).select(
         "slate_id", F.round(F.col("points") * 1e6).cast("long").alias("evo_units")
@@ -274,7 +292,8 @@ def sample_lineups(spark: SparkSession, base_dir: str, size: int = EVOLUTION["si
     pools = search_pools(pool, _base_groups(pool), stage)
 
     def draw(factor: float) -> DataFrame:
-        return se.sample_lineups(pools, size, seed, attempts=int(size * factor * 2))
+        sampled = se.sample_lineups(pools, size, seed, attempts=int(size * factor * 2))
+        return sampled.withColumn("generation", F.lit(1))
 
     drawn, _short = _write_step(draw, f"{stage.root}/sample", size)
     return drawn.select("slate_id", "lineup_no", "ids", "points", "salary")
@@ -330,7 +349,10 @@ def invert(spark: SparkSession, base_dir: str, rate: float = EVOLUTION["inversio
 
 
 def next_generation(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED, size: int | None = None) -> DataFrame:
-    """The generation after each group's latest saved one: survivors plus valid offspring."""
+    """The generation after each group's latest saved one: survivors plus valid offspring.
+
+    The new population keeps the saved size of its group unless ``size`` is given.
+    """
     saved = SavedLineups(spark, base_dir)
     pool = saved.inp.pool()
     state, last = saved_restart_state(saved)
@@ -340,29 +362,20 @@ def next_generation(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED
     out = new_run_dir(spark, "next_generation")
     stage = Stage(f"{out}/stages")
     pools = search_pools(pool, last, stage)
-    levels = [r[0] for r in last.select("generation").distinct().collect() if r[0] is not None]
-    results = []
-    for level in sorted(levels):
-        groups = last.where(F.col("generation") == level).select(*se.GROUP)
-        start = state.join(groups, list(se.GROUP), "left_semi").drop("generation")
-        level_sizes = stage(sizes.join(groups, list(se.GROUP), "left_semi"))
-
-        def step(factor: float, start=start, groups=groups, level=level, level_sizes=level_sizes) -> DataFrame:
-            return se.next_generation(
-                start,
-                pools.join(groups, list(se.GROUP), "left_semi"),
-                generation=level + 1,
-                size=level_sizes,
-                survival=EVOLUTION["survival"],
-                mutation=EVOLUTION["mutation"],
-                inversion=EVOLUTION["inversion"],
-                seed=seed,
-                factor=factor,
-            )
-
-        written, _short = _write_step(step, f"{out}/from-{level}", level_sizes)
-        results.append(written)
-    result = results[0]
-    for r in results[1:]:
-        result = result.unionByName(r)
-    return result.select(*se.GROUP, "generation", "rank", "ids", "points", "salary")
+    start = stage(state)
+    sizes = stage(sizes)
+
+    def step(factor: float) -> DataFrame:
+        return se.next_generation(
+            start,
+            pools,
+            size=sizes,
+            survival=EVOLUTION["survival"],
+            mutation=EVOLUTION["mutation"],
+            inversion=EVOLUTION["inversion"],
+            seed=seed,
+            factor=factor,
+        )
+
+    written, _short = _write_step(step, f"{out}/next", sizes)
+    return written.select(*se.GROUP, "generation", "rank", "ids", "points", "salary")

@@ -54,15 +54,40 @@ def commits_path(out_dir: str) -> str:
     return f"{out_dir}/commits"
 
 
-def _committed(spark: SparkSession, out_dir: str, path: str) -> DataFrame | None:
+# Columns that tag every log row with the micro-batch attempt that wrote it.
+BATCH_TAG_FIELDS = [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
+
+FETCH_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("url", T.StringType()),
+        T.StructField("slate_id", T.LongType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("page_id", T.LongType()),
+        *BATCH_TAG_FIELDS,
+    ]
+)
+
+
+def _committed(spark: SparkSession, out_dir: str, path: str, schema: T.StructType) -> DataFrame | None:
+    """Rows of a log written by committed batch attempts.
+
+    Logs are read with their schema: a batch with nothing of its page kind adds
+    a partition without data files, which schema inference cannot read.
+    """
     if not (path_exists(spark, path) and path_exists(spark, commits_path(out_dir))):
         return None
     commits = spark.read.parquet(commits_path(out_dir))
-    return spark.read.parquet(path).join(commits, ["batch_id", "attempt"], "left_semi")
+    return spark.read.schema(schema).parquet(path).join(commits, ["batch_id", "attempt"], "left_semi")
+
+
+def _row_log_schema(spark: SparkSession, extractor: Callable[[DataFrame], DataFrame]) -> T.StructType:
+    """Schema of the row log: what ``extractor`` yields, plus the batch tag."""
+    rows = extractor(spark.createDataFrame([], PAGE_SCHEMA)).schema
+    return T.StructType(list(rows.fields) + BATCH_TAG_FIELDS)
 
 
 def _current_index(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    log = _committed(spark, out_dir, fetch_log_path(out_dir))
+    log = _committed(spark, out_dir, fetch_log_path(out_dir), FETCH_LOG_SCHEMA)
     if log is None:
         return None
     best = log.groupBy("url", "slate_id").agg(F.max(F.struct("fetched_at", "page_id")).alias("best"))
@@ -133,13 +158,19 @@ def run_page_stream(
     query.awaitTermination()
 
 
-def current_rows(spark: SparkSession, out_dir: str, columns: tuple[str, ...], empty_schema: str) -> DataFrame:
+def current_rows(
+    spark: SparkSession,
+    out_dir: str,
+    extractor: Callable[[DataFrame], DataFrame],
+    columns: tuple[str, ...],
+    empty_schema: str,
+) -> DataFrame:
     """Rows of each address's current fetch, read from the logs.
 
     ``empty_schema`` (a DDL string) types the result when nothing has arrived.
     """
     index = _current_index(spark, out_dir)
-    rows = _committed(spark, out_dir, row_log_path(out_dir))
+    rows = _committed(spark, out_dir, row_log_path(out_dir), _row_log_schema(spark, extractor))
     if index is None or rows is None:
         return spark.createDataFrame([], empty_schema)
     return rows.join(index.select("page_id"), "page_id", "left_semi").select(*columns)
@@ -155,17 +186,18 @@ def stream_player_games(spark: SparkSession, source_dir: str, out_dir: str, sche
         "profile_url string, season int, row_no bigint, played boolean, mp string, minutes double, "
         "pts int, reb int, ast int, stl int, blk int, tov int, opponent string"
     )
-    return current_rows(spark, out_dir, PLAYER_GAME_COLUMNS, empty)
+    return current_rows(spark, out_dir, player_games_from_pages, PLAYER_GAME_COLUMNS, empty)
 
 
 def stream_primary_feed(spark: SparkSession, source_dir: str, out_dir: str, schema: T.StructType = PAGE_SCHEMA) -> DataFrame:
     """Each slate's primary-feed rows kept current as feed fetches arrive."""
     from rosterforge.sources.extract import PRIMARY_FEED_COLUMNS, primary_feed_cells, primary_feed_from_cells
 
-    run_page_stream(
-        spark, source_dir, "primary_feed", lambda pages: primary_feed_from_cells(primary_feed_cells(pages)), out_dir, schema=schema
-    )
+    def extractor(pages: DataFrame) -> DataFrame:
+        return primary_feed_from_cells(primary_feed_cells(pages))
+
+    run_page_stream(spark, source_dir, "primary_feed", extractor, out_dir, schema=schema)
     empty = "slate_id bigint, row_no bigint, name string, " + ", ".join(
         f"{c} double" for c in PRIMARY_FEED_COLUMNS[3:]
     )
-    return current_rows(spark, out_dir, PRIMARY_FEED_COLUMNS, empty)
+    return current_rows(spark, out_dir, extractor, PRIMARY_FEED_COLUMNS, empty)
