@@ -71,9 +71,11 @@ def _draw_from(arr: Column, u: Column) -> Column:
     return F.when(F.size(arr) > 0, F.try_element_at(arr, draw_index(u, F.size(arr)) + 1))
 
 
-def _valid_generated(children: DataFrame, pools: DataFrame, cap: int) -> DataFrame:
+def _valid_generated(children: DataFrame, pools: DataFrame, cap: int, n_slots: int = len(SLOTS)) -> DataFrame:
     """Join members to generated lineups (``GROUP, attempt, ids``) and keep the valid ones.
 
+    Each member is looked up once (map lookups scan the map), then summed.  A
+    slot without a known member makes ``units`` NULL, which fails the check.
     The members map is joined only after ``ids`` is built, and validity is one
     CASE expression over both sides.  The optimizer can then neither split off
     the checks that read only ``ids`` nor push them below the projection that
@@ -87,8 +89,8 @@ def _valid_generated(children: DataFrame, pools: DataFrame, cap: int) -> DataFra
         .withColumn("salary", F.aggregate("m", F.lit(0).cast("long"), lambda a, s: a + s["salary"]))
     )
     ok = F.when(
-        ~F.exists("ids", lambda x: x.isNull())
-        & (F.size(F.array_distinct("ids")) == F.size("ids"))
+        (F.size("ids") == n_slots)
+        & (F.size(F.array_distinct("ids")) == n_slots)
         & F.col("units").isNotNull()
         & (F.col("salary") <= cap),
         F.lit(True),
@@ -376,7 +378,8 @@ def next_generation(
     """Survivors of ``population`` plus valid offspring, up to ``size`` per group.
 
     ``population`` holds ``GROUP, generation, lineup_no, ids, units, points,
-    salary``, where ``generation`` is the group's current one; each group moves
+    salary`` and, when already ranked, ``rank``; ``generation`` is the group's
+    current one.  Each group moves
     to its next generation, so groups at different generations advance
     together.  ``size`` is an int or a DataFrame ``GROUP, size``.  Survivors are
     the best ``round(size * survival)`` lineups; each group then makes
@@ -386,7 +389,7 @@ def next_generation(
     attempt order) and ranked.  A group left short needs a larger ``factor``;
     the same attempts are drawn again, so the result does not depend on it.
     """
-    ranked = rank_population(population)
+    ranked = population if "rank" in population.columns else rank_population(population)
     if isinstance(size, int):
         sizes = population.select(*GROUP).distinct().withColumn("size", F.lit(size))
     else:

@@ -178,12 +178,14 @@ def evolve(
         population, short = _write_step(first, f"{out_dir}/population/step=0", size)
         _record(population, short, out_dir, report_path)
     else:
-        population = stage(start.join(pools.select(*se.GROUP), list(se.GROUP), "left_semi"))
+        start = start.join(pools.select(*se.GROUP), list(se.GROUP), "left_semi")
+        population = stage(start if "rank" in start.columns else se.rank_population(start))
     lowest = population.agg(F.min("generation")).first()[0]
     steps = generations - lowest if lowest is not None else 0
     for step_no in range(1, steps + 1):
+        # Written populations are ranked, so survivors are a filter on ``rank``.
         current = population.where(F.col("generation") < generations).select(
-            *se.GROUP, "generation", "lineup_no", "ids", "units", "points", "salary"
+            *se.GROUP, "generation", "lineup_no", "rank", "ids", "units", "points", "salary"
         )
 
         def step(factor: float, current=current) -> DataFrame:

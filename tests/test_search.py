@@ -61,8 +61,9 @@ def test_infeasible_cap_gives_no_rows(spark):
     assert se.optimal_lineups(pool_df(spark, POOL_14), ("slate_id",), k=5, cap=46000).count() == 1
 
 
-def test_leave_one_out_known_pool(spark):
-    got = {r["excluded_id"]: (r["points"], r["salary"]) for r in plans.leave_one_out(pool_df(spark, POOL_14)).collect()}
+def test_leave_one_out_known_pool(spark, tmp_path):
+    found = plans.leave_one_out(pool_df(spark, POOL_14), f"file://{tmp_path}/loo")
+    got = {r["excluded_id"]: (r["points"], r["salary"]) for r in found.collect()}
     names = {i + 1: p[0] for i, p in enumerate(POOL_14)}
     expected = {
         "pg_a": (307.0, 59000), "pg_c": (309.5, 59500), "sg_b": (308.5, 59500), "sg_c": (309.5, 59000),
@@ -103,3 +104,31 @@ def test_evolution_properties(spark, tmp_path):
     again = plans.evolve(pool, groups, f"file://{tmp_path}/evo2", size=60, generations=4, seed=7).collect()
     key = lambda r: (r["generation"], r["rank"])
     assert sorted((key(r), tuple(r["ids"])) for r in report) == sorted((key(r), tuple(r["ids"])) for r in again)
+
+
+def test_groups_at_different_generations_advance_as_if_alone(spark, tmp_path):
+    """A resumed search moves groups saved at different generations together.
+
+    Each group's rows must be the ones it gets when resumed on its own.
+    """
+    pool = pool_df(spark, POOL_14, slate_id=1).unionByName(pool_df(spark, POOL_14, slate_id=2))
+    groups = pool.select("slate_id").distinct().withColumn("scenario_id", F.lit(-1).cast("long"))
+    pools = se.group_pools(groups, se.slate_pools(pool))
+    sampled = se.sample_lineups(pools, 40, seed=11, attempts=400)
+    start = sampled.withColumn("generation", F.when(F.col("slate_id") == 1, F.lit(2)).otherwise(F.lit(4)))
+
+    def rows(df):
+        return sorted(
+            (r["slate_id"], r["generation"], r["rank"], tuple(r["ids"]), r["points"], r["salary"]) for r in df.collect()
+        )
+
+    together = rows(plans.evolve(pool, groups, f"file://{tmp_path}/both", size=40, generations=6, seed=5, start=start))
+    alone = []
+    for slate in (1, 2):
+        one = plans.evolve(
+            pool, groups.where(F.col("slate_id") == slate), f"file://{tmp_path}/alone{slate}",
+            size=40, generations=6, seed=5, start=start.where(F.col("slate_id") == slate),
+        )
+        alone += rows(one)
+    assert together == sorted(alone)
+    assert {(s, g) for s, g, *_ in together} == {(1, 3), (1, 4), (1, 5), (1, 6), (2, 5), (2, 6)}
