@@ -34,9 +34,13 @@ _TBODY = r"(?s)<tbody\b[^>]*>(.*?)</tbody>"
 _TR = r"(?s)<tr\b[^>]*>(.*?)</tr>"
 _TD = r"(?s)<td\b[^>]*>(.*?)</td>"
 
-PLAYER_TABLE = r'(?s)<table\b[^>]*\bid="pgl_basic"[^>]*>(.*?)</table>'
-TEAM_TABLE = r'(?s)<table\b[^>]*\bid="tgl_basic"[^>]*>(.*?)</table>'
-DIRECTORY_TABLE = r'(?s)<table\b[^>]*\bid="players"[^>]*>(.*?)</table>'
+# Opening tags of the three stats-site tables.
+PLAYER_TABLE_OPEN = r'<table\b[^>]*\bid="pgl_basic"[^>]*>'
+TEAM_TABLE_OPEN = r'<table\b[^>]*\bid="tgl_basic"[^>]*>'
+DIRECTORY_TABLE_OPEN = r'<table\b[^>]*\bid="players"[^>]*>'
+PLAYER_TABLE = rf"(?s){PLAYER_TABLE_OPEN}(.*?)</table>"
+TEAM_TABLE = rf"(?s){TEAM_TABLE_OPEN}(.*?)</table>"
+DIRECTORY_TABLE = rf"(?s){DIRECTORY_TABLE_OPEN}(.*?)</table>"
 PRIMARY_BODY = r'(?s)<tbody\b[^>]*\bclass="stat-table__body"[^>]*>(.*?)</tbody>'
 VALUE_BODY = r'(?s)<tbody\b[^>]*\bid="fbody"[^>]*>(.*?)</tbody>'
 
@@ -66,18 +70,77 @@ def without_comments(html: Column | str) -> Column:
     return F.regexp_replace(h, _COMMENT, "")
 
 
+# Opening tag and tag name of the kinds whose container is a table.
+TABLE_CONTAINERS = {
+    "player_log": PLAYER_TABLE_OPEN,
+    "team_log": TEAM_TABLE_OPEN,
+    "directory": DIRECTORY_TABLE_OPEN,
+}
+
+
 def has_container(html: Column, kind: str) -> Column:
     """Whether a page holds the container its kind expects (False for 'other')."""
+    if kind in TABLE_CONTAINERS:
+        return _container_bounds(html, TABLE_CONTAINERS[kind], "table")[2]
     pattern = CONTAINERS.get(kind)
     if pattern is None:
         return F.lit(False)
     return html.rlike(pattern)
 
 
-def _body_rows(container: Column) -> Column:
-    """All ``<tr>`` rows inside the ``<tbody>`` sections of a container."""
-    bodies = F.array_join(F.regexp_extract_all(container, _lit(_TBODY), 1), "")
-    return F.regexp_extract_all(bodies, _lit(_TR), 0)
+def _after_open_tag(text: Column, at: Column) -> Column:
+    """Position just after the ``>`` that closes the tag starting at ``at``."""
+    return F.call_function("locate", F.lit(">"), text, at) + 1
+
+
+def _closed_chunks(text: Column, close_tag: str) -> Column:
+    """Pieces of ``text`` that end with ``close_tag`` (the tag itself removed)."""
+    parts = F.split(text, _lit(close_tag))
+    return F.slice(parts, 1, F.size(parts) - 1)
+
+
+def container(html: Column, open_tag: str, tag: str) -> Column:
+    """Inner HTML of the first element whose opening tag matches ``open_tag``.
+
+    Same result as the regex ``open_tag(.*?)</tag>``: the text from the end of
+    the first matching opening tag to the next ``</tag>``, or "" when either is
+    missing.  The opening tag is found with ``regexp_instr`` and the rest with
+    plain string search; lazy ``(.*?)`` groups over whole pages are slow in
+    Java's regex engine.
+    """
+    body, end, found = _container_bounds(html, open_tag, tag)
+    return F.when(found, F.call_function("substr", html, body, end - body)).otherwise(F.lit(""))
+
+
+def _container_bounds(html: Column, open_tag: str, tag: str) -> tuple[Column, Column, Column]:
+    """Start and end of the first matching element's inner HTML, and whether it exists."""
+    start = F.regexp_instr(html, _lit(open_tag))
+    body = _after_open_tag(html, start)
+    end = F.call_function("locate", F.lit(f"</{tag}>"), html, body)
+    return body, end, (start > 0) & (end > 0)
+
+
+def _body_rows(inner: Column) -> Column:
+    """All ``<tr>`` rows inside the ``<tbody>`` sections of a table's inner HTML.
+
+    Same result as joining every ``<tbody ...>(.*?)</tbody>`` match and taking
+    every ``<tr ...>(.*?)</tr>`` match from that, using splits on the closing
+    tags instead of lazy groups.
+    """
+    bodies = F.array_join(
+        F.transform(
+            _closed_chunks(inner, "</tbody>"),
+            lambda part: F.when(
+                F.regexp_instr(part, _lit(r"<tbody\b")) > 0,
+                F.call_function("substr", part, _after_open_tag(part, F.regexp_instr(part, _lit(r"<tbody\b")))),
+            ),
+        ),
+        "",
+    )
+    rows = F.filter(_closed_chunks(bodies, "</tr>"), lambda chunk: F.regexp_instr(chunk, _lit(r"<tr\b")) > 0)
+    return F.transform(
+        rows, lambda chunk: F.concat(F.call_function("substr", chunk, F.regexp_instr(chunk, _lit(r"<tr\b"))), F.lit("</tr>"))
+    )
 
 
 def _cell_or_null(row: Column, stat: str) -> Column:
@@ -92,7 +155,7 @@ def player_games_from_pages(bodies: DataFrame) -> DataFrame:
     """Game rows of player log pages (``page_id, url, html`` rows of that kind)."""
     html = without_comments("html")
     rows = F.filter(
-        _body_rows(F.regexp_extract(html, PLAYER_TABLE, 1)),
+        _body_rows(container(html, PLAYER_TABLE_OPEN, "table")),
         lambda r: r.rlike(r'^<tr\b[^>]*\bid="pgl_basic\.'),
     )
     exploded = bodies.select(
@@ -136,7 +199,7 @@ def player_games_from_pages(bodies: DataFrame) -> DataFrame:
 def team_games_from_pages(bodies: DataFrame) -> DataFrame:
     html = without_comments("html")
     rows = F.filter(
-        _body_rows(F.regexp_extract(html, TEAM_TABLE, 1)),
+        _body_rows(container(html, TEAM_TABLE_OPEN, "table")),
         lambda r: r.rlike(r'^<tr\b[^>]*\bid="[^"]*tgl_basic'),
     )
     exploded = bodies.select(
@@ -162,7 +225,7 @@ def directory_from_pages(bodies: DataFrame) -> DataFrame:
     html = without_comments("html")
     first_th = r"(?s)<th\b[^>]*>(.*?)</th>"
     rows = F.filter(
-        _body_rows(F.regexp_extract(html, DIRECTORY_TABLE, 1)),
+        _body_rows(container(html, DIRECTORY_TABLE_OPEN, "table")),
         lambda r: F.regexp_extract(r, first_th, 1).rlike(r"<a\b"),
     )
     exploded = bodies.select(

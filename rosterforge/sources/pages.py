@@ -47,4 +47,19 @@ def current_page_bodies(pages: DataFrame, kind: str | None = None) -> DataFrame:
     bodies = pages.select("page_id", "url", "slate_id", "fetched_at", "html")
     if kind is not None:
         bodies = bodies.where(page_kind("url") == kind)
-    return bodies.join(winners.select("page_id"), "page_id", "left_semi")
+    return spread_pages(pages, bodies.join(winners.select("page_id"), "page_id", "left_semi"))
+
+
+def spread_pages(source: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Spread page bodies over the cluster when the stored crawl has few splits.
+
+    Extraction costs CPU per page, so it should run in as many tasks as there
+    are cores.  A crawl stored as many files already scans in that many tasks
+    and is left as it is; one stored as a few large row groups would scan (and
+    extract) in a few tasks, so its current pages are hash-partitioned by
+    ``page_id`` first.
+    """
+    parallelism = source.sparkSession.sparkContext.defaultParallelism
+    if source.rdd.getNumPartitions() >= parallelism:
+        return bodies
+    return bodies.repartition(parallelism, "page_id")
