@@ -126,17 +126,18 @@ def _short_groups(written: DataFrame, size: int | DataFrame) -> DataFrame:
     return short.select(*se.GROUP, "generation", "lineups")
 
 
-def _write_step(make, path: str, size: int | DataFrame) -> tuple[DataFrame, DataFrame]:
+def _write_step(make, path: str, size: int | DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """Write ``make(factor)`` with growing attempt budgets until no group is short.
 
-    Returns the written population and its short groups (empty unless even the
-    largest budget left a group short, as with a cap that few lineups meet).
+    Returns the written population and its short groups, or None when no group
+    is short (even the largest budget can leave a group short, as with a cap
+    that few lineups meet).
     """
     for i, factor in enumerate(BUDGET_FACTORS):
         written = sinks.write_table(make(factor), f"{path}/budget-{i}")
         short = _short_groups(written, size)
         if short.isEmpty():
-            break
+            return written, None
     return written, short
 
 
@@ -201,13 +202,14 @@ def evolve(
     return spark.read.schema(REPORT_SCHEMA).parquet(report_path)
 
 
-def _record(population: DataFrame, short: DataFrame, out_dir: str, report_path: str) -> None:
+def _record(population: DataFrame, short: DataFrame | None, out_dir: str, report_path: str) -> None:
     """Append a step's top lineups per group to the report, and any short groups."""
     top = population.where(F.col("rank") <= REPORT_K).select(
         *se.GROUP, "rank", "ids", "points", "salary", F.col("generation").cast("int").alias("generation")
     )
     sinks.append_partition(top, report_path, ("generation",))
-    short.write.mode("append").parquet(f"{out_dir}/short")
+    if short is not None:
+        short.write.mode("append").parquet(f"{out_dir}/short")
 
 
 def search_pools(pool: DataFrame, groups: DataFrame, stage: Stage, cap: int = lu.SALARY_CAP) -> DataFrame:
@@ -224,8 +226,8 @@ def search_pools(pool: DataFrame, groups: DataFrame, stage: Stage, cap: int = lu
 
 def lineup_evolution(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED, generations: int = EVOLUTION["generations"], size: int = EVOLUTION["size"]) -> DataFrame:
     """Evolutionary search per slate; each generation's top 100 as a wide report."""
-    pool = Inputs(spark, base_dir).pool()
     out = new_run_dir(spark, "lineup_evolution")
+    pool = staged_pool(Inputs(spark, base_dir).pool(), out)
     report = evolve(pool, _base_groups(pool), out, seed=seed, generations=generations, size=size)
     named = lu.slot_names(report, lu.pool_lookup(pool))
     return named.select("slate_id", "generation", "rank", *lu.SLOT_NAMES, "points", "salary")
