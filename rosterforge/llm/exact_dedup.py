@@ -59,6 +59,13 @@ def copies(docs: DataFrame, work_dir: str, doc_id: str = "doc_id", text: str = "
     )
 
 
+def without_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows that stay: of equal texts the longest original, then the smallest id, then the smallest row."""
+    row = F.struct((-F.coalesce(F.char_length(text), F.lit(0))).alias("shorter"), F.col(doc_id).alias("id"), F.struct(*docs.columns).alias("row"))
+    grouped = docs.groupBy(F.md5(content(text)).alias("hash"), content(text).alias("content"))
+    return grouped.agg(F.min(row).alias("best")).select("best.row.*")
+
+
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact duplicates among all documents."""
     return copies(read_table(spark, tables_dir, "documents"), new_run_dir(spark, "exact_dedup"))

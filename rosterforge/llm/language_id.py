@@ -240,5 +240,6 @@ def drop_unidentified(docs: DataFrame, least: float = 0.4) -> DataFrame:
     mixtures in which no language prevails.
     """
     columns = docs.columns
-    found = identify(docs, train(docs), keep=columns)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select(*columns)
+    own = docs.toDF(*[f"c{i}" for i in range(len(columns))])  # so that no column has the name of an added one
+    found = identify(own, train(docs), keep=own.columns, text=f"c{columns.index('text')}")
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select(*own.columns).toDF(*columns)

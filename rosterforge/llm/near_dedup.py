@@ -158,6 +158,12 @@ def near_copies(docs: DataFrame, work_dir: str, doc_id: str = "doc_id", text: st
     return found.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
+def without_near_copies(docs: DataFrame, work_dir: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows that stay: of each group of near duplicates the document with the smallest id."""
+    extra = near_copies(docs, work_dir, doc_id, text).where("not kept").select(F.col("doc_id").alias(doc_id))
+    return docs.join(extra, doc_id, "left_anti")
+
+
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near duplicates among all documents."""
     return near_copies(read_table(spark, tables_dir, "documents"), new_run_dir(spark, "near_dedup"))

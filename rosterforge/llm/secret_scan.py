@@ -109,7 +109,8 @@ def scan(docs: DataFrame, odds: Sequence[float], text: str = "text") -> DataFram
             found(body, ACCESS, 1), found(body, HEX, 2),
         ).cast("array<struct<start: bigint, kind: int, end: bigint, value: string>>"),
     )
-    table = F.array(*[F.lit(float(x)) for x in odds])
+    # One literal, which Spark folds into an array once.
+    table = F.split(F.lit(",".join(map(repr, map(float, odds)))), ",").cast("array<double>")
 
     def is_random(span: Column) -> Column:
         pairs = F.aggregate(
@@ -129,6 +130,10 @@ def scan(docs: DataFrame, odds: Sequence[float], text: str = "text") -> DataFram
 
 def redact(docs: DataFrame, odds: Sequence[float], text: str = "text", mark: str = "[SECRET]") -> DataFrame:
     """The rows with every secret in ``text`` replaced by ``mark``; spans that overlap become one."""
+    columns = docs.columns
+    text = f"c{columns.index(text)}"
+    docs = docs.toDF(*[f"c{i}" for i in range(len(columns))])  # so that no column is called secrets
+
     def cut(state: Column, span: Column) -> Column:
         before = F.substring(F.col(text), (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
         new = F.when(span["start"] >= state["at"], F.concat(state["text"], before, F.lit(mark))).otherwise(state["text"])
@@ -138,7 +143,7 @@ def redact(docs: DataFrame, odds: Sequence[float], text: str = "text", mark: str
     done = F.aggregate("secrets", start, cut)
     rest = F.substring(F.col(text), (done["at"] + 1).cast("int"), F.length(text))
     clean = F.when(F.size("secrets") > 0, F.concat(done["text"], rest)).otherwise(F.col(text))
-    return scan(docs, odds, text).withColumn(text, clean).select(*docs.columns)
+    return scan(docs, odds, text).withColumn(text, clean).select(*docs.columns).toDF(*columns)
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
