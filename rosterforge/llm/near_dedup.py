@@ -47,14 +47,14 @@ def _sketch(texts: list[str]) -> list[pa.Array]:
 
 def band_keys() -> F.Column:
     """A key for each band of a node's registers."""
-    return F.array(*[F.xxhash64(F.lit(i), F.substring("registers", i + 1, BAND)) for i in range(0, REGISTERS, BAND)])
+    return F.array(*[F.xxhash64(F.lit(i), F.substring("registers", 2 * i + 1, 2 * BAND)) for i in range(0, REGISTERS, BAND)])
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose registers make a similarity of LOOSE or more the likeliest."""
     for batch in batches:
         if batch.num_rows:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, REGISTERS) for c in ("ra", "rb"))
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS) for c in ("ra", "rb"))
             sizes = [batch.column(c).to_numpy() for c in ("na", "nb")]
             near = pa.array(likely_similarity(a, b, *sizes) >= LOOSE)
             yield pa.RecordBatch.from_arrays([batch.column("a").filter(near), batch.column("b").filter(near)], names=["a", "b"])

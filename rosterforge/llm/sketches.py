@@ -2,7 +2,7 @@
 
 A register holds the smallest value that one of many exponentially distributed
 hash functions takes over the set, cut to a power of a base: the exponent alone
-fits a byte.  Two sets agree in a register about as often as their Jaccard
+fits two bytes.  Two sets agree in a register about as often as their Jaccard
 similarity says, and the registers of a union are the larger of both sides.
 """
 
@@ -13,7 +13,8 @@ import xxhash
 
 WORDS = 5
 REGISTERS = 128
-BASE = 1.2
+BASE = 1.001
+RATE = 20.0
 
 _odd = np.random.Generator(np.random.PCG64(20240607)).integers(1, 1 << 63, REGISTERS, dtype=np.uint64) * 2 + 1
 _STEPS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
@@ -39,14 +40,14 @@ def shingles(text: str) -> np.ndarray:
 
 
 def registers(hashes: np.ndarray) -> np.ndarray:
-    """The set's registers, a byte each; an empty set has zeros."""
+    """The set's registers, two bytes each; an empty set has zeros."""
     if not len(hashes):
-        return np.zeros(REGISTERS, np.uint8)
+        return np.zeros(REGISTERS, np.uint16)
     least = np.full(REGISTERS, np.iinfo(np.uint64).max, np.uint64)
     for i in range(0, len(hashes), 512):
         np.minimum(least, (hashes[i:i + 512, None] * _odd).min(axis=0), out=least)
-    value = -np.log1p(-(least.astype(np.float64) + 0.5) / 2.0**64)
-    return np.clip(np.floor(1 - np.log(value) / np.log(BASE)), 0, 255).astype(np.uint8)
+    value = -np.log1p(-(least.astype(np.float64) + 0.5) / 2.0**64) / RATE
+    return np.clip(np.floor(1 - np.log(value) / np.log(BASE)), 0, 65535).astype(np.uint16)
 
 
 _GRID = np.linspace(0.0, 1.0, 51)
