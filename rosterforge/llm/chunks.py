@@ -11,9 +11,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from unicodedata import normalize
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
 CACHED_CHARS = 64
+MARKS = (".", ",")
 
 
 class ChunkEncoder:
@@ -28,28 +34,54 @@ class ChunkEncoder:
         self._encode_chunks = encode_chunks
         self._limit = limit
         self._known: dict[str, bytes] = {}
+        self._marks = dict(zip(MARKS, encode_chunks(MARKS)))
+
+    def _look_up(self, chunks: list[str]) -> list[bytes]:
+        """The ids of chunks, which are named by their keys."""
+        known = self._known
+        new = [c for c in dict.fromkeys(chunks) if c not in known]
+        # A full stop or comma after a letter is a piece of its own, so the word before it may be known.
+        # Vocabularies may normalize texts, which turns a few letters into a letter and a mark.
+        ended = [c for c in new if c[-1:] in MARKS and normalize("NFC", c[-2:-1].lower()).isalpha()]
+        bare = dict.fromkeys(new)
+        for c in ended:
+            del bare[c]
+        bare.update((c[:-1], None) for c in ended if c[:-1] not in known)
+        fresh = dict(zip(bare, self._encode_chunks([c[2:] if c[:2] == "  " else " " + c for c in bare])))
+        for c in ended:
+            word = c[:-1]
+            fresh[c] = (fresh[word] if word in fresh else known[word]) + self._marks[c[-1]]
+        found = [known[c] if c in known else fresh[c] for c in chunks]
+        known.update((c, ids) for c, ids in fresh.items() if len(c) <= CACHED_CHARS)
+        return found
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text, four bytes an id."""
-        known = self._known
-        if len(known) > self._limit:
-            known.clear()
-        cut = [text.split(" ") for text in texts]
-        words = set().union(*cut)
+        if not texts:
+            return []
+        if len(self._known) > self._limit:
+            self._known.clear()
+        split = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        starts = split.offsets.to_numpy()
+        coded = split.values.dictionary_encode()
+        words, place = coded.dictionary.to_pylist(), coded.indices.to_numpy().copy()
         # A part that is empty or has white space at an end stood beside a space
-        # that starts no piece of its own; such texts are cut with care.
-        ragged = {w for w in words if not w or w[0].isspace() or w[-1].isspace()}
-        for i, parts in enumerate(cut):
-            if ragged and not ragged.isdisjoint(parts):
-                cut[i] = parts = INNER_SPACE.split(texts[i])
-                words.update(parts)
-            # The first chunk has no space before it; its key has two, which no other key starts with.
-            parts[0] = "  " + parts[0]
-            words.add(parts[0])
-        new = list(words - known.keys())
-        fresh = dict(zip(new, self._encode_chunks([w[2:] if w[:2] == "  " else " " + w for w in new])))
-        long = {w: fresh.pop(w) for w in new if len(w) > CACHED_CHARS}
-        known.update(fresh)
-        if long:
-            return [b"".join([long[w] if w in long else known[w] for w in parts]) for parts in cut]
-        return [b"".join(map(known.__getitem__, parts)) for parts in cut]
+        # that starts no piece of its own; such texts are cut with care below.
+        ragged = np.fromiter((not w or w[0].isspace() or w[-1].isspace() for w in words), bool, len(words))
+        careful = np.logical_or.reduceat(ragged[place], starts[:-1])
+        # The first chunk has no space before it; its key has two, which no other key starts with.
+        firsts = ["  " + words[i] for i in place[starts[:-1]]]
+        place[starts[:-1]] = len(words) + np.arange(len(texts))
+        ids = self._look_up([w if not r else "x" for w, r in zip(words, ragged)] + firsts)
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat, first = np.frombuffer(b"".join(ids), "<u4"), np.cumsum(size) - size
+        # Lay the ids of all chunks in the order of the text.
+        sizes = size[place]
+        ends = np.cumsum(sizes)
+        out = flat[np.repeat(first[place] - (ends - sizes), sizes) + np.arange(ends[-1])].tobytes()
+        cuts = [0, *(4 * ends[starts[1:] - 1]).tolist()]
+        encoded = [out[a:b] for a, b in zip(cuts, cuts[1:])]
+        for i in np.flatnonzero(careful):
+            parts = INNER_SPACE.split(texts[i])
+            encoded[i] = b"".join(self._look_up(["  " + parts[0], *parts[1:]]))
+        return encoded

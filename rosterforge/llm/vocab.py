@@ -19,7 +19,12 @@ def vocabulary_file(name: str) -> str:
 
 
 class _Library:
-    """Encodes many short chunks in few calls of the library."""
+    """Encodes many short chunks in few calls of the library.
+
+    A chunk of letters is one piece.  The vocabulary marks the first token of a
+    piece with its space or the last one with a word end, so words can be joined,
+    encoded in one call and told apart again.
+    """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -27,25 +32,29 @@ class _Library:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        tokens = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
+        self.closing = np.array([t.endswith("</w>") for t in tokens])
+        self.opening = np.array([t.startswith("\u0120") for t in tokens])  # stands for a space
+
+    def _ids(self, texts: Sequence[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def __call__(self, chunks: Sequence[str]) -> list[bytes]:
-        # Chunks that start with one space and then text keep their pieces when
-        # joined; the offsets tell which ids belong to which chunk.
-        joined = [i for i, c in enumerate(chunks) if len(c) > 1 and c[0] == " " and not c[1].isspace() and not c[-1].isspace()]
-        out: list[bytes] = [b""] * len(chunks)
-        for first in range(0, len(joined), JOINED_CHUNKS):
-            group = joined[first:first + JOINED_CHUNKS]
-            found = self.tokenizer.encode("".join([chunks[i] for i in group]), add_special_tokens=False)
-            ids = np.array(found.ids, dtype="<u4").tobytes()
-            at = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))
-            ends = np.cumsum([len(chunks[i]) for i in group])
-            cuts = [0, *(4 * np.searchsorted(at, ends)).tolist()]
-            for i, a, b in zip(group, cuts, cuts[1:]):
-                out[i] = ids[a:b]
-        taken = set(joined)
-        alone = [i for i in range(len(chunks)) if i not in taken]
-        for i, found in zip(alone, self.tokenizer.encode_batch([chunks[i] for i in alone], add_special_tokens=False)):
-            out[i] = np.array(found.ids, dtype="<u4").tobytes()
+        out: list[bytes | None] = [None] * len(chunks)
+        words = [i for i, c in enumerate(chunks) if c[:1] == " " and c[1:].isalpha()]
+        groups = [words[i:i + JOINED_CHUNKS] for i in range(0, len(words), JOINED_CHUNKS)]
+        for group, ids in zip(groups, self._ids(["".join([chunks[i] for i in group]) for group in groups])):
+            if self.closing.any():
+                cuts = np.append(0, np.flatnonzero(self.closing[ids]) + 1)
+            else:
+                cuts = np.append(np.flatnonzero(self.opening[ids]), len(ids))
+            if len(cuts) == len(group) + 1:  # else a letter changed into several characters
+                data, cuts = ids.tobytes(), (4 * cuts).tolist()
+                for i, a, b in zip(group, cuts, cuts[1:]):
+                    out[i] = data[a:b]
+        alone = [i for i, ids in enumerate(out) if ids is None]
+        for i, ids in zip(alone, self._ids([chunks[i] for i in alone])):
+            out[i] = ids.tobytes()
         return out
 
 
