@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -16,21 +18,23 @@ def components(links: DataFrame, work_dir: str) -> DataFrame:
     ``work_dir``, a new folder, so none repeats the work of the rounds before it.
     """
     spark = links.sparkSession
-    ends = [F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")]
-    stars = links.where("a != b").select(*ends).distinct()
-    before = None
-    for turn in range(1000):
-        stars.write.parquet(f"{work_dir}/round-{turn}")
-        stars = spark.read.schema("high bigint, low bigint").parquet(f"{work_dir}/round-{turn}")
-        state = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+    stars, before = links.select("a", "b"), None
+    while True:
+        path = f"{work_dir}/{uuid.uuid4().hex}"
+        _towards_least(stars).write.parquet(path)
+        stars = spark.read.schema("a bigint, b bigint").parquet(path)
+        state = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
-            break
+            return stars.toDF("node", "component")
         before = state
-        both = stars.union(stars.select("low", "high")).toDF("node", "other")
-        least = both.groupBy("node").agg(F.min("other").alias("least"))
-        larger = both.where("other > node").join(least, "node").select("other", F.least("node", "least").alias("to"))
-        larger = larger.toDF("high", "low").distinct()
-        least = larger.groupBy("high").agg(F.min("low").alias("least"))
-        smaller = larger.join(least, "high").select(F.col("low").alias("high"), F.col("least").alias("low"))
-        stars = smaller.union(least.select("high", "least")).where("high != low").distinct()
-    return stars.toDF("node", "component")
+
+
+def _towards_least(links: DataFrame) -> DataFrame:
+    """One round: ``a`` is always the larger end of the new links."""
+    ends = F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("other")), F.struct(F.col("b").alias("node"), F.col("a").alias("other")))
+    both = links.where("a != b").select(F.inline(ends))
+    least = F.least("node", F.min("other").over(Window.partitionBy("node")))
+    larger = both.select("node", F.col("other").alias("a"), least.alias("b")).where("a > node")
+    least = F.min("b").over(Window.partitionBy("a"))
+    smaller = larger.select(F.array(F.struct("a", least.alias("b")), F.struct(F.col("b").alias("a"), least.alias("b"))).alias("ends"))
+    return smaller.select(F.inline("ends")).where("a != b").distinct()

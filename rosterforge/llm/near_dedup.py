@@ -60,19 +60,17 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column("a").filter(near), batch.column("b").filter(near)], names=["a", "b"])
 
 
-def set_links(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that connect the sets with 100 * intersection >= percent * union.
+def connected_sets(sets: list[np.ndarray], side: np.ndarray, percent: int) -> np.ndarray:
+    """The group of each set when 100 * intersection >= percent * union links two.
 
     With two values in ``side``, only sets of different sides are compared.
-    Returns a spanning forest: links between sets that are connected already
-    are left out.
+    Sets that are connected already aren't compared again.
     """
     sizes = np.array([len(s) for s in sets])
     numbers = np.unique(np.concatenate(sets), return_inverse=True)[1]
     starts = np.cumsum(sizes) - sizes
     marked = np.zeros(int(numbers.max()) + 1, bool)
     group = np.arange(len(sets))
-    links = []
     two_sided = side.min() != side.max()
     for i in range(len(sets)):
         others = (group != group[i]) & (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i]))
@@ -89,9 +87,8 @@ def set_links(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tu
         marked[own] = False
         for j in others[100 * common >= percent * (length + sizes[i] - common)]:
             if group[j] != group[i]:
-                links.append((i, int(j)))
                 group[group == group[j]] = group[i]
-    return links
+    return group
 
 
 def near_copies(docs: DataFrame, work_dir: str, doc_id: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
@@ -139,12 +136,15 @@ def near_copies(docs: DataFrame, work_dir: str, doc_id: str = "doc_id", text: st
     )
 
     def compare(table: pa.Table) -> pa.Table:
-        ids = table.column("doc_id").to_pylist()
         sets = [shingles(t or "") for t in table.column("text").to_pylist()]
-        full = [i for i, s in enumerate(sets) if len(s)]
-        found = set_links([sets[i] for i in full], table.column("block").to_numpy()[full], percent) if full else []
-        pairs = [(ids[full[i]], ids[full[j]]) for i, j in found]
-        return pa.table({"a": pa.array([p[0] for p in pairs], pa.int64()), "b": pa.array([p[1] for p in pairs], pa.int64())})
+        full = np.flatnonzero([len(s) > 0 for s in sets])
+        ids = table.column("doc_id").to_numpy()[full]
+        group = connected_sets([sets[i] for i in full], table.column("block").to_numpy()[full], percent) if len(full) else full
+        # Tie each document to the smallest id of its group.
+        order = np.lexsort((ids, group))
+        first = np.searchsorted(group[order], group)
+        least = ids[order][first]
+        return pa.table({"a": ids[ids != least], "b": least[ids != least]}, schema=pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
     links = placed.groupBy("cluster", "one", "two").applyInArrow(compare, LINKS)
     groups = components(links, f"{work_dir}/groups").toDF("node", "reached")
