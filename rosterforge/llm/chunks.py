@@ -67,7 +67,8 @@ class ChunkEncoder:
         words, place = coded.dictionary.to_pylist(), coded.indices.to_numpy().copy()
         # A part that is empty or has white space at an end stood beside a space
         # that starts no piece of its own; such texts are cut with care below.
-        ragged = np.fromiter((not w or w[0].isspace() or w[-1].isspace() for w in words), bool, len(words))
+        trimmed = pc.utf8_trim_whitespace(coded.dictionary)
+        ragged = pc.or_(pc.not_equal(trimmed, coded.dictionary), pc.equal(trimmed, "")).to_numpy(zero_copy_only=False)
         careful = np.logical_or.reduceat(ragged[place], starts[:-1])
         # The first chunk has no space before it; its key has two, which no other key starts with.
         firsts = ["  " + words[i] for i in place[starts[:-1]]]
