@@ -14,13 +14,14 @@ not visible to other executors.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 WORK_DIR_KEY = "spark.rosterforge.workDir"
+# How many tasks extract pages; unset, each scan task extracts what it reads.
+EXTRACT_TASKS_KEY = "spark.rosterforge.extractTasks"
 
 # Settings a session should carry for these jobs.  AQE re-plans joins at run time
 # (broadcasting sides that turn out small, splitting skewed partitions), and the
@@ -50,6 +51,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "roste
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
+        .config(EXTRACT_TASKS_KEY, str(cores))
     )
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
@@ -92,11 +94,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for the few places that need a plain path."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, using the Hadoop file system of the session."""
     jvm = spark.sparkContext._jvm
@@ -113,7 +110,3 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return sorted(status.getPath().getName() for status in fs.listStatus(hadoop_path) if status.isDirectory())
-
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in ("1", "true", "yes")

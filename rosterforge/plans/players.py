@@ -97,7 +97,7 @@ def unresolved_players(spark: SparkSession, base_dir: str) -> DataFrame:
 def sync_and_write_registry(inp: Inputs, path: str) -> DataFrame:
     """Sync the registry of ``inp`` and write it as a new snapshot at ``path``."""
     synced = registry.sync_registry(inp.registry, inp.listing, inp.directory, inp.primary_feed)
-    synced = synced.repartition(8, "nickname").sortWithinPartitions("nickname")
+    synced = synced.repartition("nickname").sortWithinPartitions("nickname")
     registry.check_unique(synced)
     return sinks.write_table(synced.select(*REGISTRY_COLUMNS), path)
 

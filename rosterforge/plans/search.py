@@ -7,6 +7,8 @@ report partitioned by generation.  A restart reads the last written generation.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -114,31 +116,50 @@ REPORT_SCHEMA = (
 SHORT_SCHEMA = "slate_id bigint, scenario_id bigint, generation int, lineups bigint"
 
 
-def _short_groups(written: DataFrame, size: int | DataFrame) -> DataFrame:
-    """Groups of a written population with fewer lineups than ``size``."""
+def _short_groups(written: DataFrame, groups: DataFrame, size: int | DataFrame) -> DataFrame:
+    """The ``groups`` with fewer than ``size`` lineups in ``written``, those with none included."""
     counts = written.groupBy(*se.GROUP).agg(
-        F.count(F.lit(1)).alias("lineups"), F.max("generation").alias("generation")
+        F.count(F.lit(1)).alias("lineups"), F.max("generation").cast("long").alias("generation")
     )
+    found = groups.select(*se.GROUP).distinct().join(counts, list(se.GROUP), "left").fillna(0, ["lineups"])
     if isinstance(size, int):
-        short = counts.where(F.col("lineups") < size)
+        short = found.where(F.col("lineups") < size)
     else:
-        short = counts.join(size, list(se.GROUP)).where(F.col("lineups") < F.col("size"))
+        short = found.join(size.select(*se.GROUP, "size"), list(se.GROUP)).where(F.col("lineups") < F.col("size"))
     return short.select(*se.GROUP, "generation", "lineups")
 
 
-def _write_step(make, path: str, size: int | DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Write ``make(factor)`` with growing attempt budgets until no group is short.
+def _write_step(make, path: str, groups: DataFrame, size: int | DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Write ``make(factor, groups)``, then again with larger attempt budgets for the groups still short.
 
-    Returns the written population and its short groups, or None when no group
-    is short (even the largest budget can leave a group short, as with a cap
-    that few lineups meet).
+    Returns the written population and the groups that even the largest budget
+    leaves short, or None when there are none.  A cap that few lineups meet can
+    leave a group short, or without any lineup.
     """
+    complete, left = [], groups
     for i, factor in enumerate(BUDGET_FACTORS):
-        written = sinks.write_table(make(factor), f"{path}/budget-{i}")
-        short = _short_groups(written, size)
+        written = sinks.write_table(make(factor, left), f"{path}/budget-{i}")
+        short = _short_groups(written, left, size)
         if short.isEmpty():
-            return written, None
-    return written, short
+            return reduce(DataFrame.unionByName, [*complete, written]), None
+        short = sinks.write_table(short, f"{path}/short-{i}")
+        if i < len(BUDGET_FACTORS) - 1:
+            left = short.select(*se.GROUP)
+            complete.append(written.join(left, list(se.GROUP), "left_anti").select(*written.columns))
+    return reduce(DataFrame.unionByName, [*complete, written]), short
+
+
+def _only(df: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of ``df`` that belong to ``groups``."""
+    return df.join(groups.select(*se.GROUP).distinct(), list(se.GROUP), "left_semi").select(*df.columns)
+
+
+def _record_without_lineups(groups: DataFrame, present: DataFrame, out_dir: str) -> None:
+    """Add groups that can't take part to the short ones, with no generation and no lineups."""
+    absent = groups.select(*se.GROUP).distinct().join(present.select(*se.GROUP).distinct(), list(se.GROUP), "left_anti")
+    if not absent.isEmpty():
+        absent = absent.select(*se.GROUP, F.lit(None).cast("long").alias("generation"), F.lit(0).cast("long").alias("lineups"))
+        absent.write.mode("append").parquet(f"{out_dir}/short")
 
 
 def evolve(
@@ -164,19 +185,20 @@ def evolve(
     generations advance in the same jobs.  Each step is one Spark plan, written
     to ``out_dir/population/step=N`` before the next step starts; its top 100 per
     group is appended to ``out_dir/report`` (partitioned by generation) and
-    groups left short of ``size`` to ``out_dir/short``.  Returns the report.
+    groups left short of ``size``, or without any lineup, to ``out_dir/short``.  Returns the report.
     """
     spark = pool.sparkSession
     stage = Stage(f"{out_dir}/stages")
     pools = search_pools(pool, groups, stage, cap)
     report_path = f"{out_dir}/report"
+    _record_without_lineups(groups, pools if start is None else _only(pools, start), out_dir)
     if start is None:
 
-        def first(factor: float) -> DataFrame:
-            sampled = se.sample_lineups(pools, size, seed, cap, attempts=int(size * factor * 2), generation=1)
+        def first(factor: float, left: DataFrame) -> DataFrame:
+            sampled = se.sample_lineups(_only(pools, left), size, seed, cap, attempts=int(size * factor * 2), generation=1)
             return se.rank_population(sampled.withColumn("generation", F.lit(1)))
 
-        population, short = _write_step(first, f"{out_dir}/population/step=0", size)
+        population, short = _write_step(first, f"{out_dir}/population/step=0", pools, size)
         _record(population, short, out_dir, report_path)
     else:
         start = start.join(pools.select(*se.GROUP), list(se.GROUP), "left_semi")
@@ -189,13 +211,13 @@ def evolve(
             *se.GROUP, "generation", "lineup_no", "rank", "ids", "units", "points", "salary"
         )
 
-        def step(factor: float, current=current) -> DataFrame:
+        def step(factor: float, left: DataFrame, current=current) -> DataFrame:
             return se.next_generation(
-                current, pools, size=size, survival=survival, mutation=mutation,
+                _only(current, left), pools, size=size, survival=survival, mutation=mutation,
                 inversion=inversion, seed=seed, cap=cap, factor=factor,
             ).select(*se.GROUP, "generation", "lineup_no", "rank", "ids", "units", "points", "salary")
 
-        population, short = _write_step(step, f"{out_dir}/population/step={step_no}", size)
+        population, short = _write_step(step, f"{out_dir}/population/step={step_no}", current, size)
         _record(population, short, out_dir, report_path)
     if not path_exists(spark, report_path):
         return spark.createDataFrame([], REPORT_SCHEMA)
@@ -268,7 +290,7 @@ def search_gap_report(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SE
         "slate_id", F.round(F.col("points") * 1e6).cast("long").alias("evo_units")
     )
     joined = optimum.join(final, "slate_id", "left")
-    gap_units = F.greatest(F.col("opt_units") - F.coalesce(F.col("evo_units"), F.lit(0)), F.lit(0))
+    gap_units = F.col("opt_units") - F.coalesce(F.col("evo_units"), F.lit(0))
     return joined.select(
         "slate_id",
         (F.col("opt_units") / F.lit(1e6)).alias("optimum"),
@@ -289,17 +311,25 @@ def _saved_parents(saved: SavedLineups, rate: float = EVOLUTION["survival"]):
     return survivors, sizes, last
 
 
-def sample_lineups(spark: SparkSession, base_dir: str, size: int = EVOLUTION["size"], seed: int = DEFAULT_SEED) -> DataFrame:
-    """A first population per slate: the first ``size`` valid slot-by-slot draws."""
+def sample_lineups(
+    spark: SparkSession, base_dir: str, size: int = EVOLUTION["size"], seed: int = DEFAULT_SEED, attempt_limit: int | None = None
+) -> DataFrame:
+    """A first population per slate: the first ``size`` valid slot-by-slot draws.
+
+    ``attempt_limit`` ends a slate's draws early; without it each slate may draw
+    100 times ``size``.
+    """
     pool = Inputs(spark, base_dir).pool()
     stage = Stage(f"{new_run_dir(spark, 'sample_lineups')}/stages")
     pools = search_pools(pool, _base_groups(pool), stage)
 
-    def draw(factor: float) -> DataFrame:
-        sampled = se.sample_lineups(pools, size, seed, attempts=int(size * factor * 2))
+    limit = int(size * BUDGET_FACTORS[-1] * 2) if attempt_limit is None else attempt_limit
+
+    def draw(factor: float, left: DataFrame) -> DataFrame:
+        sampled = se.sample_lineups(_only(pools, left), size, seed, attempts=min(limit, int(size * factor * 2)))
         return sampled.withColumn("generation", F.lit(1))
 
-    drawn, _short = _write_step(draw, f"{stage.root}/sample", size)
+    drawn, _short = _write_step(draw, f"{stage.root}/sample", pools, size)
     return drawn.select("slate_id", "lineup_no", "ids", "points", "salary")
 
 
@@ -369,9 +399,9 @@ def next_generation(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED
     start = stage(state)
     sizes = stage(sizes)
 
-    def step(factor: float) -> DataFrame:
+    def step(factor: float, left: DataFrame) -> DataFrame:
         return se.next_generation(
-            start,
+            _only(start, left),
             pools,
             size=sizes,
             survival=EVOLUTION["survival"],
@@ -381,5 +411,5 @@ def next_generation(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED
             factor=factor,
         )
 
-    written, _short = _write_step(step, f"{out}/next", sizes)
+    written, _short = _write_step(step, f"{out}/next", start, sizes)
     return written.select(*se.GROUP, "generation", "rank", "ids", "points", "salary")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterforge.config import EXTRACT_TASKS_KEY
 from rosterforge.functions.keys import page_kind
 
 
@@ -51,15 +52,11 @@ def current_page_bodies(pages: DataFrame, kind: str | None = None) -> DataFrame:
 
 
 def spread_pages(source: DataFrame, bodies: DataFrame) -> DataFrame:
-    """Spread page bodies over the cluster when the stored crawl has few splits.
+    """Deal page bodies to ``spark.rosterforge.extractTasks`` tasks, if that is set.
 
-    Extraction costs CPU per page, so it should run in as many tasks as there
-    are cores.  A crawl stored as many files already scans in that many tasks
-    and is left as it is; one stored as a few large row groups would scan (and
-    extract) in a few tasks, so its current pages are hash-partitioned by
-    ``page_id`` first.
+    Extraction costs CPU for each page.  A crawl stored as many files is
+    extracted where it is read; one stored as a few large row groups needs the
+    setting, or a few tasks do all the work.
     """
-    parallelism = source.sparkSession.sparkContext.defaultParallelism
-    if source.rdd.getNumPartitions() >= parallelism:
-        return bodies
-    return bodies.repartition(parallelism, "page_id")
+    tasks = source.sparkSession.conf.get(EXTRACT_TASKS_KEY, None)
+    return bodies.repartition(int(tasks), "page_id") if tasks else bodies

@@ -89,17 +89,21 @@ def _select_headers(df: DataFrame, headers: dict[str, str]) -> DataFrame:
     return df.select(*[F.col(f"`{h}`").alias(headers[h]) for h in present])
 
 
-def read_slate_csv(spark: SparkSession, path: str, slate_id_column: str = "Id") -> DataFrame:
+def read_slate_csv(
+    spark: SparkSession, path: str, slate_id_column: str = "Id", slate_id: int | None = None, slate_pattern: str = r"([0-9]+)[^0-9]*$"
+) -> DataFrame:
     """Slate CSV exports (one file per slate) read by header name.
 
     Every column is read as text and bound by its header, never by position.
-    ``slate_id`` is the file's name up to the first ``.`` when numeric, and
-    ``player_id`` the number at the end of the export's player id column.
+    ``slate_id`` is the one given, or else what ``slate_pattern`` finds in the
+    file's name without its ending: the last number, after any date.
+    ``player_id`` is the number at the end of the export's player id column.
     """
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    stem = F.element_at(F.split(F.col("_metadata.file_name"), r"\."), 1)
+    stem = F.regexp_replace(F.col("_metadata.file_name"), r"\.[^.]*$", "")
+    named = F.regexp_extract(stem, slate_pattern, 1).try_cast("long")
     df = raw.select(
-        F.regexp_extract(stem, r"([0-9]+)", 1).try_cast("long").alias("slate_id"),
+        (named if slate_id is None else F.lit(slate_id).cast("long")).alias("slate_id"),
         F.regexp_extract(F.col(f"`{slate_id_column}`"), r"([0-9]+)$", 1).try_cast("long").alias("player_id"),
         *[F.col(f"`{h}`").alias(c) for h, c in SLATE_CSV_HEADERS.items() if h in raw.columns],
     )
