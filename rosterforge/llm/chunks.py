@@ -30,7 +30,7 @@ class ChunkEncoder:
     emptied between batches, which changes the speed and never the ids.
     """
 
-    def __init__(self, encode_chunks: Callable[[Sequence[str]], list[bytes]], limit: int = 1_500_000):
+    def __init__(self, encode_chunks: Callable[[Sequence[str]], list[bytes]], limit: int = 700_000):
         self._encode_chunks = encode_chunks
         self._limit = limit
         self._known: dict[str, bytes] = {}

@@ -27,7 +27,7 @@ WORD = re.compile(r"[^\W\d_]+")
 SWITCH = 12.0
 OUT_OF_SCRIPT = -30.0
 UNKNOWN = "und"
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 300_000
 
 # First code points of blocks of scripts, in order; letters between two belong to the first.
 SCRIPTS = [
