@@ -57,7 +57,7 @@ class BytePairCodec:
         """Whether the two tokens stay as they are when their bytes are merged anew."""
         key = (left, right)
         if key not in self._fitting:
-            if len(self._fitting) > 2_000_000:
+            if len(self._fitting) > 300_000:
                 self._fitting.clear()
             self._fitting[key] = self.merge(self.tokens[left] + self.tokens[right]) == [left, right]
         return self._fitting[key]
