@@ -19,40 +19,39 @@ import pyarrow.compute as pc
 
 INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
 CACHED_CHARS = 64
-MARKS = (".", ",")
+ENDINGS = ".,!?;:&*$#"
 
 
 class ChunkEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids through a bounded cache.
 
     ``encode_chunks`` encodes a list of strings, each exactly as if it were a
-    whole text.  ``limit`` bounds the number of cached chunks; a full cache is
-    emptied between batches, which changes the speed and never the ids.
+    whole text.  ``limit`` bounds the number of cached chunks.  A full cache keeps
+    those that were met again since it was last full, so words that occur once
+    don't drive out the common ones.  That changes the speed and never the ids.
     """
 
-    def __init__(self, encode_chunks: Callable[[Sequence[str]], list[bytes]], limit: int = 700_000):
+    def __init__(self, encode_chunks: Callable[[Sequence[str]], list[bytes]], limit: int = 400_000):
         self._encode_chunks = encode_chunks
         self._limit = limit
         self._known: dict[str, bytes] = {}
-        self._marks = dict(zip(MARKS, encode_chunks(MARKS)))
+        self._met_again: set[str] = set()
 
     def _look_up(self, chunks: list[str]) -> list[bytes]:
         """The ids of chunks, which are named by their keys."""
-        known = self._known
-        new = [c for c in dict.fromkeys(chunks) if c not in known]
-        # A full stop or comma after a letter is a piece of its own, so the word before it may be known.
+        known, distinct = self._known, set(chunks)
+        new = distinct - known.keys()
+        self._met_again |= distinct - new
+        # Punctuation after a letter is a piece of its own, so the word before it may be known.
         # Vocabularies may normalize texts, which turns a few letters into a letter and a mark.
-        ended = [c for c in new if c[-1:] in MARKS and normalize("NFC", c[-2:-1].lower()).isalpha()]
-        bare = dict.fromkeys(new)
-        for c in ended:
-            del bare[c]
-        bare.update((c[:-1], None) for c in ended if c[:-1] not in known)
-        fresh = dict(zip(bare, self._encode_chunks([c[2:] if c[:2] == "  " else " " + c for c in bare])))
-        for c in ended:
-            word = c[:-1]
-            fresh[c] = (fresh[word] if word in fresh else known[word]) + self._marks[c[-1]]
-        found = [known[c] if c in known else fresh[c] for c in chunks]
-        known.update((c, ids) for c, ids in fresh.items() if len(c) <= CACHED_CHARS)
+        ended = [(c, c.rstrip(ENDINGS)) for c in new if c[-1:] in ENDINGS]
+        ended = [(c, word, "  " + c[len(word):]) for c, word in ended if normalize("NFC", word[-1:].lower()).isalpha()]
+        bare = new.difference([c for c, _, _ in ended]).union(*[parts[1:] for parts in ended]) - known.keys()
+        known.update(zip(bare, self._encode_chunks([c[2:] if c[:2] == "  " else " " + c for c in bare])))
+        known.update([(c, known[word] + known[ending]) for c, word, ending in ended])
+        found = list(map(known.__getitem__, chunks))
+        for c in [c for c in new.union(bare) if len(c) > CACHED_CHARS]:
+            del known[c]
         return found
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
@@ -60,11 +59,12 @@ class ChunkEncoder:
         if not texts:
             return []
         if len(self._known) > self._limit:
-            self._known.clear()
+            self._known = {c: self._known[c] for c in self._met_again}
+            self._met_again = set()
         split = pc.split_pattern(pa.array(texts, pa.string()), " ")
         starts = split.offsets.to_numpy()
         coded = split.values.dictionary_encode()
-        words, place = coded.dictionary.to_pylist(), coded.indices.to_numpy().copy()
+        words, place = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().copy()
         # A part that is empty or has white space at an end stood beside a space
         # that starts no piece of its own; such texts are cut with care below.
         trimmed = pc.utf8_trim_whitespace(coded.dictionary)

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 
 from rosterforge.llm.chunks import ChunkEncoder
 
-JOINED_CHUNKS = 512
+JOINED_CHUNKS = 128
+BATCH = 256
 
 
 def vocabulary_file(name: str) -> str:
@@ -36,8 +37,11 @@ class _Library:
         self.closing = np.array([t.endswith("</w>") for t in tokens])
         self.opening = np.array([t.startswith("\u0120") for t in tokens])  # stands for a space
 
-    def _ids(self, texts: Sequence[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, texts: Sequence[str]) -> Iterator[np.ndarray]:
+        # The library's results are large, so only a few are held at a time.
+        for at in range(0, len(texts), BATCH):
+            for e in self.tokenizer.encode_batch_fast(texts[at:at + BATCH], add_special_tokens=False):
+                yield np.array(e.ids, "<u4")
 
     def __call__(self, chunks: Sequence[str]) -> list[bytes]:
         out: list[bytes | None] = [None] * len(chunks)
