@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 TEXT = "__text"
 
 
@@ -24,7 +24,7 @@ def slices(batch: pa.RecordBatch, column: str = TEXT) -> Iterator[pa.RecordBatch
     """The batch in pieces of about SLICE_BYTES of ``column``, a row at least."""
     if not batch.num_rows:
         return
-    ends = np.cumsum(pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False))
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
     cuts = [0, *(np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1).tolist(), batch.num_rows]
     for first, end in zip(cuts, cuts[1:]):
         yield batch.slice(first, end - first)
@@ -42,18 +42,23 @@ def map_texts(
     ``make()`` runs once in each task and returns the function that turns a list
     of texts into the columns named by the ``added`` schema.  A null text is an
     empty one.  A kept column with the name of an added one gives way to it.
+    A kept text column of strings is sent to Python once and comes back as it was.
     """
     new = T.StructType.fromDDL(added)
     kept = [c for c in keep if c not in new.names]
-    source = docs.select(*kept, F.coalesce(F.col(text).cast("string"), F.lit("")).alias(TEXT))
-    schema = T.StructType([f for f in source.schema.fields if f.name != TEXT] + new.fields)
+    # Sent last under its own name, the text is both what is read and what is kept.
+    back = text in kept and docs.schema[text].dataType == T.StringType()
+    others = [c for c in kept if c != text] if back else kept
+    source = docs.select(*others, (F.col(text) if back else F.coalesce(F.col(text).cast("string"), F.lit(""))).alias(TEXT))
+    sent = [T.StructField(text, T.StringType()) if f.name == TEXT else f for f in source.schema if back or f.name != TEXT]
+    schema = T.StructType(sent + new.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = None
         for batch in batches:
             for part in slices(batch):
                 work = work or make()
-                columns = work(part.column(TEXT).to_pylist())
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *columns], names=schema.names)
+                columns = work(pc.fill_null(part.column(TEXT), "").to_pylist())
+                yield pa.RecordBatch.from_arrays([*part.columns[:len(sent)], *columns], names=schema.names)
 
-    return source.mapInArrow(run, schema)
+    return source.mapInArrow(run, schema).select(*kept, *new.names)
