@@ -32,16 +32,26 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def page_kind(url: Column | str) -> Column:
+def is_kind(url: Column | str, kind: str) -> Column:
+    """Whether an address is of one kind, in a form that a scan can check against its statistics."""
     u = _col(url)
-    return (
-        F.when(u.rlike(PLAYER_LOG_RE), "player_log")
-        .when(u.rlike(TEAM_LOG_RE), "team_log")
-        .when(u.rlike(DIRECTORY_RE), "directory")
-        .when(u == PRIMARY_FEED_URL, "primary_feed")
-        .when(u == VALUE_FEED_URL, "value_feed")
-        .otherwise("other")
-    )
+    if kind == "player_log":
+        return u.startswith(f"{STATS_HOST}/players/") & u.rlike(PLAYER_LOG_RE)
+    if kind == "team_log":
+        return u.startswith(f"{STATS_HOST}/teams/") & u.rlike(TEAM_LOG_RE)
+    if kind == "directory":
+        return u.startswith(f"{STATS_HOST}/players/") & u.rlike(DIRECTORY_RE)
+    if kind == "primary_feed":
+        return u == PRIMARY_FEED_URL
+    if kind == "value_feed":
+        return u == VALUE_FEED_URL
+    return page_kind(u) == kind
+
+
+def page_kind(url: Column | str) -> Column:
+    """The kind of an address, one of KINDS; a null address is ``other``."""
+    kinds = [F.when(is_kind(url, kind), kind) for kind in KINDS if kind != "other"]
+    return F.coalesce(*kinds, F.lit("other"))
 
 
 def log_profile_url(url: Column | str) -> Column:

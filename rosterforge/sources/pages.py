@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterforge.config import EXTRACT_TASKS_KEY
-from rosterforge.functions.keys import page_kind
+from rosterforge.functions.keys import is_kind
 
 
 def current_pages(pages: DataFrame) -> DataFrame:
@@ -39,15 +39,14 @@ def current_pages(pages: DataFrame) -> DataFrame:
 def current_page_bodies(pages: DataFrame, kind: str | None = None) -> DataFrame:
     """The current fetches with their HTML, optionally of one page kind.
 
-    The kind is decided from the address before the HTML is touched, and the
-    winners are matched back by ``page_id`` with a semi-join.
+    The address filter reaches the scan, so files and row groups without such
+    addresses are skipped.  The winners are matched back by ``page_id`` with a
+    semi-join.
     """
-    winners = current_pages(pages)
     if kind is not None:
-        winners = winners.where(page_kind("url") == kind)
+        pages = pages.where(is_kind("url", kind))
+    winners = current_pages(pages)
     bodies = pages.select("page_id", "url", "slate_id", "fetched_at", "html")
-    if kind is not None:
-        bodies = bodies.where(page_kind("url") == kind)
     return spread_pages(pages, bodies.join(winners.select("page_id"), "page_id", "left_semi"))
 
 

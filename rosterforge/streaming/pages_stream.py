@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rosterforge.config import path_exists
-from rosterforge.functions.keys import page_kind
+from rosterforge.functions.keys import is_kind
 
 PAGE_SCHEMA = T.StructType(
     [
@@ -103,7 +103,7 @@ def _batch_writer(kind: str, extractor: Callable[[DataFrame], DataFrame], out_di
                 return
         attempt = uuid.uuid4().hex[:12]
         tag = [F.lit(batch_id).cast("long").alias("batch_id"), F.lit(attempt).alias("attempt")]
-        fetches = batch.where((F.col("status") == 200) & (page_kind("url") == kind))
+        fetches = batch.where((F.col("status") == 200) & is_kind("url", kind))
         # The newest fetch of each address inside this batch.
         newest = fetches.groupBy("url", "slate_id").agg(F.max(F.struct("fetched_at", "page_id")).alias("best")).select(
             "url", "slate_id", F.col("best.fetched_at").alias("fetched_at"), F.col("best.page_id").alias("page_id")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from rosterforge.functions import cells, keys, scoring
 from rosterforge.operators import listing, projections
+from rosterforge.sources.pages import current_page_bodies
+from rosterforge.sources.tables import read_crawl_pages
 
 
 def one(spark, expr, value, schema="s string"):
@@ -87,3 +89,17 @@ def test_keep_projected_drops_nan_zero_negative(spark):
     )
     assert [r["player_id"] for r in projections.keep_projected(df).collect()] == [1]
     assert sorted(r["player_id"] for r in projections.rejected_players(df).collect()) == [2, 3, 4, 5]
+
+
+@pytest.mark.parametrize("kind", keys.KINDS)
+def test_each_page_kind_has_its_own_filter(spark, small_dir, kind):
+    pages = read_crawl_pages(spark, small_dir)
+    named = pages.select("page_id", keys.page_kind("url").alias("kind")).where(F.col("kind") == kind)
+    filtered = pages.where(keys.is_kind("url", kind))
+    assert sorted(r[0] for r in named.select("page_id").collect()) == sorted(r.page_id for r in filtered.select("page_id").collect())
+
+
+def test_feed_address_is_filtered_in_the_scan(spark, small_dir, capsys):
+    current_page_bodies(read_crawl_pages(spark, small_dir), "primary_feed").explain("formatted")
+    pushed = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line]
+    assert len(pushed) == 2 and all("EqualTo(url," in line for line in pushed)
