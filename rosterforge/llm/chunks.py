@@ -40,13 +40,14 @@ class ChunkEncoder:
     def _look_up(self, chunks: list[str]) -> list[bytes]:
         """The ids of chunks, which are named by their keys."""
         known, distinct = self._known, set(chunks)
-        new = distinct - known.keys()
+        new = distinct.difference(known)
         self._met_again |= distinct - new
         # Punctuation after a letter is a piece of its own, so the word before it may be known.
         # Vocabularies may normalize texts, which turns a few letters into a letter and a mark.
         ended = [(c, c.rstrip(ENDINGS)) for c in new if c[-1:] in ENDINGS]
         ended = [(c, word, "  " + c[len(word):]) for c, word in ended if normalize("NFC", word[-1:].lower()).isalpha()]
-        bare = new.difference([c for c, _, _ in ended]).union(*[parts[1:] for parts in ended]) - known.keys()
+        bare = new.difference([c for c, _, _ in ended])
+        bare.update([part for _, *parts in ended for part in parts if part not in known])
         known.update(zip(bare, self._encode_chunks([c[2:] if c[:2] == "  " else " " + c for c in bare])))
         known.update([(c, known[word] + known[ending]) for c, word, ending in ended])
         found = list(map(known.__getitem__, chunks))
