@@ -20,12 +20,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def slices(batch: pa.RecordBatch, column: str = TEXT) -> Iterator[pa.RecordBatch]:
-    """The batch in pieces of about SLICE_BYTES of ``column``, a row at least."""
+def slices(batch: pa.RecordBatch, column: str = TEXT, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in pieces of about ``size`` bytes of ``column``, a row at least."""
     if not batch.num_rows:
         return
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
-    cuts = [0, *(np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1).tolist(), batch.num_rows]
+    cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), batch.num_rows]
     for first, end in zip(cuts, cuts[1:]):
         yield batch.slice(first, end - first)
 

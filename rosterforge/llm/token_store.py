@@ -23,6 +23,8 @@ from rosterforge.llm.texts import TEXT, read_table, slices
 from rosterforge.llm.vocab import text_encoder, vocabulary_file
 
 SHARD_IDS = 1_000_000
+# Equal words of a slice are encoded once, so larger slices take less time and more memory.
+SLICE_BYTES = 16_000_000
 SHARD = (
     "part int, start bigint, tokens bigint, doc_ids array<bigint>, doc_symbols array<int>, "
     "base int, rules binary, rule_lengths binary, symbols binary"
@@ -58,7 +60,7 @@ def write_tokens(docs: DataFrame, vocabulary_path: str, dest: str, end_id: int,
             return pa.RecordBatch.from_pylist([row], SHARD_ARROW)
 
         for batch in batches:
-            for piece in slices(batch):
+            for piece in slices(batch, size=SLICE_BYTES):
                 for name, ids in zip(piece.column("doc_id").to_pylist(), encoder.encode(piece.column(TEXT).to_pylist())):
                     held.append(ids + end)
                     names.append(name)
