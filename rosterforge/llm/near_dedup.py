@@ -2,8 +2,9 @@
 
 1. Every document gets the registers of its shingle set; documents with equal
    sets become one node.
-2. Nodes whose registers agree in a whole band meet the smallest node of that
-   band.  Pairs whose likely similarity is at least LOOSE tie nodes into
+2. Nodes of like size whose registers agree in a whole band meet the smallest
+   node of that band, so a passage that many longer documents share doesn't keep
+   two short ones apart.  Pairs whose likely similarity is at least LOOSE tie nodes into
    clusters.  The bar lies far below the wanted similarity, so two documents
    that are similar enough land in one cluster when either resembles the other's
    smallest node.
@@ -17,6 +18,7 @@ No step emits all pairs of a group, and none caps the number of partners.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,9 +47,18 @@ def _sketch(texts: list[str]) -> list[pa.Array]:
     ]
 
 
-def band_keys() -> F.Column:
-    """A key for each band of a node's registers."""
-    return F.array(*[F.xxhash64(F.lit(i), F.substring("registers", 2 * i + 1, 2 * BAND)) for i in range(0, REGISTERS, BAND)])
+def band_keys(percent: int) -> F.Column:
+    """Keys for each band of a node's registers, one in each of its two size classes.
+
+    Sets of a similarity of ``percent`` hundredths differ in size by 100 / percent
+    at most.  Classes are two such steps wide and overlap by one, so these sets
+    always have a class in common.
+    """
+    # A step is a little wider than needed, so rounding parts no sets at its edge.
+    step = F.floor(F.log("n_shingles") / math.log(101 / percent))
+    return F.array(*[
+        F.xxhash64(F.lit(i), step + above, F.substring("registers", 2 * i + 1, 2 * BAND)) for i in range(0, REGISTERS, BAND) for above in (0, 1)
+    ])
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +127,7 @@ def near_copies(docs: DataFrame, work_dir: str, doc_id: str = "doc_id", text: st
         .select("fingerprint", "copies", F.col("best.doc_id").alias("node"), "best.n_shingles", "best.registers"),
         "nodes",
     )
-    bands = nodes.select("node", F.explode(band_keys()).alias("band"))
+    bands = nodes.select("node", F.explode(band_keys(percent)).alias("band"))
     centres = stored(
         bands.groupBy("band").agg(F.min("node").alias("centre"), F.count(F.lit(1)).alias("size")).where("size > 1").select("band", "centre"),
         "centres",
