@@ -13,6 +13,7 @@ import random
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from rosterforge.llm.texts import map_texts, read_table
 KINDS = ("email", "ip", "card", "phone", "likely")
 PRECISION = 0.99
 CONTEXT = 32
+JUDGED = 20_000
 
 LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -35,6 +37,10 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 
 NUMBERS = re.compile(r"(?<![\w.])[+(]?[0-9](?:[ ().\-/]{0,2}[0-9])+(?!\w)")
+GROUP = re.compile(r"[+(]?[0-9]+")
+TIGHT = ("-", ".", "/")
+DIGITS_BEFORE = re.compile(r"[0-9][ ().\-/]{1,2}$")
+DIGITS_AFTER = re.compile(r"[ ().\-/]{1,2}[0-9]")
 DISGUISED = re.compile(r"[\w.+-]{1,64} ?[\[(] ?at ?[\])] ?[\w-]{1,64}(?: ?(?:[\[(] ?dot ?[\])]|\.) ?[\w-]{2,24}){1,4}", re.IGNORECASE)
 PERSONAL = re.compile(r"\b(?:phone|tel|telephone|call|mobile|cell|fax|ssn|social security|contact|reach|card|whatsapp)\b", re.IGNORECASE)
 IMPERSONAL = re.compile(r"\b(?:order|invoice|version|isbn|total|page|item|part|ref|model|date|on|in|since|build|serial|no|nr)\b", re.IGNORECASE)
@@ -82,13 +88,16 @@ def proposals(text: str) -> Iterator[tuple[int, int]]:
     """Spans that may be personal data; they may overlap."""
     if DIGIT.search(text):
         for m in NUMBERS.finditer(text):
-            if 7 <= len(digits_of(m[0])) <= 19:
-                yield m.span()
-            # Numbers that stand side by side may belong together or not.
-            parts = list(re.finditer(r"[^ ]+", m[0])) if " " in m[0] else []
-            for p in parts:
-                if 7 <= len(digits_of(p[0])) <= 19:
-                    yield m.start() + p.start(), m.start() + p.end()
+            # Numbers that stand side by side may belong together or not, so every run of digit groups counts.
+            groups = [(g.start(), g.end(), len(g[0].lstrip("+("))) for g in GROUP.finditer(text, m.start(), m.end())]
+            for i, (start, _, _) in enumerate(groups):
+                digits = 0
+                for j in range(i, len(groups)):
+                    digits += groups[j][2]
+                    if digits > 19:
+                        break
+                    if digits >= 7:
+                        yield start, groups[j][1]
     if "[" in text or "(" in text:
         anchor = re.search(r"[\[(] ?at ?[\])]", text, re.IGNORECASE)
         while anchor:
@@ -99,7 +108,7 @@ def proposals(text: str) -> Iterator[tuple[int, int]]:
 
 
 def features(text: str, start: int, end: int) -> list[float]:
-    """The form of a proposed span and the words before it."""
+    """The form of a proposed span, the words before it and the digits that adjoin it."""
     span, before = text[start:end], text[max(0, start - CONTEXT):start]
     groups = [len(g) for g in re.findall(r"[0-9]+", span)] or [0]
     digits = digits_of(span)
@@ -108,15 +117,18 @@ def features(text: str, start: int, end: int) -> list[float]:
         span.count(" "), span.count("("), span[0] == "+", bool(digits) and luhn(digits), sum(c.isalpha() for c in span),
         groups == [3, 2, 4], sorted(groups) in ([2, 2, 4], [1, 2, 4], [1, 1, 4]), digits[:2] in ("19", "20"),
         bool(PERSONAL.search(before)), bool(IMPERSONAL.search(before)), before[-1:] in ("$", "€", "£", "#"),
+        before[-1:] in TIGHT and before[-2:-1].isdigit(), text[end:end + 1] in TIGHT and text[end + 1:end + 2].isdigit(),
+        bool(DIGITS_BEFORE.search(before)), bool(DIGITS_AFTER.match(text, end)),
     ]
 
 
 def examples(count: int, seed: int = 7) -> list[tuple[str, int, int, int]]:
-    """Made-up labelled spans: text, start, end and whether it is personal.
+    """Labelled spans of ``count`` made-up texts: text, start, end and whether it is personal.
 
     The shapes are those of phone, card and identity numbers and disguised
     addresses on one side, and of dates, amounts, versions and references on the
-    other.
+    other.  Some texts list several numbers side by side.  Spans that hold only a
+    part of a number, or parts of two, are not personal.
     """
     draw = random.Random(seed)
     number = lambda shape: re.sub("9", lambda _: draw.choice("0123456789"), shape)
@@ -128,10 +140,17 @@ def examples(count: int, seed: int = 7) -> list[tuple[str, int, int, int]]:
     made = []
     for i in range(count):
         label = i % 2
-        span = number(draw.choice(personal if label else other))
+        shape = draw.choice(personal if label else other)
+        spans = [number(shape) for _ in range(draw.choice([1, 1, 1, 2, 3]) if "9" in shape else 1)]
         # A cue is often missing, and now and then misleads.
-        cue = draw.choice(cues[label if draw.random() < 0.95 else 1 - label] + ["the ", "and then ", "is of ", ". ", ""])
-        made.append((f"{cue}{span} and", len(cue), len(cue) + len(span), label))
+        text = draw.choice(cues[label if draw.random() < 0.95 else 1 - label] + ["the ", "and then ", "is of ", ". ", ""])
+        whole = []
+        for span in spans:
+            whole.append((len(text), len(text) + len(span)))
+            text += span + " "
+        text += "and"
+        made += [(text, *span, label) for span in whole]
+        made += [(text, *span, 0) for span in proposals(text) if "9" in shape and span not in whole]
     return made
 
 
@@ -145,12 +164,18 @@ class Judge:
     def choose(self, texts: Sequence[str]) -> list[list[tuple[int, int, int]]]:
         """Known and likely spans of each text; likely ones overlap no other."""
         chosen = [known_forms(t) for t in texts]
-        proposed = [(i, *span) for i, t in enumerate(texts) for span in sorted(set(proposals(t)))]
-        if proposed:
-            chance = self.trees.probability(np.array([features(texts[i], a, b) for i, a, b in proposed], float))
-            for n in np.argsort(-chance, kind="stable"):
-                i, start, end = proposed[n]
-                if chance[n] >= self.threshold and not any(a < end and start < b for a, _, b in chosen[i]):
+        likely = []
+        # Texts full of numbers have many proposals, so only the likely ones are kept.
+        for part in batched(((i, *span) for i, t in enumerate(texts) for span in proposals(t)), JUDGED):
+            chance = self.trees.probability(np.array([features(texts[i], a, b) for i, a, b in part], float))
+            likely += [(part[n][0], -chance[n], *part[n][1:]) for n in np.flatnonzero(chance >= self.threshold)]
+        for i, spans in groupby(sorted(likely), key=lambda span: span[0]):
+            taken = bytearray(len(texts[i]))
+            for start, _, end in chosen[i]:
+                taken[start:end] = b"\1" * (end - start)
+            for _, _, start, end in spans:
+                if taken.find(1, start, end) < 0:
+                    taken[start:end] = b"\1" * (end - start)
                     chosen[i].append((start, 4, end))
         return [sorted(spans) for spans in chosen]
 
