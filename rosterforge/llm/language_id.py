@@ -187,7 +187,7 @@ def identify(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_
 
     ``lang_pred`` is the language of most letters and ``score`` its share of
     them.  A text without letters, a null one too, is ``und`` with score 0 and no
-    spans.  ``spans`` are character ranges, each up to the first word of the next.
+    spans, and so is every text when the model has learned no language.  ``spans`` are character ranges, each up to the first word of the next.
     """
     # A worker keeps the broadcast model, and with it the words it has scored, from task to task.
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -197,8 +197,9 @@ def identify(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_
 
         def work(texts: Sequence[str]) -> list[pa.Array]:
             predicted, scores, spans = [], [], []
-            for body, (words, path) in zip(texts, own.label(texts)):
-                if not words or not own.languages:
+            labelled = own.label(texts) if own.languages else [([], None)] * len(texts)
+            for body, (words, path) in zip(texts, labelled):
+                if not words:
                     predicted.append(UNKNOWN), scores.append(0.0), spans.append([])
                     continue
                 changes = np.flatnonzero(np.diff(path)) + 1
@@ -237,9 +238,14 @@ def drop_unidentified(docs: DataFrame, least: float = 0.4) -> DataFrame:
     """Documents in which one language has at least the share ``least`` of the letters.
 
     Learns from the rows' own ``lang``.  Texts without letters go, and so do
-    mixtures in which no language prevails.
+    mixtures in which no language prevails.  When no row teaches a language,
+    every text with letters stays.
     """
     columns = docs.columns
     own = docs.toDF(*[f"c{i}" for i in range(len(columns))])  # so that no column has the name of an added one
-    found = identify(own, train(docs), keep=own.columns, text=f"c{columns.index('text')}")
+    text, model = f"c{columns.index('text')}", train(docs)
+    if not model.languages:
+        lettered = lambda texts: [pa.array([bool(WORD.search(t)) for t in texts], pa.bool_())]
+        return map_texts(own, "lettered boolean", lambda: lettered, own.columns, text).where("lettered").select(*own.columns).toDF(*columns)
+    found = identify(own, model, keep=own.columns, text=text)
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select(*own.columns).toDF(*columns)
