@@ -120,8 +120,10 @@ def best_path(scores: np.ndarray, switch: float = SWITCH) -> np.ndarray:
         return np.zeros(0, int)
     single = int(scores.sum(axis=0).argmax())
     gain = np.concatenate([np.zeros((1, scores.shape[1])), np.cumsum(scores - scores[:, [single]], axis=0)])
-    if (gain - np.minimum.accumulate(gain, axis=0)).max() <= switch:
-        return np.full(len(scores), single)  # no stretch gains as much as one change costs
+    # The most that a stretch in each language gains. One change can join stretches in two of them.
+    most = np.sort((gain - np.minimum.accumulate(gain, axis=0)).max(axis=0))
+    if most[-2:].sum() <= switch:
+        return np.full(len(scores), single)
     # Plain lists are faster than arrays for a handful of languages.
     rows = scores.tolist()
     best, changes = rows[0], []
