@@ -1,6 +1,6 @@
 """Exact search for the vectors with the largest inner products.
 
-Pivots cut the space into Voronoi cells.  Of each cell only its size and radius
+Pivots cut the space into Voronoi cells.  Of each cell only its radius and sizes
 are summed up; from these follow, for the queries of each cell, a score that
 their k best results are sure to reach, and the cells that can't reach it.
 Queries go only to the other cells.  Cells and the queries sent to them are cut
@@ -43,12 +43,13 @@ def _matrix(column: pa.Array | pa.ChunkedArray, rows: int) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), "<f8").reshape(rows, -1)
 
 
-def needed_cells(pivots: np.ndarray, size: np.ndarray, radius: np.ndarray, query_radius: np.ndarray, k: int) -> np.ndarray:
+def needed_cells(pivots: np.ndarray, size: np.ndarray, others: np.ndarray, radius: np.ndarray, query_radius: np.ndarray, k: int) -> np.ndarray:
     """For each cell of queries, which cells may hold one of their k best.
 
     A query differs from its pivot by at most ``query_radius``, a vector from its
     own by at most ``radius``; that bounds their inner product on both sides.
-    One row more than k is asked for, as the query itself is no result.
+    ``others`` counts the rows of a cell that are left whichever id asks, as no
+    row with the query's own id is a result.
     """
     norm = np.linalg.norm(pivots, axis=1)
     middle = pivots @ pivots.T
@@ -56,9 +57,9 @@ def needed_cells(pivots: np.ndarray, size: np.ndarray, radius: np.ndarray, query
     slack += 1e-9 * (1 + np.abs(middle) + slack)
     sure = middle - slack
     order = np.argsort(-sure, axis=1)
-    enough = (np.cumsum(size[order], axis=1) > k).argmax(axis=1)
+    enough = (np.cumsum(others[order], axis=1) >= k).argmax(axis=1)
     reached = sure[np.arange(len(pivots)), order[np.arange(len(pivots)), enough]]
-    if size.sum() <= k:
+    if others.sum() < k:
         reached[:] = -np.inf
     return (middle + slack >= reached[:, None]) & (size > 0)
 
@@ -122,11 +123,15 @@ def best_matches(
     schema = "vec_id bigint, cell int, far double, v binary"
     numbers.mapInArrow(assign, schema).write.parquet(f"{work_dir}/cells")
     placed = spark.read.schema(schema).parquet(f"{work_dir}/cells").withColumn("query", F.coalesce(is_query, F.lit(False)))
-    size, radius, queries, query_radius = np.zeros((4, len(pivots)))
+    size, others, radius, queries, query_radius = np.zeros((5, len(pivots)))
     asked = F.when(F.col("query"), F.col("far"))
-    for r in placed.groupBy("cell").agg(F.count(F.lit(1)), F.max("far"), F.count(asked), F.coalesce(F.max(asked), F.lit(0.0))).collect():
-        size[r[0]], radius[r[0]], queries[r[0]], query_radius[r[0]] = r[1:]
-    needed = needed_cells(pivots, size, radius, query_radius, k)
+    by_id = placed.groupBy("cell", "vec_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.max("far").alias("far"), F.count(asked).alias("asked"), F.max(asked).alias("asked_far")
+    )
+    rows = F.sum("rows")
+    for r in by_id.groupBy("cell").agg(rows, rows - F.max("rows"), F.max("far"), F.sum("asked"), F.coalesce(F.max("asked_far"), F.lit(0.0))).collect():
+        size[r[0]], others[r[0]], radius[r[0]], queries[r[0]], query_radius[r[0]] = r[1:]
+    needed = needed_cells(pivots, size, others, radius, query_radius, k)
 
     # Per pair of cells, in how many blocks the searched cell and its queries are dealt.
     data_blocks = np.ceil(size / DATA_BLOCK).astype(int)
