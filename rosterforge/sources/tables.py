@@ -8,6 +8,11 @@ so Catalyst prunes the rest at the scan.
 
 from __future__ import annotations
 
+import csv
+import io
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,8 +31,9 @@ PAGE_COLUMNS = ("page_id", "url", "html", "slate_id", "fetched_at", "status")
 CSV_FEED_COLUMNS = ("slate_id", "name", "team", "position", "salary", "points")
 POPULATION_COLUMNS = ("lineup_id", "slate_id", "scenario_id", "generation", "ids", "saved_at")
 
-# CSV headers of a slate file as the contest site exports it, and our columns.
+# Headers of a slate file as the contest site exports it, and our columns.
 SLATE_CSV_HEADERS = {
+    "Id": "player_id",
     "Nickname": "nickname",
     "Position": "position",
     "First Name": "first_name",
@@ -84,35 +90,55 @@ def read_lineup_population(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "lineup_population", POPULATION_COLUMNS)
 
 
-def _select_headers(df: DataFrame, headers: dict[str, str]) -> DataFrame:
-    present = [h for h in headers if h in df.columns]
-    return df.select(*[F.col(f"`{h}`").alias(headers[h]) for h in present])
+def read_csv_cells(spark: SparkSession, path: str, headers: dict[str, str]) -> DataFrame:
+    """The rows of CSV files, each file bound by its own header line.
+
+    ``headers`` maps header texts to column names; other columns are left out, in
+    whatever order a file has them, and one that a file lacks is NULL.  Cells are
+    text exactly as written, line breaks and backslashes included, and an empty
+    cell is NULL.  ``file`` is the file's name without its ending.  Spark's own CSV
+    reader takes the first file's header for all of them and changes line breaks
+    within cells, so each file is read whole; such exports list one contest day.
+    """
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("file", *headers.values())])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(batch.column("file").to_pylist(), batch.column("content").to_pylist()):
+                lines = csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""))
+                place = {h: i for i, h in reversed(list(enumerate(next(lines, []))))}
+                wanted = [place.get(h) for h in headers]
+                cells = [[line[i] or None if i is not None and i < len(line) else None for i in wanted] for line in lines if line]
+                columns = [pa.array(c, pa.string()) for c in zip(*cells)] or [pa.array([], pa.string())] * len(headers)
+                yield pa.RecordBatch.from_arrays([pa.array([name] * len(cells), pa.string()), *columns], names=schema.names)
+
+    files = spark.read.format("binaryFile").load(path)
+    name = F.regexp_replace(F.regexp_extract("path", r"([^/]*)$", 1), r"\.[^.]*$", "")
+    return files.select(F.url_decode(F.regexp_replace(name, r"\+", "%2B")).alias("file"), "content").mapInArrow(rows, schema)
 
 
-def read_slate_csv(
-    spark: SparkSession, path: str, slate_id_column: str = "Id", slate_id: int | None = None, slate_pattern: str = r"([0-9]+)[^0-9]*$"
-) -> DataFrame:
-    """Slate CSV exports (one file per slate) read by header name.
+def read_slate_csv(spark: SparkSession, path: str, slate_id: int | None = None) -> DataFrame:
+    """Slate exports of the contest site, one file per slate, as rows of the slate table.
 
-    Every column is read as text and bound by its header, never by position.
-    ``slate_id`` is the one given, or else what ``slate_pattern`` finds in the
-    file's name without its ending: the last number, after any date.
-    ``player_id`` is the number at the end of the export's player id column.
+    A file's name ends with its slate's number, after its date if it has one:
+    ``players-2019-01-12-30882.csv``.  ``slate_id`` is for files whose name holds no
+    such number.  A player's id is the number at the end of its cell.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    stem = F.regexp_replace(F.col("_metadata.file_name"), r"\.[^.]*$", "")
-    named = F.regexp_extract(stem, slate_pattern, 1).try_cast("long")
-    df = raw.select(
-        (named if slate_id is None else F.lit(slate_id).cast("long")).alias("slate_id"),
-        F.regexp_extract(F.col(f"`{slate_id_column}`"), r"([0-9]+)$", 1).try_cast("long").alias("player_id"),
-        *[F.col(f"`{h}`").alias(c) for h, c in SLATE_CSV_HEADERS.items() if h in raw.columns],
+    cells = read_csv_cells(spark, path, SLATE_CSV_HEADERS)
+    number = F.regexp_extract("file", r"([0-9]+)$", 1).try_cast("long")
+    date = F.regexp_extract("file", r"([0-9]{4}-[0-9]{2}-[0-9]{2})-[0-9]+$", 1).try_cast("date")
+    return cells.select(
+        F.coalesce(number, F.lit(slate_id).cast("long")).alias("slate_id"),
+        F.regexp_extract("player_id", r"([0-9]+)$", 1).try_cast("long").alias("player_id"),
+        "nickname", "position", "first_name", "last_name", "team", "opponent",
+        F.col("salary").try_cast("int").alias("salary"), "injury", "injury_details", date.alias("slate_date"),
     )
-    return df.withColumn("salary", F.col("salary").try_cast("int"))
 
 
 def read_csv_feed(spark: SparkSession, path: str, slate_id: int | None = None) -> DataFrame:
-    """The CSV projection feed read by header; ``points`` becomes DOUBLE."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    df = _select_headers(raw, CSV_FEED_HEADERS)
-    df = df.withColumn("points", F.col("points").try_cast("double")).withColumn("salary", F.col("salary").try_cast("int"))
-    return df.select(F.lit(slate_id).cast("long").alias("slate_id"), *df.columns)
+    """The CSV projection feed of one slate; ``points`` becomes DOUBLE."""
+    cells = read_csv_cells(spark, path, CSV_FEED_HEADERS)
+    return cells.select(
+        F.lit(slate_id).cast("long").alias("slate_id"), "name", "team", "position",
+        F.col("salary").try_cast("int").alias("salary"), F.col("points").try_cast("double").alias("points"),
+    )

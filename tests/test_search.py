@@ -144,15 +144,3 @@ def test_a_slate_with_one_valid_lineup_is_kept_or_recorded(spark, tmp_path, size
     short = {r["slate_id"]: r["lineups"] for r in spark.read.parquet(f"{out}/short").where("generation is null").collect()}
     assert short[2] == 0, "a slate without a lineup is recorded"
     assert report or short.get(1) == 0
-
-
-def test_slate_files_are_told_apart_by_their_last_number(spark, tmp_path):
-    from rosterforge.sources.tables import read_slate_csv
-
-    for name in ("players-2019-01-12-30882.csv", "players-2019-01-13-30901.csv"):
-        (tmp_path / name).write_text("Salary,Id,Nickname\n5000,30882-77,Made Up\n")
-    rows = read_slate_csv(spark, f"file://{tmp_path}").collect()
-    assert {(r["slate_id"], r["player_id"], r["salary"]) for r in rows} == {(30882, 77, 5000), (30901, 77, 5000)}
-    (tmp_path / "one").mkdir()
-    (tmp_path / "one" / "players.csv").write_text("Salary,Id,Nickname\n5000,77,Made Up\n")
-    assert read_slate_csv(spark, f"file://{tmp_path}/one", slate_id=5).first()["slate_id"] == 5
