@@ -103,6 +103,7 @@ def read_csv_cells(spark: SparkSession, path: str, headers: dict[str, str]) -> D
     schema = T.StructType([T.StructField(c, T.StringType()) for c in ("file", *headers.values())])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(2**31 - 1)
         for batch in batches:
             for name, content in zip(batch.column("file").to_pylist(), batch.column("content").to_pylist()):
                 lines = csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""))
@@ -114,7 +115,7 @@ def read_csv_cells(spark: SparkSession, path: str, headers: dict[str, str]) -> D
 
     files = spark.read.format("binaryFile").load(path)
     name = F.regexp_replace(F.regexp_extract("path", r"([^/]*)$", 1), r"\.[^.]*$", "")
-    return files.select(F.url_decode(F.regexp_replace(name, r"\+", "%2B")).alias("file"), "content").mapInArrow(rows, schema)
+    return files.select(name.alias("file"), "content").mapInArrow(rows, schema)
 
 
 def read_slate_csv(spark: SparkSession, path: str, slate_id: int | None = None) -> DataFrame:

@@ -10,9 +10,10 @@ from rosterforge.sources.tables import read_csv_feed, read_slate_csv
 def test_slate_files_with_different_columns(spark, tmp_path):
     # Made-up players; the second file has another column order, a further column and a cell with a line break.
     (tmp_path / "players-2019-01-12-30882.csv").write_text("Salary,Id,Nickname,Team\n5000,30882-77,Made Up,AAA\n")
-    (tmp_path / "players-30901.csv").write_text('Nickname,Games,Injury Details,Id,Salary\n" Made, ""Up""",4,"knee\nand \\ ankle",78,5100\n,,,79,\n')
+    (tmp_path / "players 100%-30901.csv").write_text('Nickname,Games,Injury Details,Id,Salary\n" Made, ""Up""",4,"knee\nand \\ ankle",78,5100\n,,,79,\n')
+    (tmp_path / "long-1.csv").write_text("Id,Injury Details\n80," + "x" * 200_000)
     rows = {r.player_id: r for r in read_slate_csv(spark, f"file://{tmp_path}").collect()}
-    assert len(rows) == 3
+    assert len(rows) == 4 and len(rows[80].injury_details) == 200_000
     assert (rows[77].slate_id, rows[77].slate_date, rows[77].nickname, rows[77].salary, rows[77].team) == (30882, datetime.date(2019, 1, 12), "Made Up", 5000, "AAA")
     assert (rows[78].slate_id, rows[78].slate_date, rows[78].nickname, rows[78].salary) == (30901, None, ' Made, "Up"', 5100)
     assert rows[78].injury_details == "knee\nand \\ ankle" and rows[78].team is None
