@@ -24,6 +24,8 @@ and lets a stopped search resume.
 
 from __future__ import annotations
 
+from functools import lru_cache, reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +34,11 @@ from rosterforge.functions.scoring import point_units, units_to_points
 from rosterforge.operators.lineups import SALARY_CAP, SLOTS, SPEC, evaluate, lineup_order
 
 GROUP = ("slate_id", "scenario_id")
+PLAYER_ARRAYS = ("player_ids", "salaries", "units_each")
+# Breeding attempts are dealt to tasks in chunks of this many.
+CHUNK = 2000
+# Breeding attempts for each missing lineup as long as none are known, and for those the last generation needed.
+FIRST_FACTOR, USUAL_MARGIN = 4.0, 1.15
 
 
 # ----------------------------------------------------------------------------
@@ -39,22 +46,15 @@ GROUP = ("slate_id", "scenario_id")
 # ----------------------------------------------------------------------------
 
 def slate_pools(pool: DataFrame, spec=SPEC) -> DataFrame:
-    """Per slate: the ``members`` map and one sorted id array per position."""
-    entry = F.struct(
-        "player_id",
-        F.struct(
-            "position",
-            F.col("salary").cast("long").alias("salary"),
-            point_units("projected").alias("units"),
-            "projected",
-            "nickname",
-        ),
-    )
+    """Per slate: its players' ids, salaries and points as parallel arrays, and one sorted id array per position."""
+    player = F.struct("player_id", F.col("salary").cast("long").alias("salary"), point_units("projected").alias("units"))
     per_position = [
         F.array_sort(F.collect_list(F.when(F.col("position") == pos, F.col("player_id")))).alias(f"pos_{pos}")
         for pos, _ in spec
     ]
-    return pool.groupBy("slate_id").agg(F.map_from_entries(F.collect_list(entry)).alias("members"), *per_position)
+    grouped = pool.groupBy("slate_id").agg(F.collect_list(player).alias("players"), *per_position)
+    arrays = [F.col(f"players.{field}").alias(name) for field, name in zip(("player_id", "salary", "units"), PLAYER_ARRAYS)]
+    return grouped.select("slate_id", *arrays, *[f"pos_{pos}" for pos, _ in spec])
 
 
 def group_pools(groups: DataFrame, pools: DataFrame, spec=SPEC) -> DataFrame:
@@ -62,7 +62,7 @@ def group_pools(groups: DataFrame, pools: DataFrame, spec=SPEC) -> DataFrame:
     joined = groups.select(*GROUP).distinct().join(pools, "slate_id", "inner")
     return joined.select(
         *GROUP,
-        "members",
+        *PLAYER_ARRAYS,
         *[F.filter(f"pos_{pos}", lambda x: x != F.col("scenario_id")).alias(f"pos_{pos}") for pos, _ in spec],
     )
 
@@ -72,22 +72,25 @@ def _draw_from(arr: Column, u: Column) -> Column:
 
 
 def _valid_generated(children: DataFrame, pools: DataFrame, cap: int, n_slots: int = len(SLOTS)) -> DataFrame:
-    """Join members to generated lineups (``GROUP, attempt, ids``) and keep the valid ones.
-
-    Each member is looked up once (map lookups scan the map), then summed.  A
-    slot without a known member makes ``units`` NULL, which fails the check.
-    The members map is joined only after ``ids`` is built, and validity is one
-    CASE expression over both sides.  The optimizer can then neither split off
-    the checks that read only ``ids`` nor push them below the projection that
-    builds ``ids``, which would copy every slot's draw into the filter.
+    """Score generated lineups (``GROUP, attempt, ids``) and keep the valid ones.
+
+    Each slot's player is found by its place in the pool's arrays.  A slot without
+    a known player makes ``units`` NULL, which fails the check.  The arrays are
+    joined only after ``ids`` is built, and validity is one CASE expression over
+    both sides.  The optimizer can then neither split off the checks that read
+    only ``ids`` nor push them below the projection that builds ``ids``, which
+    would copy every slot's draw into the filter.
     """
-    scored = children.join(pools.select(*GROUP, "members"), list(GROUP))
-    members = F.transform("ids", lambda x: F.try_element_at(F.col("members"), x))
-    scored = (
-        scored.withColumn("m", members)
-        .withColumn("units", F.aggregate("m", F.lit(0).cast("long"), lambda a, s: a + s["units"]))
-        .withColumn("salary", F.aggregate("m", F.lit(0).cast("long"), lambda a, s: a + s["salary"]))
-    )
+    places, totals, ok, points = _validity_columns(cap, n_slots)
+    scored = children.join(pools.select(*GROUP, *PLAYER_ARRAYS), list(GROUP))
+    scored = scored.select(*children.columns, "salaries", "units_each", *places).select(*children.columns, *totals)
+    return scored.where(ok).withColumn("points", points)
+
+
+@lru_cache(maxsize=4)
+def _validity_columns(cap: int, n_slots: int) -> tuple[list[Column], list[Column], Column, Column]:
+    """Each slot's place in the pool, the lineup's sums, whether it is valid, and its points."""
+    total = lambda array: reduce(Column.__add__, [F.get(array, F.col(f"at{i}").cast("int") - 1) for i in range(n_slots)])
     ok = F.when(
         (F.size("ids") == n_slots)
         & (F.size(F.array_distinct("ids")) == n_slots)
@@ -95,7 +98,8 @@ def _valid_generated(children: DataFrame, pools: DataFrame, cap: int, n_slots: i
         & (F.col("salary") <= cap),
         F.lit(True),
     ).otherwise(F.lit(False))
-    return scored.where(ok).withColumn("points", units_to_points("units")).drop("m", "members")
+    places = [F.array_position("player_ids", F.try_element_at("ids", F.lit(i + 1))).alias(f"at{i}") for i in range(n_slots)]
+    return places, [total("units_each").alias("units"), total("salaries").alias("salary")], ok, units_to_points("units")
 
 
 def cheapest_salary(pool: DataFrame, groups: DataFrame, spec=SPEC) -> DataFrame:
@@ -303,59 +307,61 @@ def invert_ids(ids: Column, rate: float, seed: int, keys: tuple, spec=SPEC) -> C
     return F.array(*_inverted_slots(current, rate, seed, keys, spec))
 
 
+@lru_cache(maxsize=4)
+def _offspring_columns(seed: int, mutation: float, inversion: float) -> tuple[list[Column], list[Column], list[Column], Column]:
+    """The expressions of each breeding step: parents, crossed slots, mutated slots and the child's ids.
+
+    They are the same in every generation, and putting them together takes longer
+    than breeding a small population, so they are kept.
+    """
+    keys, n = ("slate_id", "scenario_id", "generation", "attempt"), len(SLOTS)
+    drawn = lambda purpose: F.get("survivors", draw_index(uniform(seed, purpose, *keys), F.size("survivors")))
+    named = lambda letter, slots: [c.alias(f"{letter}{i}") for i, c in enumerate(slots)]
+    slots = lambda letter: [F.col(f"{letter}{i}") for i in range(n)]
+    return (
+        [drawn("parent-a").alias("ids_a"), drawn("parent-b").alias("ids_b")],
+        named("c", _crossed_slots(F.col("ids_a"), F.col("ids_b"), seed, keys, n)),
+        named("m", _mutated_slots(slots("c"), mutation, seed, keys)),
+        F.array(*_inverted_slots(slots("m"), inversion, seed, keys)).alias("ids"),
+    )
+
+
 def breed(
-    survivors: DataFrame,
+    parents: DataFrame,
     pools: DataFrame,
-    needed: DataFrame,
     *,
     seed: int,
     mutation: float,
     inversion: float,
     cap: int = SALARY_CAP,
 ) -> DataFrame:
-    """Valid offspring of attempts ``1..budget`` of each group in ``needed``.
+    """Valid offspring of attempts ``1..budget`` of each group in ``parents``.
 
-    ``survivors`` holds ``GROUP, rank, ids``; ``needed`` holds ``GROUP,
-    generation, n_surv, budget``, where ``generation`` is the one being bred, so
-    groups at different generations breed in the same job.  Two parents are
-    drawn by rank from the group's survivors (possibly the same one), crossed
+    ``parents`` has one row per group: ``GROUP``, ``generation`` (the one being
+    bred, so groups at different generations breed in the same job), ``size``,
+    ``survivors`` (their ids arrays by rank) and ``budget``.  That row goes to
+    every task that breeds a chunk of the group's attempts, so parents are looked
+    up and never joined.  Two are drawn by rank (possibly the same one), crossed
     slot by slot, then mutated and inverted.  Each step is its own projection of
     nine slot columns, so no step's expression is copied into the next.
     """
-    keys = ("slate_id", "scenario_id", "generation", "attempt")
-    n = len(SLOTS)
-    attempts = needed.select(
-        *GROUP, "generation", "n_surv", F.explode(F.sequence(F.lit(1).cast("long"), F.col("budget"))).alias("attempt")
-    ).repartition(*GROUP, "attempt").select(
-        *GROUP,
-        "generation",
-        "attempt",
-        (draw_index(uniform(seed, "parent-a", *keys), F.col("n_surv")) + 1).alias("pa"),
-        (draw_index(uniform(seed, "parent-b", *keys), F.col("n_surv")) + 1).alias("pb"),
-    )
-    sa = survivors.select(*GROUP, F.col("rank").alias("pa"), F.col("ids").alias("ids_a"))
-    sb = survivors.select(*GROUP, F.col("rank").alias("pb"), F.col("ids").alias("ids_b"))
-    # Shuffle joins on (group, parent rank) keep the attempts spread out; the
-    # pool side has one row per group and is left to AQE to broadcast.
+    tasks = int(parents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pos_cols = [c for c in pools.columns if c.startswith("pos_")]
-    parents = (
-        attempts.join(sa.hint("shuffle_hash"), [*GROUP, "pa"])
-        .join(sb.hint("shuffle_hash"), [*GROUP, "pb"])
-        .join(pools.select(*GROUP, *pos_cols), list(GROUP))
-    )
-    crossed = parents.select(
-        *GROUP, "generation", "attempt", *pos_cols,
-        *[c.alias(f"c{i}") for i, c in enumerate(_crossed_slots(F.col("ids_a"), F.col("ids_b"), seed, keys, n))],
-    )
-    mutated = crossed.select(
-        *GROUP, "generation", "attempt",
-        *[c.alias(f"m{i}") for i, c in enumerate(_mutated_slots([F.col(f"c{i}") for i in range(n)], mutation, seed, keys))],
+    last_chunk = F.floor((F.col("budget") - 1) / CHUNK)
+    chunks = parents.where(F.col("budget") > 0).join(pools.select(*GROUP, *pos_cols), list(GROUP)).select(
+        *GROUP, "generation", "size", "survivors", "budget", *pos_cols, F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)).alias("chunk")
+    ).repartition(tasks, *GROUP, "chunk")
+    first = F.col("chunk") * CHUNK
+    attempts = chunks.select(
+        *GROUP, "generation", "size", "survivors", *pos_cols,
+        F.explode(F.sequence(first + 1, F.least(first + CHUNK, F.col("budget")))).alias("attempt"),
     )
-    children = mutated.select(
-        *GROUP, "attempt",
-        F.array(*_inverted_slots([F.col(f"m{i}") for i in range(n)], inversion, seed, keys)).alias("ids"),
+    pairs, crossed, mutated, ids = _offspring_columns(seed, mutation, inversion)
+    own = (*GROUP, "generation", "size", "attempt")
+    children = attempts.select(*own, *pos_cols, *pairs).select(*own, *pos_cols, *crossed).select(*own, *mutated).select(*own, ids)
+    return _valid_generated(children, pools, cap).select(
+        *GROUP, "generation", "size", "attempt", "ids", "units", "points", "salary"
     )
-    return _valid_generated(children, pools, cap).select(*GROUP, "attempt", "ids", "units", "points", "salary")
 
 
 def rank_population(population: DataFrame, tie: str = "lineup_no") -> DataFrame:
@@ -373,48 +379,45 @@ def next_generation(
     inversion: float,
     seed: int,
     cap: int = SALARY_CAP,
-    factor: float = 3.5,
+    factor: float = 0.0,
 ) -> DataFrame:
     """Survivors of ``population`` plus valid offspring, up to ``size`` per group.
 
     ``population`` holds ``GROUP, generation, lineup_no, ids, units, points,
     salary`` and, when already ranked, ``rank``; ``generation`` is the group's
-    current one.  Each group moves
-    to its next generation, so groups at different generations advance
-    together.  ``size`` is an int or a DataFrame ``GROUP, size``.  Survivors are
-    the best ``round(size * survival)`` lineups; each group then makes
-    ``ceil(needed * factor)`` numbered breeding attempts and keeps its first
-    ``needed`` valid offspring.  The result is one lazy plan: the new
-    population numbered by ``lineup_no`` (survivors first by rank, offspring in
-    attempt order) and ranked.  A group left short needs a larger ``factor``;
-    the same attempts are drawn again, so the result does not depend on it.
+    current one.  Each group moves to its next generation, so groups at different
+    generations advance together.  ``size`` is an int or a DataFrame ``GROUP,
+    size``.  Survivors are the best ``round(size * survival)`` lineups; the first
+    valid offspring of numbered breeding attempts fill up the rest.
+
+    ``attempt`` tells which attempt made a lineup.  A population that has it from
+    breeding shows how many attempts its groups needed, and each group starts a
+    little above that.  A group left short needs more, at least ``factor`` for
+    each missing lineup; the same attempts are drawn again, so the result does
+    not depend on their number.  The new population is numbered by ``lineup_no``
+    (survivors first by rank, offspring in attempt order) and ranked.
     """
     ranked = population if "rank" in population.columns else rank_population(population)
     if isinstance(size, int):
-        sizes = population.select(*GROUP).distinct().withColumn("size", F.lit(size))
+        with_size = ranked.withColumn("size", F.lit(size))
     else:
-        sizes = size
-    with_size = ranked.join(sizes, list(GROUP))
-    survivors = with_size.where(F.col("rank") <= F.round(F.col("size").cast("double") * F.lit(survival)).cast("int"))
-    survivors = survivors.select(*GROUP, "generation", "rank", "ids", "units", "points", "salary", "size")
-    counts = survivors.groupBy(*GROUP).agg(
-        F.count(F.lit(1)).alias("n_surv"),
-        F.first("size").alias("size"),
+        with_size = ranked.join(F.broadcast(size.select(*GROUP, "size")), list(GROUP))
+    bred = F.col("attempt") if "attempt" in ranked.columns else F.lit(None)
+    survives = F.col("rank") <= F.round(F.col("size").cast("double") * F.lit(survival)).cast("int")
+    groups = with_size.groupBy(*GROUP).agg(
         (F.max("generation") + 1).cast("int").alias("generation"),
+        F.first("size").cast("long").alias("size"),
+        F.max(bred.cast("long")).alias("bred"),
+        F.array_sort(F.collect_list(F.when(survives, F.struct("rank", "ids")))).alias("s"),
+    ).select(*GROUP, "generation", "size", "bred", F.col("s.ids").alias("survivors"), (F.col("size") - F.size("s")).alias("needed"))
+    usual = F.coalesce(F.col("bred") * USUAL_MARGIN, F.col("needed") * FIRST_FACTOR)
+    budget = F.when(F.col("needed") > 0, F.ceil(F.greatest(usual, F.col("needed") * F.lit(factor)))).otherwise(0)
+    offspring = breed(groups.withColumn("budget", budget.cast("long")), pools, seed=seed, mutation=mutation, inversion=inversion, cap=cap)
+    kept = with_size.where(survives).select(
+        *GROUP, (F.col("generation") + 1).cast("int").alias("generation"), "size", "rank", F.lit(None).cast("long").alias("attempt"),
+        "ids", "units", "points", "salary",
     )
-    counts = counts.withColumn("needed", F.col("size") - F.col("n_surv"))
-    budget = counts.where(F.col("needed") > 0).withColumn(
-        "budget", F.ceil(F.col("needed") * F.lit(factor)).cast("long")
-    )
-    offspring = breed(
-        survivors, pools, budget.select(*GROUP, "generation", "n_surv", "budget"),
-        seed=seed, mutation=mutation, inversion=inversion, cap=cap,
-    )
-    w = Window.partitionBy(*GROUP).orderBy("attempt")
-    young = offspring.withColumn("k", F.row_number().over(w)).join(counts.select(*GROUP, "n_surv", "needed"), list(GROUP))
-    young = young.where(F.col("k") <= F.col("needed")).select(
-        *GROUP, (F.col("n_surv") + F.col("k")).cast("long").alias("lineup_no"), "ids", "units", "points", "salary"
-    )
-    kept = survivors.select(*GROUP, F.col("rank").cast("long").alias("lineup_no"), "ids", "units", "points", "salary")
-    next_gen = counts.select(*GROUP, "generation")
-    return rank_population(kept.unionByName(young)).join(next_gen, list(GROUP))
+    # Survivors come first and have no attempt.
+    order = Window.partitionBy(*GROUP).orderBy("attempt", "rank")
+    numbered = kept.unionByName(offspring, allowMissingColumns=True).withColumn("lineup_no", F.row_number().over(order).cast("long"))
+    return rank_population(numbered.where(F.col("lineup_no") <= F.col("size")).drop("rank", "size"))

@@ -1,18 +1,17 @@
 """Lineup search jobs: exact best lineups, evolutionary search, restarts, reports.
 
 The evolutionary search writes every generation's population under its run
-folder before starting the next, and appends each generation's top 100 to a
-report partitioned by generation.  A restart reads the last written generation.
+folder before starting the next, and each generation's top 100 to a report
+partitioned by generation.  A stopped search continues from the last complete one.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rosterforge.config import new_run_dir, path_exists
+from rosterforge.config import list_dirs, new_run_dir, path_exists
 from rosterforge.functions.draws import draw_index, uniform
 from rosterforge.operators import lineups as lu
 from rosterforge.operators import search as se
@@ -27,15 +26,34 @@ REPORT_K = 100
 
 
 class Stage:
-    """Writes intermediate tables under one run folder, each to a new path."""
+    """Writes the tables of one run below its folder, each to a path of its own.
+
+    A table whose write was stopped lacks Spark's ``_SUCCESS`` file.  When the run
+    is repeated on the same folder, complete tables are read back instead of being
+    made again, and the others are written anew beside what was left of them.
+    """
 
-    def __init__(self, root: str):
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
         self.root = root
         self.n = 0
 
-    def __call__(self, df: DataFrame) -> DataFrame:
-        self.n += 1
-        return sinks.write_table(df, f"{self.root}/stage-{self.n:05d}")
+    def complete(self, name: str) -> str | None:
+        """The path of the table if it was written to the end."""
+        for attempt in list_dirs(self.spark, f"{self.root}/{name}"):
+            path = f"{self.root}/{name}/{attempt}"
+            if path_exists(self.spark, f"{path}/_SUCCESS"):
+                return path
+        return None
+
+    def __call__(self, df: DataFrame, name: str | None = None, partition_by: tuple[str, ...] = ()) -> DataFrame:
+        self.n += name is None
+        name = name or f"stages/table={self.n}"
+        path = self.complete(name)
+        if path is None:
+            path = f"{self.root}/{name}/try={len(list_dirs(self.spark, f'{self.root}/{name}'))}"
+            return sinks.write_table(df, path, partition_by)
+        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def _base_groups(pool: DataFrame) -> DataFrame:
@@ -105,9 +123,10 @@ def daily_lineup_run(spark: SparkSession, base_dir: str, cap: int = lu.SALARY_CA
 
 # -- evolutionary search -----------------------------------------------------------
 
-# Attempt budgets tried in turn, as multiples of the lineups a step must add.  A
-# larger budget only adds later-numbered attempts, so results never depend on it.
-BUDGET_FACTORS = (3.5, 10.0, 50.0)
+# Attempts for each missing lineup, tried in turn; the first is each group's own usual number.
+# More attempts only add later-numbered ones, so results never depend on them.
+BUDGET_FACTORS = (0.0, 10.0, 50.0)
+SAMPLE_FACTORS = (7.0, 20.0, 100.0)
 
 # Each generation's top lineups, as the search appends them.
 REPORT_SCHEMA = (
@@ -121,7 +140,7 @@ def _short_groups(written: DataFrame, groups: DataFrame, size: int | DataFrame)
     counts = written.groupBy(*se.GROUP).agg(
         F.count(F.lit(1)).alias("lineups"), F.max("generation").cast("long").alias("generation")
     )
-    found = groups.select(*se.GROUP).distinct().join(counts, list(se.GROUP), "left").fillna(0, ["lineups"])
+    found = groups.select(*se.GROUP).join(counts, list(se.GROUP), "left").fillna(0, ["lineups"])
     if isinstance(size, int):
         short = found.where(F.col("lineups") < size)
     else:
@@ -129,37 +148,50 @@ def _short_groups(written: DataFrame, groups: DataFrame, size: int | DataFrame)
     return short.select(*se.GROUP, "generation", "lineups")
 
 
-def _write_step(make, path: str, groups: DataFrame, size: int | DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Write ``make(factor, groups)``, then again with larger attempt budgets for the groups still short.
+def _write_step(stage: Stage, name: str, make, groups: DataFrame, size: int | DataFrame, factors=BUDGET_FACTORS) -> DataFrame:
+    """Write the population that ``make(factor, groups)`` gives, with more attempts for the groups still short.
 
-    Returns the written population and the groups that even the largest budget
-    leaves short, or None when there are none.  A cap that few lineups meet can
-    leave a group short, or without any lineup.
+    ``groups`` has one row for each group; ``make`` gets None for all of them.  Groups that even the most attempts leave
+    short, or without any lineup, go to the table ``short``: a cap may leave few
+    valid lineups or none.
     """
-    complete, left = [], groups
-    for i, factor in enumerate(BUDGET_FACTORS):
-        written = sinks.write_table(make(factor, left), f"{path}/budget-{i}")
-        short = _short_groups(written, left, size)
+    written = stage(make(factors[0], None), f"{name}/budget=0")
+    if isinstance(size, int) and written.where(F.col("lineup_no") == size).count() == groups.count():
+        return written
+    short = _short_groups(written, groups, size)
+    for i, factor in enumerate(factors[1:], 1):
         if short.isEmpty():
-            return reduce(DataFrame.unionByName, [*complete, written]), None
-        short = sinks.write_table(short, f"{path}/short-{i}")
-        if i < len(BUDGET_FACTORS) - 1:
-            left = short.select(*se.GROUP)
-            complete.append(written.join(left, list(se.GROUP), "left_anti").select(*written.columns))
-    return reduce(DataFrame.unionByName, [*complete, written]), short
-
-
-def _only(df: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of ``df`` that belong to ``groups``."""
+            return written
+        left = stage(short)
+        again = make(factor, left)
+        written = stage(written.join(left, list(se.GROUP), "left_anti").select(*again.columns).unionByName(again), f"{name}/budget={i}")
+        short = _short_groups(written, groups, size)
+    if not short.isEmpty():
+        stage(short, f"short/step={name.rpartition('=')[2]}")
+    return written
+
+
+def _last_written(stage: Stage, name: str, columns: DataFrame) -> DataFrame:
+    """A step's population: that of its largest attempt budget."""
+    budgets = [f"{name}/{b}" for b in list_dirs(stage.spark, f"{stage.root}/{name}")]
+    return stage(columns, [b for b in budgets if stage.complete(b)][-1])
+
+
+def _only(df: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """The rows of ``df`` that belong to ``groups``, or all of them."""
+    if groups is None:
+        return df
     return df.join(groups.select(*se.GROUP).distinct(), list(se.GROUP), "left_semi").select(*df.columns)
 
 
-def _record_without_lineups(groups: DataFrame, present: DataFrame, out_dir: str) -> None:
+def _record_without_lineups(groups: DataFrame, present: DataFrame, stage: Stage) -> None:
     """Add groups that can't take part to the short ones, with no generation and no lineups."""
     absent = groups.select(*se.GROUP).distinct().join(present.select(*se.GROUP).distinct(), list(se.GROUP), "left_anti")
     if not absent.isEmpty():
-        absent = absent.select(*se.GROUP, F.lit(None).cast("long").alias("generation"), F.lit(0).cast("long").alias("lineups"))
-        absent.write.mode("append").parquet(f"{out_dir}/short")
+        stage(absent.select(*se.GROUP, F.lit(None).cast("long").alias("generation"), F.lit(0).cast("long").alias("lineups")), "short/step=absent")
+
+
+POPULATION = (*se.GROUP, "generation", "lineup_no", "rank", "attempt", "ids", "units", "points", "salary")
 
 
 def evolve(
@@ -182,60 +214,69 @@ def evolve(
     population to continue from (``GROUP, generation, lineup_no, ids, units,
     points, salary``), each group at its own generation.  Every step moves each
     unfinished group one generation on, so groups resumed from different
-    generations advance in the same jobs.  Each step is one Spark plan, written
-    to ``out_dir/population/step=N`` before the next step starts; its top 100 per
-    group is appended to ``out_dir/report`` (partitioned by generation) and
-    groups left short of ``size``, or without any lineup, to ``out_dir/short``.  Returns the report.
+    generations advance in the same jobs.
+
+    Below ``out_dir``, each step writes its population to ``population/step=N``
+    before the next one starts, then its top 100 per group to ``report/step=N``,
+    partitioned by generation.  Groups left short of ``size`` go to ``short``.
+    A search that was stopped is continued by the same call on the same folder:
+    it starts after the last step whose report is complete and ends with the rows
+    of a search that never stopped.  Returns the report.
     """
     spark = pool.sparkSession
-    stage = Stage(f"{out_dir}/stages")
+    stage = Stage(spark, out_dir)
+    settings = spark.createDataFrame(
+        [(size, survival, mutation, inversion, seed, cap)], "size bigint, survival double, mutation double, inversion double, seed bigint, cap bigint"
+    )
+    if stage(settings, "settings").collect() != settings.collect():
+        raise ValueError(f"{out_dir} holds a search with other settings")
     pools = search_pools(pool, groups, stage, cap)
-    report_path = f"{out_dir}/report"
-    _record_without_lineups(groups, pools if start is None else _only(pools, start), out_dir)
+    _record_without_lineups(groups, pools if start is None else _only(pools, start), stage)
+
+    def record(population: DataFrame, step: int) -> None:
+        top = population.where(F.col("rank") <= REPORT_K).select(
+            *se.GROUP, "rank", "ids", "points", "salary", F.col("generation").cast("int").alias("generation")
+        )
+        stage(top, f"report/step={step:05d}", ("generation",))
+
     if start is None:
 
-        def first(factor: float, left: DataFrame) -> DataFrame:
-            sampled = se.sample_lineups(_only(pools, left), size, seed, cap, attempts=int(size * factor * 2), generation=1)
-            return se.rank_population(sampled.withColumn("generation", F.lit(1)))
+        def first(factor: float, left: DataFrame | None) -> DataFrame:
+            sampled = se.sample_lineups(_only(pools, left), size, seed, cap, attempts=int(size * factor), generation=1)
+            return se.rank_population(sampled.withColumns({"generation": F.lit(1), "attempt": F.lit(None).cast("long")})).select(*POPULATION)
 
-        population, short = _write_step(first, f"{out_dir}/population/step=0", pools, size)
-        _record(population, short, out_dir, report_path)
+        population = _write_step(stage, "population/step=00000", first, pools, size, SAMPLE_FACTORS)
+        record(population, 0)
     else:
         start = start.join(pools.select(*se.GROUP), list(se.GROUP), "left_semi")
-        population = stage(start if "rank" in start.columns else se.rank_population(start))
+        start = start if "rank" in start.columns else se.rank_population(start)
+        population = stage(start.withColumn("attempt", F.lit(None).cast("long")).select(*POPULATION), "population/step=00000/budget=0")
     lowest = population.agg(F.min("generation")).first()[0]
     steps = generations - lowest if lowest is not None else 0
-    for step_no in range(1, steps + 1):
+    done = [n for n in range(1, steps + 1) if stage.complete(f"report/step={n:05d}")]
+    if done:
+        population = _last_written(stage, f"population/step={done[-1]:05d}", population)
+    for step_no in range(len(done) + 1, steps + 1):
         # Written populations are ranked, so survivors are a filter on ``rank``.
-        current = population.where(F.col("generation") < generations).select(
-            *se.GROUP, "generation", "lineup_no", "rank", "ids", "units", "points", "salary"
-        )
+        current = population.where(F.col("generation") < generations)
 
-        def step(factor: float, left: DataFrame, current=current) -> DataFrame:
+        def step(factor: float, left: DataFrame | None, current=current) -> DataFrame:
             return se.next_generation(
                 _only(current, left), pools, size=size, survival=survival, mutation=mutation,
                 inversion=inversion, seed=seed, cap=cap, factor=factor,
-            ).select(*se.GROUP, "generation", "lineup_no", "rank", "ids", "units", "points", "salary")
+            ).select(*POPULATION)
 
-        population, short = _write_step(step, f"{out_dir}/population/step={step_no}", current, size)
-        _record(population, short, out_dir, report_path)
-    if not path_exists(spark, report_path):
+        population = _write_step(stage, f"population/step={step_no:05d}", step, current.where(F.col("rank") == 1), size)
+        record(population, step_no)
+    reports = [stage.complete(f"report/step={n:05d}") for n in range(steps + 1)]
+    if not any(reports):
         return spark.createDataFrame([], REPORT_SCHEMA)
-    return spark.read.schema(REPORT_SCHEMA).parquet(report_path)
-
-
-def _record(population: DataFrame, short: DataFrame | None, out_dir: str, report_path: str) -> None:
-    """Append a step's top lineups per group to the report, and any short groups."""
-    top = population.where(F.col("rank") <= REPORT_K).select(
-        *se.GROUP, "rank", "ids", "points", "salary", F.col("generation").cast("int").alias("generation")
-    )
-    sinks.append_partition(top, report_path, ("generation",))
-    if short is not None:
-        short.write.mode("append").parquet(f"{out_dir}/short")
+    report = spark.read.schema(REPORT_SCHEMA).option("basePath", f"{out_dir}/report").parquet(*filter(None, reports))
+    return report.select(*[f.name for f in T.StructType.fromDDL(REPORT_SCHEMA)])
 
 
 def search_pools(pool: DataFrame, groups: DataFrame, stage: Stage, cap: int = lu.SALARY_CAP) -> DataFrame:
-    """Write the pool once, then each feasible group's pool (members map, ids per position).
+    """Write the pool once, then each feasible group's pool (its players as arrays, ids per position).
 
     Materializing here keeps every later generation from re-running the plan
     that built the pool (page extraction, joins) on each of its actions.
@@ -290,13 +331,14 @@ def search_gap_report(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SE
         "slate_id", F.round(F.col("points") * 1e6).cast("long").alias("evo_units")
     )
     joined = optimum.join(final, "slate_id", "left")
-    gap_units = F.col("opt_units") - F.coalesce(F.col("evo_units"), F.lit(0))
+    # A slate for which the search found no lineup has no gap to state.
+    gap_units = F.col("opt_units") - F.col("evo_units")
     return joined.select(
         "slate_id",
         (F.col("opt_units") / F.lit(1e6)).alias("optimum"),
         (F.col("evo_units") / F.lit(1e6)).alias("evolved"),
         (gap_units / F.lit(1e6)).alias("gap"),
-        (gap_units == 0).alias("found"),
+        F.coalesce(gap_units == 0, F.lit(False)).alias("found"),
     )
 
 
@@ -320,16 +362,16 @@ def sample_lineups(
     100 times ``size``.
     """
     pool = Inputs(spark, base_dir).pool()
-    stage = Stage(f"{new_run_dir(spark, 'sample_lineups')}/stages")
+    stage = Stage(spark, new_run_dir(spark, "sample_lineups"))
     pools = search_pools(pool, _base_groups(pool), stage)
 
-    limit = int(size * BUDGET_FACTORS[-1] * 2) if attempt_limit is None else attempt_limit
+    limit = int(size * SAMPLE_FACTORS[-1]) if attempt_limit is None else attempt_limit
 
-    def draw(factor: float, left: DataFrame) -> DataFrame:
-        sampled = se.sample_lineups(_only(pools, left), size, seed, attempts=min(limit, int(size * factor * 2)))
+    def draw(factor: float, left: DataFrame | None) -> DataFrame:
+        sampled = se.sample_lineups(_only(pools, left), size, seed, attempts=min(limit, int(size * factor)))
         return sampled.withColumn("generation", F.lit(1))
 
-    drawn, _short = _write_step(draw, f"{stage.root}/sample", pools, size)
+    drawn = _write_step(stage, "sample", draw, pools, size, SAMPLE_FACTORS)
     return drawn.select("slate_id", "lineup_no", "ids", "points", "salary")
 
 
@@ -393,13 +435,12 @@ def next_generation(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED
     sizes = saved.saved_counts.join(last, [*se.GROUP, "generation"], "left_semi").select(*se.GROUP, "size")
     if size is not None:
         sizes = sizes.withColumn("size", F.lit(size))
-    out = new_run_dir(spark, "next_generation")
-    stage = Stage(f"{out}/stages")
+    stage = Stage(spark, new_run_dir(spark, "next_generation"))
     pools = search_pools(pool, last, stage)
     start = stage(state)
     sizes = stage(sizes)
 
-    def step(factor: float, left: DataFrame) -> DataFrame:
+    def step(factor: float, left: DataFrame | None) -> DataFrame:
         return se.next_generation(
             _only(start, left),
             pools,
@@ -411,5 +452,5 @@ def next_generation(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED
             factor=factor,
         )
 
-    written, _short = _write_step(step, f"{out}/next", start, sizes)
+    written = _write_step(stage, "next", step, sizes, sizes)
     return written.select(*se.GROUP, "generation", "rank", "ids", "points", "salary")

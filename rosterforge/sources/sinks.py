@@ -30,8 +30,3 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[s
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV files with a header row."""
     df.write.mode("errorifexists").option("header", True).csv(path)
-
-
-def append_partition(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
-    """Add new partitions (for example one generation) to a partitioned table."""
-    df.write.mode("append").partitionBy(*partition_by).parquet(path)

@@ -144,3 +144,34 @@ def test_a_slate_with_one_valid_lineup_is_kept_or_recorded(spark, tmp_path, size
     short = {r["slate_id"]: r["lineups"] for r in spark.read.parquet(f"{out}/short").where("generation is null").collect()}
     assert short[2] == 0, "a slate without a lineup is recorded"
     assert report or short.get(1) == 0
+
+
+def test_a_stopped_search_ends_like_an_unbroken_one(spark, tmp_path, monkeypatch):
+    pool = pool_df(spark, POOL_14)
+    groups = pool.select("slate_id").withColumn("scenario_id", F.lit(-1).cast("long"))
+
+    def search(folder, **settings):
+        report = plans.evolve(pool, groups, f"file://{tmp_path}/{folder}", **{"size": 60, "generations": 5, "seed": 7} | settings)
+        return sorted((r.generation, r["rank"], tuple(r.ids), r.points, r.salary) for r in report.collect())
+
+    whole = search("whole")
+    write = plans.sinks.write_table
+
+    def stop_at_the_report_of_generation_3(df, path, *args):
+        written = write(df, path, *args)
+        if "report/step=00002" in path:
+            # What a killed driver leaves: data files, but not the mark of a finished write.
+            (tmp_path / path.removeprefix(f"file://{tmp_path}/") / "_SUCCESS").unlink()
+            raise KeyboardInterrupt
+        return written
+
+    monkeypatch.setattr(plans.sinks, "write_table", stop_at_the_report_of_generation_3)
+    with pytest.raises(KeyboardInterrupt):
+        search("stopped")
+    written = []
+    monkeypatch.setattr(plans.sinks, "write_table", lambda df, path, *args: written.append(path) or write(df, path, *args))
+    assert search("stopped") == whole
+    assert not [p for p in written if "population/step=00002" in p], "the complete population is not bred again"
+    assert sum("report/" in p for p in written) == 3
+    with pytest.raises(ValueError, match="other settings"):
+        search("stopped", seed=8)
