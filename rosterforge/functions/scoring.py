@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +33,11 @@ def model_projection(minutes: Column | str, weights: dict[str, float] | None = N
     return _col(minutes) * per_minute
 
 
+def fantasy_points(stat: Callable[[str], Column]) -> Column:
+    """Fantasy points of a box score, whose columns ``stat`` gives by name; NULL if one of them is."""
+    return reduce(Column.__add__, [stat(s) * F.lit(SCORING_WEIGHTS[s]) for s in RATE_STATS])
+
+
 def value_to_points(salary: Column | str, points_per_k: Column | str) -> Column:
     """Value-feed points: salary times points per 1,000 of salary."""
     return _col(salary) * _col(points_per_k) / F.lit(1000.0)

@@ -130,3 +130,27 @@ def feed_coverage(players: DataFrame, primary: DataFrame, csv: DataFrame, value:
         F.count_if("c").alias("csv"),
         F.count_if("v").alias("value"),
     )
+
+
+def projection_movement(listed: DataFrame) -> DataFrame:
+    """Per ``(slate_id, name)``: the first, last, lowest and highest points of all fetches.
+
+    ``listed`` holds every feed row with its fetch: slate_id, page_id, fetched_at,
+    ``current`` (whether it is the slate's current page), row_no, name and points.
+    A name's first row in a fetch counts, and only if it has points.  Both steps
+    merge in any order, so it doesn't matter when a fetch was stored.
+    """
+    fetched = listed.groupBy("slate_id", "name", "page_id").agg(
+        F.first("fetched_at").alias("fetched_at"), F.first("current").alias("current"), F.min(F.struct("row_no", "points")).alias("row")
+    )
+    points = F.when(~F.isnan("row.points"), F.col("row.points"))
+    when = F.when(points.isNotNull(), F.struct("fetched_at", "page_id", points.alias("points")))
+    moved = fetched.groupBy("slate_id", "name").agg(
+        F.count(points).alias("fetches"), F.min(when).alias("first"), F.max(when).alias("last"),
+        F.min(points).alias("low_points"), F.max(points).alias("high_points"), F.max("current").alias("still_listed"),
+    )
+    first, last = F.col("first.points"), F.col("last.points")
+    return moved.where(F.col("fetches") > 0).select(
+        "slate_id", "name", "fetches", first.alias("first_points"), last.alias("last_points"), (last - first).alias("change"),
+        "low_points", "high_points", "still_listed",
+    )

@@ -178,3 +178,15 @@ def best_lineup(report: DataFrame, group: tuple[str, ...], rank: int = 1) -> Dat
     """Per group, the report row of the highest generation that has any row, at ``rank``."""
     last_gen = report.groupBy(*group).agg(F.max("generation").alias("generation"))
     return report.join(last_gen, [*group, "generation"], "left_semi").where(F.col("rank") == rank)
+
+
+def exposure(report: DataFrame, pool: DataFrame, group: tuple[str, ...]) -> DataFrame:
+    """How many of each group's reported lineups hold each player, and their share of the report.
+
+    ``report`` holds ``group`` and ``ids``; repeated lineups count each time, and
+    the order of players doesn't matter.  Nicknames come from ``pool``.
+    """
+    sizes = report.groupBy(*group).agg(F.count(F.lit(1)).alias("reported"))
+    held = report.select(*group, F.explode("ids").alias("player_id")).groupBy(*group, "player_id").agg(F.count(F.lit(1)).alias("lineups"))
+    named = held.join(sizes, list(group)).join(pool.select("slate_id", "player_id", "nickname"), ["slate_id", "player_id"])
+    return named.select(*group, "player_id", "nickname", "lineups", (F.col("lineups") / F.col("reported")).alias("share"))

@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterforge.functions.scoring import RATE_STATS, consensus_projection, model_projection, nonzero_count
+from rosterforge.functions.scoring import RATE_STATS, consensus_projection, fantasy_points, model_projection, nonzero_count
+from rosterforge.operators.asof import totals_before
 from rosterforge.operators.listing import ruled_out
 
 PLAYER_KEY = ("slate_id", "player_id")
 RATE_COLUMNS = tuple(f"{s}_rate" for s in RATE_STATS)
-SOURCES = ("primary", "model", "consensus")
+SOURCES = ("primary", "model", "consensus", "value")
 
 
 def played_games(games: DataFrame, season: int = 2019) -> DataFrame:
@@ -48,8 +49,10 @@ def per_minute_rates(games: DataFrame) -> DataFrame:
 
 def attach_rates(players: DataFrame, rates: DataFrame, season: int = 2019) -> DataFrame:
     """Each slate player's season rates by profile link; no log gives zeros."""
-    season_rates = rates.where(F.col("season") == season).select("profile_url", *RATE_COLUMNS)
-    joined = players.select(*PLAYER_KEY, "profile_url").join(season_rates, "profile_url", "left")
+    season_rates = rates.where(F.col("season") == season).select(F.col("profile_url").alias("link"), *RATE_COLUMNS)
+    # Players without a link match nothing; keys of their own keep them from meeting in one task.
+    link = F.coalesce("profile_url", F.concat(F.lit("#"), F.col("player_id").cast("string"))).alias("link")
+    joined = players.select(*PLAYER_KEY, link).join(season_rates, "link", "left")
     return joined.select(*PLAYER_KEY, *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in RATE_COLUMNS])
 
 
@@ -115,3 +118,46 @@ def projection_report(pool: DataFrame, model: DataFrame) -> DataFrame:
         F.col("last.model_points").alias("model_points"),
         F.col("last.salary").alias("salary"),
     )
+
+
+def actual_scores(players: DataFrame, games: DataFrame) -> DataFrame:
+    """``PLAYER_KEY`` and ``actual``, the fantasy points of the game each player played on the slate's date.
+
+    ``players`` holds profile_url and slate_date; ``games`` are played games with
+    game_date.  Of several games on one date the last row of the page counts.
+    """
+    last = games.groupBy("profile_url", F.col("game_date").alias("slate_date")).agg(F.max(F.struct("row_no", *RATE_STATS)).alias("g"))
+    scored = last.select("profile_url", "slate_date", fantasy_points(lambda s: F.coalesce(F.col(f"g.{s}"), F.lit(0))).alias("actual"))
+    return players.join(scored, ["profile_url", "slate_date"]).select(*PLAYER_KEY, "actual")
+
+
+def rates_before(players: DataFrame, games: DataFrame) -> DataFrame:
+    """Each player's per-minute rates from the games played before the slate's date; without any, zeros."""
+    dated = games.withColumnRenamed("game_date", "slate_date")
+    before = totals_before(players, dated, "profile_url", "slate_date", ("seconds", *RATE_STATS))
+    minutes = F.col("sum_seconds") / F.lit(60.0)
+    joined = players.select(*PLAYER_KEY, "profile_url", "slate_date").join(before, ["profile_url", "slate_date"], "left")
+    rates = [F.when(minutes > 0, F.col(f"sum_{s}") / minutes).otherwise(F.lit(0.0)).alias(f"{s}_rate") for s in RATE_STATS]
+    return joined.select(*PLAYER_KEY, *rates)
+
+
+def compare_projections(actual: DataFrame, sources: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """One row for each player with an actual score and source: ``projection`` and ``actual``.
+
+    ``sources`` maps a source's name to its table and column.  A projection that
+    is NULL, NaN or zero says nothing and is left out.
+    """
+    joined = actual
+    for name, (table, column) in sources.items():
+        joined = joined.join(table.select(*PLAYER_KEY, F.col(column).cast("double").alias(f"p_{name}")), list(PLAYER_KEY), "left")
+    each = F.explode(F.array(*[F.struct(F.lit(n).alias("source"), F.col(f"p_{n}").alias("projection")) for n in sources]))
+    rows = joined.select(*PLAYER_KEY, "actual", each.alias("p")).select(*PLAYER_KEY, "p.source", "p.projection", "actual")
+    return rows.where(F.col("projection").isNotNull() & ~F.isnan("projection") & (F.col("projection") != 0))
+
+
+def projection_errors(compared: DataFrame) -> DataFrame:
+    """Per slate and source: players compared, mean error and mean absolute error."""
+    error = F.col("projection") - F.col("actual")
+    return compared.groupBy("slate_id", "source").agg(
+        F.count(F.lit(1)).alias("players"), F.avg(error).alias("mean_error"), F.avg(F.abs(error)).alias("mean_abs_error")
+    )

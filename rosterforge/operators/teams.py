@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterforge.functions.scoring import fantasy_points
+from rosterforge.operators.asof import totals_before
+
 STATS = ("pts", "reb", "ast", "stl", "blk", "tov")
 OPP_STATS = tuple(f"opp_{s}" for s in STATS)
 GAME_KEY = ("stats_abbr", "season", "game_date")
@@ -48,3 +51,23 @@ def team_log_records(latest: DataFrame, team_names: DataFrame) -> DataFrame:
     logs = team_logs(latest, team_names)
     keys = ("team_name", "slate_abbr", "stats_abbr", "season", "game_date")
     return team_stat_sides(logs, keys)
+
+
+def opponent_matchups(players: DataFrame, latest: DataFrame, team_names: DataFrame, season: int) -> DataFrame:
+    """What each slate player's opponent has allowed per game before the slate's date.
+
+    ``players`` holds slate_id, player_id, nickname, opponent and slate_date.  A
+    team's games are those of all its stats codes.  A player whose opponent or date
+    is unknown, or whose opponent has not played yet, keeps NULL means.
+    """
+    codes = team_names.select("slate_abbr", "stats_abbr").distinct()
+    games = latest.where(F.col("season") == season).join(F.broadcast(codes), "stats_abbr").select(
+        F.col("slate_abbr").alias("opponent"), F.col("game_date").alias("slate_date"), *OPP_STATS
+    )
+    before = totals_before(players, games, "opponent", "slate_date", OPP_STATS)
+    joined = players.join(before, ["opponent", "slate_date"], "left")
+    means = joined.select(
+        "slate_id", "player_id", "nickname", "opponent", F.coalesce("events", F.lit(0)).cast("long").alias("games"),
+        *[F.try_divide(F.col(f"sum_opp_{s}"), F.col(f"n_opp_{s}")).alias(f"{s}_allowed") for s in STATS],
+    )
+    return means.withColumn("fantasy_allowed", fantasy_points(lambda s: F.col(f"{s}_allowed")))

@@ -131,13 +131,15 @@ class Inputs:
         return projections.available(self.players)
 
     def projected(self, source: str = "primary") -> DataFrame:
-        """Candidates with the chosen projection: 'primary', 'model' or 'consensus'."""
+        """Candidates with the chosen projection: 'primary', 'model', 'consensus' or 'value'."""
         if source == "primary":
             return projections.with_projection(self.candidates, self.primary_match, "points")
         if source == "model":
             return projections.with_projection(self.candidates, self.model, "model_points")
         if source == "consensus":
             return projections.with_projection(self.candidates, self.consensus, "consensus")
+        if source == "value":
+            return projections.with_projection(self.candidates, self.value_match, "value_points")
         raise ValueError(f"unknown projection source {source!r}; use one of {projections.SOURCES}")
 
     def pool(self, source: str = "primary") -> DataFrame:

@@ -119,3 +119,14 @@ def generation_best_trace(spark: SparkSession, base_dir: str) -> DataFrame:
     ).select(
         *SAVED_GROUP, "lineups", "valid", "classes", (F.col("best_units") / F.lit(1e6)).alias("best_points")
     )
+
+
+def lineup_exposure(spark: SparkSession, base_dir: str, report: DataFrame | None = None, k: int = 100) -> DataFrame:
+    """How many of the top ``k`` lineups of each search and generation hold each player.
+
+    The lineups are the saved ones, or those of ``report``, the report of a search
+    as ``rosterforge.plans.search.read_report`` gives it.
+    """
+    saved = SavedLineups(spark, base_dir)
+    top = saved.top(k) if report is None else report.where(F.col("rank") <= k)
+    return lu.exposure(top.select(*SAVED_GROUP, "ids"), saved.inp.pool(), SAVED_GROUP)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterforge.config import new_run_dir
+from rosterforge.functions import keys
 from rosterforge.operators import feeds, listing, projections, registry
 from rosterforge.plans.context import Inputs
-from rosterforge.sources import sinks
+from rosterforge.sources import extract, pages, sinks
 from rosterforge.sources.tables import REGISTRY_COLUMNS
 
 
@@ -90,6 +91,15 @@ def backfill_value_alias(spark: SparkSession, base_dir: str) -> DataFrame:
     return _backfill(spark, base_dir, "value_alias", "value")
 
 
+def with_feed_aliases(inp: Inputs, *feeds_wanted: str) -> DataFrame:
+    """The registry with empty ``csv`` or ``value`` aliases filled where the feed lists the nickname."""
+    filled = inp.registry
+    for feed in feeds_wanted:
+        listed = inp.csv_projections if feed == "csv" else inp.value_feed
+        filled = registry.backfill_alias(filled, inp.listing, listed.select("slate_id", "name"), f"{feed}_alias").drop("changed")
+    return filled
+
+
 def unresolved_players(spark: SparkSession, base_dir: str) -> DataFrame:
     return registry.unresolved_players(Inputs(spark, base_dir).registry)
 
@@ -166,6 +176,45 @@ def player_pool_build(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_pool(Inputs(spark, base_dir), new_run_dir(spark, "player_pool_build"))
 
 
+def value_feed_pool_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each slate's eligible pool, projected by the value feed; empty value aliases are filled first."""
+    filled = with_feed_aliases(Inputs(spark, base_dir), "value")
+    return build_pool(Inputs(spark, base_dir, registry_df=filled), new_run_dir(spark, "value_feed_pool_build"), "value")
+
+
+def projection_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per slate and projection source, how far the projections missed what players really scored that day.
+
+    The model sees only games before the slate's date.  The compared players are
+    written with each projection and their score.
+    """
+    inp = Inputs(spark, base_dir)
+    games = inp.player_games.where(F.col("played") & (F.col("season") == inp.season))
+    out = new_run_dir(spark, "projection_backtest")
+    games = sinks.write_table(games, f"{out}/games")
+    players = inp.players.select("slate_id", "player_id", "profile_url").join(
+        inp.listing.select("slate_id", "player_id", "slate_date"), ["slate_id", "player_id"]
+    ).where(F.col("profile_url").isNotNull() & F.col("slate_date").isNotNull())
+    compared = projections.compare_projections(projections.actual_scores(players, games), {
+        "primary": (inp.primary_match, "points"),
+        "csv": (inp.csv_match, "csv_points"),
+        "value": (inp.value_match, "value_points"),
+        "consensus": (inp.consensus, "consensus"),
+        "model": (projections.model_projections(inp.primary_match, projections.rates_before(players, games)), "model_points"),
+    })
+    return projections.projection_errors(sinks.write_table(compared, f"{out}/compared"))
+
+
+def projection_movement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each player's primary-feed projection moved over all fetches of the day."""
+    crawled = Inputs(spark, base_dir).crawl_pages
+    fetches = crawled.where(keys.is_kind("url", "primary_feed") & (F.col("status") == 200))
+    rows = extract.primary_feed_from_cells(extract.primary_feed_cells(pages.spread_pages(crawled, fetches)))
+    current = pages.current_pages(fetches).select("page_id", F.lit(True).alias("current"))
+    dated = fetches.select("page_id", "fetched_at").join(current, "page_id", "left").fillna(False, ["current"])
+    return feeds.projection_movement(rows.select("page_id", "slate_id", "row_no", "name", "points").join(dated, "page_id"))
+
+
 def write_projection_report(inp: Inputs, pool: DataFrame, out_dir: str) -> DataFrame:
     report = projections.projection_report(pool, inp.model)
     written = sinks.write_table(report, f"{out_dir}/projection_report")

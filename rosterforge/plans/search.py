@@ -7,6 +7,8 @@ partitioned by generation.  A stopped search continues from the last complete on
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +19,7 @@ from rosterforge.operators import lineups as lu
 from rosterforge.operators import search as se
 from rosterforge.plans.context import Inputs
 from rosterforge.plans.lineups import SavedLineups
-from rosterforge.plans.players import build_pool, sync_and_write_registry, write_projection_report
+from rosterforge.plans.players import build_pool, sync_and_write_registry, with_feed_aliases, write_projection_report
 from rosterforge.sources import sinks
 
 EVOLUTION = {"size": 10000, "generations": 50, "survival": 0.25, "mutation": 0.20, "inversion": 0.05}
@@ -121,6 +123,25 @@ def daily_lineup_run(spark: SparkSession, base_dir: str, cap: int = lu.SALARY_CA
     return sinks.write_table(report, f"{out}/lineup_report")
 
 
+def daily_lineup_run_by_source(spark: SparkSession, base_dir: str, sources: tuple[str, ...] = ("model", "consensus")) -> DataFrame:
+    """The daily run with other projections as the lineup score: one report of best lineups per source.
+
+    All sources use one synced registry, whose empty feed aliases are filled and
+    which is written as a new snapshot, with each source's pool and report.
+    """
+    out = new_run_dir(spark, "daily_lineup_run_by_source")
+    synced = sync_and_write_registry(Inputs(spark, base_dir), f"{out}/synced")
+    filled = with_feed_aliases(Inputs(spark, base_dir, registry_df=synced), "csv", "value")
+    inp = Inputs(spark, base_dir, registry_df=sinks.write_table(filled, f"{out}/registry"))
+    reports = []
+    for source in sources:
+        pool = build_pool(inp, f"{out}/{source}", source)
+        named = lu.slot_names(exact_best(pool, 1).select("slate_id", "ids", "points", "salary"), lu.pool_lookup(pool))
+        report = named.select(F.lit(source).alias("source"), "slate_id", *lu.SLOT_NAMES, "points", "salary")
+        reports.append(sinks.write_table(report, f"{out}/{source}/lineup_report"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 # -- evolutionary search -----------------------------------------------------------
 
 # Attempts for each missing lineup, tried in turn; the first is each group's own usual number.
@@ -268,10 +289,16 @@ def evolve(
 
         population = _write_step(stage, f"population/step={step_no:05d}", step, current.where(F.col("rank") == 1), size)
         record(population, step_no)
-    reports = [stage.complete(f"report/step={n:05d}") for n in range(steps + 1)]
-    if not any(reports):
+    return read_report(spark, out_dir)
+
+
+def read_report(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The top lineups of every complete step of a search (see REPORT_SCHEMA)."""
+    stage = Stage(spark, run_dir)
+    steps = [path for step in list_dirs(spark, f"{run_dir}/report") if (path := stage.complete(f"report/{step}"))]
+    if not steps:
         return spark.createDataFrame([], REPORT_SCHEMA)
-    report = spark.read.schema(REPORT_SCHEMA).option("basePath", f"{out_dir}/report").parquet(*filter(None, reports))
+    report = spark.read.schema(REPORT_SCHEMA).option("basePath", f"{run_dir}/report").parquet(*steps)
     return report.select(*[f.name for f in T.StructType.fromDDL(REPORT_SCHEMA)])
 
 

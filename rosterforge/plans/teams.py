@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterforge.config import new_run_dir
 from rosterforge.operators import teams
-from rosterforge.plans.context import Inputs
+from rosterforge.plans.context import DEFAULT_SEASON, Inputs
 from rosterforge.sources import sinks
 
 
@@ -30,3 +30,13 @@ def team_log_build(spark: SparkSession, base_dir: str) -> DataFrame:
     records = teams.team_log_records(teams.latest_team_games(inp.team_games), inp.team_names)
     out = new_run_dir(spark, "team_log_build")
     return sinks.write_table(records, f"{out}/team_logs", ("season",)).select(*records.columns)
+
+
+def opponent_matchups(spark: SparkSession, base_dir: str, season: int = DEFAULT_SEASON) -> DataFrame:
+    """For each slate player, what the opposing team has allowed per game so far that season."""
+    inp = Inputs(spark, base_dir)
+    players = inp.players.join(inp.listing.select("slate_id", "player_id", "slate_date"), ["slate_id", "player_id"])
+    return teams.opponent_matchups(players, teams.latest_team_games(inp.team_games), inp.team_names, season).select(
+        "slate_id", "player_id", "nickname", "opponent", "games",
+        *[f"{s}_allowed" for s in ("pts", "reb", "ast", "stl", "blk", "tov")], "fantasy_allowed",
+    )

@@ -151,6 +151,10 @@ def _link_or_text(cell_html: Column) -> Column:
     return F.when(cell_html.rlike(r"<a\b"), clean_cell(link_text(cell_html))).otherwise(clean_cell(cell_html))
 
 
+def _iso_date(text: Column) -> Column:
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text.try_cast("date"))
+
+
 def player_games_from_pages(bodies: DataFrame) -> DataFrame:
     """Game rows of player log pages (``page_id, url, html`` rows of that kind)."""
     html = without_comments("html")
@@ -168,6 +172,7 @@ def player_games_from_pages(bodies: DataFrame) -> DataFrame:
     season_cell = attr_cell(row, "td", "data-stat", "game_season")
     played = clean_cell(F.regexp_extract(season_cell, r"(?s)<strong\b[^>]*>(.*?)</strong>", 1)) != ""
     opp_cell = attr_cell(row, "td", "data-stat", "opp_id")
+    game_date = _iso_date(_link_or_text(attr_cell(row, "td", "data-stat", "date_game")))
     mp = _cell_or_null(row, "mp")
     stats = [F.when(F.col("played"), parse_int(_cell_or_null(row, src))).alias(dst) for src, dst in PLAYER_STATS]
     return exploded.select(
@@ -178,6 +183,7 @@ def player_games_from_pages(bodies: DataFrame) -> DataFrame:
         played.alias("played"),
         F.when(has_attr_cell(row, "td", "data-stat", "opp_id"), _link_or_text(opp_cell)).alias("opponent"),
         mp.alias("mp_text"),
+        game_date.alias("game_date"),
         "row",
     ).select(
         "page_id",
@@ -189,10 +195,11 @@ def player_games_from_pages(bodies: DataFrame) -> DataFrame:
         F.when(F.col("played"), minute_seconds("mp_text")).alias("seconds"),
         *stats,
         "opponent",
+        "game_date",
     ).select(
         "page_id", "profile_url", "season", "row_no", "played", "mp",
         (F.col("seconds") / F.lit(60.0)).alias("minutes"),
-        "seconds", "pts", "reb", "ast", "stl", "blk", "tov", "opponent",
+        "seconds", "pts", "reb", "ast", "stl", "blk", "tov", "opponent", "game_date",
     )
 
 
@@ -209,8 +216,7 @@ def team_games_from_pages(bodies: DataFrame) -> DataFrame:
         F.posexplode(rows).alias("row_no", "row"),
     )
     row = F.col("row")
-    date_text = _link_or_text(attr_cell(row, "td", "data-stat", "date_game"))
-    game_date = F.when(date_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), date_text.try_cast("date"))
+    game_date = _iso_date(_link_or_text(attr_cell(row, "td", "data-stat", "date_game")))
     return exploded.select(
         "page_id",
         "stats_abbr",
@@ -325,9 +331,9 @@ PLAYER_GAME_COLUMNS = (
 
 
 def extract_player_games(pages: DataFrame, keep_seconds: bool = False) -> DataFrame:
-    """Game rows of every current player game-log page."""
+    """Game rows of every current player game-log page; ``keep_seconds`` adds the exact playing time and the date."""
     games = player_games_from_pages(current_page_bodies(pages, "player_log"))
-    cols = PLAYER_GAME_COLUMNS + (("seconds",) if keep_seconds else ())
+    cols = PLAYER_GAME_COLUMNS + (("seconds", "game_date") if keep_seconds else ())
     return games.select(*cols)
 
 
