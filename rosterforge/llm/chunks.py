@@ -26,14 +26,16 @@ class ChunkEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids through a bounded cache.
 
     ``encode_chunks`` encodes a list of strings, each exactly as if it were a
-    whole text.  ``limit`` bounds the number of cached chunks.  A full cache keeps
+    whole text.  ``any_case`` says that it gives the same ids for capitals A to Z,
+    so that words are cached once.  ``limit`` bounds the number of cached chunks.  A full cache keeps
     those that were met again since it was last full, so words that occur once
     don't drive out the common ones.  That changes the speed and never the ids.
     """
 
-    def __init__(self, encode_chunks: Callable[[Sequence[str]], list[bytes]], limit: int = 400_000):
+    def __init__(self, encode_chunks: Callable[[Sequence[str]], list[bytes]], limit: int = 400_000, any_case: bool = False):
         self._encode_chunks = encode_chunks
         self._limit = limit
+        self._any_case = any_case
         self._known: dict[str, bytes] = {}
         self._met_again: set[str] = set()
 
@@ -62,7 +64,8 @@ class ChunkEncoder:
         if len(self._known) > self._limit:
             self._known = {c: self._known[c] for c in self._met_again}
             self._met_again = set()
-        split = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        whole = pa.array(texts, pa.string())
+        split = pc.split_pattern(pc.ascii_lower(whole) if self._any_case else whole, " ")
         starts = split.offsets.to_numpy()
         coded = split.values.dictionary_encode()
         words, place = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().copy()

@@ -35,6 +35,8 @@ class _Library:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         tokens = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
+        normalizer = self.tokenizer.normalizer
+        self.any_case = normalizer is not None and normalizer.normalize_str("AZ") == "az"
         self.closing = np.array([t.endswith("</w>") for t in tokens])
         self.opening = np.array([t.startswith("\u0120") for t in tokens])  # stands for a space
         whole = np.flatnonzero(self.closing if self.closing.any() else self.opening)
@@ -78,4 +80,5 @@ class _Library:
 @lru_cache(maxsize=4)
 def text_encoder(path: str) -> ChunkEncoder:
     """The encoder of a vocabulary file, made once in each Python process."""
-    return ChunkEncoder(_Library(path))
+    library = _Library(path)
+    return ChunkEncoder(library, any_case=library.any_case)
