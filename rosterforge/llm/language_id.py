@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from rosterforge.llm.texts import map_texts, read_table
 
+# Letters, and numbers like ² or Ⅷ; words of those alone are no words (see has_letter).
 WORD = re.compile(r"[^\W\d_]+")
 SWITCH = 12.0
 OUT_OF_SCRIPT = -30.0
@@ -47,6 +48,10 @@ def lower(text: str) -> str:
     return text.replace("\u0130", "i").lower()  # the only letter that would become two
 
 
+def has_letter(text: str) -> bool:
+    return text.isalpha() or any(map(str.isalpha, text))
+
+
 def script(word: str) -> str:
     """The script of the word's first letter."""
     return SCRIPTS[bisect_right(_STARTS, ord(word[0])) - 1][1]
@@ -66,6 +71,7 @@ class LanguageModel:
     counts: dict[str, dict[str, int]]  # gram -> language -> count; scripts are counted as "script:" and the name
     _rows: dict[str, int] = field(init=False, repr=False)
     _words: dict[str, int] = field(init=False, repr=False, default_factory=dict)
+    _numbers: set[str] = field(init=False, repr=False, default_factory=set)
 
     def __post_init__(self):
         place = {lang: i for i, lang in enumerate(self.languages)}
@@ -107,6 +113,11 @@ class LanguageModel:
             self._words.clear()
             self._scores = self._scores[:0]
         new = list(set().union(*found) - self._words.keys())
+        numbers = {w for w in new if not has_letter(w)} | self._numbers
+        if numbers:
+            self._numbers = numbers if len(numbers) <= KNOWN_WORDS else set()
+            found = [w if numbers.isdisjoint(w) else [x for x in w if x not in numbers] for w in found]
+            new = [w for w in new if w not in numbers]
         if new:
             self._words.update(zip(new, range(len(self._words), len(self._words) + len(new))))
             self._scores = np.concatenate([self._scores, self.score_words(new)])
@@ -151,11 +162,15 @@ def train(labelled: DataFrame, per_language: int = 1000, text: str = "text", lan
 
     The texts with the smallest hashes of their ids are taken, so the sample
     doesn't depend on how the table is stored.  Rows without a language teach
-    nothing.
+    nothing.  Hashes are spread evenly, so those above a bound that leaves twice as
+    many of a language are dropped before any are sorted.
     """
     labelled = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    rows = labelled.select(F.col(lang).alias("lang"), F.col(doc_id).alias("doc_id")).withColumn("n", F.row_number().over(order))
+    rows = labelled.select(F.col(lang).alias("lang"), F.col(doc_id).alias("doc_id"))
+    share = (2 * per_language + 100) / F.count(F.lit(1))
+    bounds = rows.groupBy("lang").agg(F.least(share * 2.0**64 - 2.0**63, F.lit(2.0**63)).alias("bound"))
+    rows = rows.join(F.broadcast(bounds), "lang").where(F.xxhash64("doc_id") <= F.col("bound")).withColumn("n", F.row_number().over(order))
     chosen = rows.where(F.col("n") <= per_language).select("doc_id").distinct()
     sample = labelled.join(F.broadcast(chosen), labelled[doc_id] == chosen["doc_id"], "left_semi")
 
@@ -164,6 +179,8 @@ def train(labelled: DataFrame, per_language: int = 1000, text: str = "text", lan
         for batch in batches:
             for name, body in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 for word, n in Counter(WORD.findall(lower(body))).items():
+                    if not has_letter(word):
+                        continue
                     found[name]["script:" + script(word)] += n
                     for gram in grams(word):
                         found[name][gram] += n
@@ -207,7 +224,7 @@ def identify(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_
                 changes = np.flatnonzero(np.diff(path)) + 1
                 if len(changes):
                     letters = np.bincount(path, weights=[len(w) for w in words], minlength=len(own.languages))
-                    starts = [m.start() for m in WORD.finditer(lower(body))]
+                    starts = [m.start() for m in WORD.finditer(lower(body)) if has_letter(m[0])]
                     cuts = [0, *(starts[i] for i in changes), len(body)]
                     names = [own.languages[path[i]] for i in (0, *changes)]
                 else:
@@ -247,7 +264,7 @@ def drop_unidentified(docs: DataFrame, least: float = 0.4) -> DataFrame:
     own = docs.toDF(*[f"c{i}" for i in range(len(columns))])  # so that no column has the name of an added one
     text, model = f"c{columns.index('text')}", train(docs)
     if not model.languages:
-        lettered = lambda texts: [pa.array([bool(WORD.search(t)) for t in texts], pa.bool_())]
+        lettered = lambda texts: [pa.array(list(map(has_letter, texts)), pa.bool_())]
         return map_texts(own, "lettered boolean", lambda: lettered, own.columns, text).where("lettered").select(*own.columns).toDF(*columns)
     found = identify(own, model, keep=own.columns, text=text)
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select(*own.columns).toDF(*columns)
