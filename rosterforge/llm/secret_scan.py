@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,10 @@ HEX = "[0-9a-f]{16,}"
 STRING = "[A-Za-z0-9+/_=-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 LEAST_ASSIGNED = 12
-# How many times likelier a string must be random, as a logarithm.
-LEAST_ODDS = 15.0
+# How many times likelier a string must be random, as a logarithm, whatever the samples say.
+LEAST_ODDS = 12.0
+CALIBRATED = 10_000
+PIECE = "[A-Za-z0-9+/_=-]{20,40}"
 CODES = 128
 SPAN = "array<struct<start: bigint, kind: int, end: bigint>>"
 
@@ -33,28 +36,63 @@ def _codes(string: Column) -> Column:
     return F.transform(F.filter(F.split(string, ""), lambda c: c != ""), lambda c: F.ascii(c))
 
 
+class StringOdds(NamedTuple):
+    """Log-odds of each pair of neighbouring ASCII characters, random against ordinary, and the sum from which a string is random."""
+
+    pairs: list[float]
+    least: float
+
+
 def training_samples(docs: DataFrame, sample: int = 2000, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Labelled strings: ``string`` and ``is_random``.
 
-    Ordinary ones are words of at most ``sample`` documents, alone and joined as
-    identifiers are; random ones are digests in the usual notations.
+    Ordinary ones are the short tokens of at most ``sample`` documents, numbers and
+    capitals included, joined as identifiers, constants and paths are; then dates,
+    times and long numbers, and rows of one character.  Random ones are digests in
+    the usual notations.
     """
     chosen = docs.where(F.col(text).isNotNull()).select(doc_id).orderBy(F.xxhash64(doc_id), doc_id).limit(sample)
     texts = docs.join(F.broadcast(chosen.distinct()), doc_id, "left_semi").select(F.col(text).alias("text"))
-    words = F.filter(F.split("text", r"[^A-Za-z]+"), lambda w: F.length(w).between(2, 20))
+    # Longer tokens may be secrets themselves.
+    tokens = F.filter(F.split("text", r"[^A-Za-z0-9]+"), lambda w: F.length(w).between(1, 16))
+    words = F.filter("tokens", lambda w: F.regexp_like(w, F.lit("^[A-Za-z]{2,}$")))
     digest = F.unhex(F.sha2(F.col("text"), 384))
-    forms = [
-        (F.array_join("words", " "), False), (F.array_join("words", "_"), False), (F.array_join("words", "-"), False),
-        (F.array_join("words", "/"), False), (F.array_join(F.transform("words", lambda w: F.initcap(w)), ""), False),
-        (F.base64(digest), True), (F.translate(F.base64(digest), "+/", "-_"), True), (F.lower(F.hex(digest)), True),
-    ]
-    each = F.array(*[F.struct(form.alias("string"), F.lit(label).alias("is_random")) for form, label in forms])
-    return texts.withColumn("words", words).select(F.explode(each).alias("s")).select("s.*")
-
-
-def train(samples: DataFrame) -> list[float]:
-    """The log-odds of every pair of neighbouring ASCII characters: random against ordinary."""
-    codes = samples.select("is_random", _codes(F.col("string")).alias("c"))
+    digits = F.translate(F.hex(digest), "ABCDEF", "012345")
+    dates = lambda mark: F.regexp_replace(digits, "([0-9]{4})([0-9]{2})([0-9]{2})", f"$1{mark}$2{mark}$3_")
+    joined = [F.array_join("tokens", mark) for mark in " _-/="] + [F.array_join("words", mark) for mark in " _-/"]
+    capitals = [F.upper(F.array_join("words", mark)) for mark in "_-"] + [F.array_join(F.transform("words", lambda w: F.initcap(w)), "")]
+    rows = [F.concat(*[F.repeat(F.lit(c), 40) for c in "-=_+/0123456789xX"])]
+    ordinary = [*joined, *capitals, digits, dates("-"), dates("/"), dates(""), *rows]
+    secret = [F.base64(digest), F.translate(F.base64(digest), "+/", "-_"), F.lower(F.hex(digest))]
+    each = F.array(*[
+        F.struct(form.alias("string"), F.lit(label).alias("is_random")) for forms, label in ((ordinary, False), (secret, True)) for form in forms
+    ])
+    return texts.withColumn("tokens", tokens).withColumn("words", words).select(F.explode(each).alias("s")).select("s.*")
+
+
+def _odds_table(pairs: Sequence[float]) -> Column:
+    """One literal, which Spark folds into an array once."""
+    return F.split(F.lit(",".join(map(repr, map(float, pairs)))), ",").cast("array<double>")
+
+
+def _log_odds(string: Column, table: Column) -> Column:
+    """The sum over all pairs of neighbouring characters."""
+    return F.aggregate(
+        _codes(string),
+        F.struct(F.lit(0).alias("last"), F.lit(0.0).alias("sum")),
+        lambda s, c: F.struct(c.alias("last"), (s["sum"] + F.get(table, s["last"] * CODES + c)).alias("sum")),
+    )["sum"]
+
+
+def train(samples: DataFrame) -> StringOdds:
+    """Learn the odds of pairs from four fifths of the samples, and the bound from the rest.
+
+    The bound is the smallest one, LEAST_ODDS at least, that nearly no ordinary
+    string reaches: one in CALIBRATED of the pieces that the held-out samples are
+    cut into.
+    """
+    held_out = F.pmod(F.xxhash64("string"), F.lit(5)) == 0
+    codes = samples.where(~held_out).select("is_random", _codes(F.col("string")).alias("c"))
     pair = F.transform(
         F.filter(F.arrays_zip(F.col("c").alias("a"), F.slice("c", 2, F.size("c")).alias("b")), lambda p: p["b"].isNotNull()),
         lambda p: p["a"] * CODES + p["b"],
@@ -70,7 +108,9 @@ def train(samples: DataFrame) -> list[float]:
         for b in used:
             i = a * CODES + b
             odds[i] = math.log((counts[True][i] + 0.5) / total[True]) - math.log((counts[False][i] + 0.5) / total[False])
-    return odds
+    pieces = samples.where(held_out & ~F.col("is_random")).select(F.explode(F.regexp_extract_all("string", F.lit(PIECE), F.lit(0))).alias("piece"))
+    bound = pieces.select(F.percentile_approx(_log_odds(F.col("piece"), _odds_table(odds)), 1 - 1 / CALIBRATED, CALIBRATED)).first()[0]
+    return StringOdds(odds, max(LEAST_ODDS, bound or 0.0))
 
 
 def found(text: Column, pattern: str, kind: int, group: int = 0) -> Column:
@@ -94,7 +134,7 @@ def found(text: Column, pattern: str, kind: int, group: int = 0) -> Column:
     return F.when(F.regexp_like(text, F.lit(pattern)), all_found).otherwise(empty)
 
 
-def scan(docs: DataFrame, odds: Sequence[float], text: str = "text") -> DataFrame:
+def scan(docs: DataFrame, odds: StringOdds, text: str = "text") -> DataFrame:
     """Add ``secrets`` to every row: structs of ``start``, ``kind`` (a place in KINDS) and ``end``.
 
     Positions count characters, ends are exclusive, and spans are in order of
@@ -109,27 +149,20 @@ def scan(docs: DataFrame, odds: Sequence[float], text: str = "text") -> DataFram
             found(body, ACCESS, 1), found(body, HEX, 2),
         ).cast("array<struct<start: bigint, kind: int, end: bigint, value: string>>"),
     )
-    # One literal, which Spark folds into an array once.
-    table = F.split(F.lit(",".join(map(repr, map(float, odds)))), ",").cast("array<double>")
-
-    def is_random(span: Column) -> Column:
-        pairs = F.aggregate(
-            _codes(span["value"]),
-            F.struct(F.lit(0).alias("last"), F.lit(0.0).alias("sum")),
-            lambda s, c: F.struct(c.alias("last"), (s["sum"] + F.get(table, s["last"] * CODES + c)).alias("sum")),
-        )
-        return pairs["sum"] >= LEAST_ODDS
-
+    table = _odds_table(odds.pairs)
     def is_new(span: Column) -> Column:
         return ~F.exists("secrets", lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
 
-    more = F.filter(found(body, STRING, 3), lambda s: is_new(s) & is_random(s))
+    more = F.filter(found(body, STRING, 3), lambda s: is_new(s) & (_log_odds(s["value"], table) >= odds.least))
     plain = lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))
     return known.withColumn("secrets", F.array_sort(F.transform(F.concat("secrets", more), plain)))
 
 
-def redact(docs: DataFrame, odds: Sequence[float], text: str = "text", mark: str = "[SECRET]") -> DataFrame:
-    """The rows with every secret in ``text`` replaced by ``mark``; spans that overlap become one."""
+def redact(docs: DataFrame, odds: StringOdds, text: str = "text", mark: str = "[SECRET]") -> DataFrame:
+    """The rows with every secret in ``text`` replaced by ``mark``; spans that overlap become one.
+
+    A hexadecimal number of digits alone is an ordinary long number and stays.
+    """
     columns = docs.columns
     text = f"c{columns.index(text)}"
     docs = docs.toDF(*[f"c{i}" for i in range(len(columns))])  # so that no column is called secrets
@@ -139,11 +172,16 @@ def redact(docs: DataFrame, odds: Sequence[float], text: str = "text", mark: str
         new = F.when(span["start"] >= state["at"], F.concat(state["text"], before, F.lit(mark))).otherwise(state["text"])
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), new.alias("text"))
 
+    def is_secret(span: Column) -> Column:
+        value = F.substring(F.col(text), (span["start"] + 1).cast("int"), (span["end"] - span["start"]).cast("int"))
+        return (span["kind"] != KINDS.index("hex")) | F.regexp_like(value, F.lit("[a-f]"))
+
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("text"))
     done = F.aggregate("secrets", start, cut)
     rest = F.substring(F.col(text), (done["at"] + 1).cast("int"), F.length(text))
     clean = F.when(F.size("secrets") > 0, F.concat(done["text"], rest)).otherwise(F.col(text))
-    return scan(docs, odds, text).withColumn(text, clean).select(*docs.columns).toDF(*columns)
+    scanned = scan(docs, odds, text).withColumn("secrets", F.filter("secrets", is_secret))
+    return scanned.withColumn(text, clean).select(*docs.columns).toDF(*columns)
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
