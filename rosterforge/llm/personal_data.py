@@ -38,10 +38,13 @@ DIGIT = re.compile(r"[0-9]")
 
 NUMBERS = re.compile(r"(?<![\w.])[+(]?[0-9](?:[ ().\-/]{0,2}[0-9])+(?!\w)")
 GROUP = re.compile(r"[+(]?[0-9]+")
+# Phone numbers are written in up to five groups.
+MOST_GROUPS = 5
 TIGHT = ("-", ".", "/")
-DIGITS_BEFORE = re.compile(r"[0-9][ ().\-/]{1,2}$")
+DIGITS_BEFORE = re.compile(r"[0-9][ ().\-/]{1,2}\Z")
 DIGITS_AFTER = re.compile(r"[ ().\-/]{1,2}[0-9]")
 DISGUISED = re.compile(r"[\w.+-]{1,64} ?[\[(] ?at ?[\])] ?[\w-]{1,64}(?: ?(?:[\[(] ?dot ?[\])]|\.) ?[\w-]{2,24}){1,4}", re.IGNORECASE)
+AT = re.compile(r"[\[(] ?at ?[\])]", re.IGNORECASE)
 PERSONAL = re.compile(r"\b(?:phone|tel|telephone|call|mobile|cell|fax|ssn|social security|contact|reach|card|whatsapp)\b", re.IGNORECASE)
 IMPERSONAL = re.compile(r"\b(?:order|invoice|version|isbn|total|page|item|part|ref|model|date|on|in|since|build|serial|no|nr)\b", re.IGNORECASE)
 
@@ -84,27 +87,40 @@ def known_forms(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def proposals(text: str) -> Iterator[tuple[int, int]]:
-    """Spans that may be personal data; they may overlap."""
+def number_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Runs of neighbouring digit groups that may be a personal number; they may overlap."""
     if DIGIT.search(text):
         for m in NUMBERS.finditer(text):
-            # Numbers that stand side by side may belong together or not, so every run of digit groups counts.
+            # Numbers that stand side by side may belong together or not, so every short run of digit groups counts.
             groups = [(g.start(), g.end(), len(g[0].lstrip("+("))) for g in GROUP.finditer(text, m.start(), m.end())]
-            for i, (start, _, _) in enumerate(groups):
-                digits = 0
-                for j in range(i, len(groups)):
-                    digits += groups[j][2]
+            for i, (start, _, digits) in enumerate(groups):
+                if digits >= 7:
+                    if digits > 19:
+                        continue
+                    yield start, groups[i][1]
+                for _, end, more in groups[i + 1:i + MOST_GROUPS]:
+                    digits += more
                     if digits > 19:
                         break
                     if digits >= 7:
-                        yield start, groups[j][1]
+                        yield start, end
+
+
+def disguised_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Mail addresses with words for their signs."""
     if "[" in text or "(" in text:
-        anchor = re.search(r"[\[(] ?at ?[\])]", text, re.IGNORECASE)
+        anchor = AT.search(text)
         while anchor:
             match = DISGUISED.search(text, max(0, anchor.start() - 66), anchor.end() + 400)
             if match:
                 yield match.span()
-            anchor = re.compile(r"[\[(] ?at ?[\])]", re.IGNORECASE).search(text, max(anchor.end(), match.end() if match else 0))
+            anchor = AT.search(text, max(anchor.end(), match.end() if match else 0))
+
+
+def proposals(text: str) -> Iterator[tuple[int, int]]:
+    """Spans that may be personal data."""
+    yield from number_spans(text)
+    yield from disguised_spans(text)
 
 
 def features(text: str, start: int, end: int) -> list[float]:
@@ -117,11 +133,61 @@ def features(text: str, start: int, end: int) -> list[float]:
         span.count(" "), span.count("("), span[0] == "+", bool(digits) and luhn(digits), sum(c.isalpha() for c in span),
         groups == [3, 2, 4], sorted(groups) in ([2, 2, 4], [1, 2, 4], [1, 1, 4]), digits[:2] in ("19", "20"),
         bool(PERSONAL.search(before)), bool(IMPERSONAL.search(before)), before[-1:] in ("$", "€", "£", "#"),
-        before[-1:] in TIGHT and before[-2:-1].isdigit(), text[end:end + 1] in TIGHT and text[end + 1:end + 2].isdigit(),
+        before[-1:] in TIGHT and bool(DIGIT.match(before[-2:])), text[end:end + 1] in TIGHT and bool(DIGIT.match(text, end + 1)),
         bool(DIGITS_BEFORE.search(before)), bool(DIGITS_AFTER.match(text, end)),
     ]
 
 
+def number_features(text: str, spans: Sequence[tuple[int, int]]) -> np.ndarray:
+    """What ``features`` gives for each of the spans from ``number_spans``, which lie in order.
+
+    Counts of characters up to each place are made once for the stretch of text
+    that the spans lie in, so a text full of numbers takes no longer for each.
+    """
+    first = max(0, spans[0][0] - 3)
+    start, end = np.array(spans).T - first + 3
+    stretch = text[first:first + int(end.max())]
+    c = np.frombuffer(("\0\0\0" + stretch + "\0\0\0").encode("utf-32-le", "surrogatepass"), "<u4")
+    up_to = lambda flags: np.concatenate([[0], np.cumsum(flags)])
+    digit = (c >= 48) & (c <= 57)
+    in_set = lambda signs: np.isin(c, [ord(s) for s in signs])
+    inside = lambda counts: counts[end] - counts[start]
+
+    value, digits = c[digit].astype(int) - 48, up_to(digit)
+    a, b = digits[start], digits[end]
+    # Digits of one parity count as they are, those of the other are doubled.
+    parity = np.arange(len(value)) % 2
+    doubled = 2 * value - 9 * (value > 4)
+    checks = [up_to(np.where(parity == p, value, doubled)) for p in (0, 1)]
+    check = np.where(b % 2 == 1, checks[0][b] - checks[0][a], checks[1][b] - checks[1][a])
+
+    opens = digit & ~np.concatenate([[False], digit[:-1]])
+    runs = up_to(opens)
+    size = np.append(np.diff(np.append(digits[np.flatnonzero(opens)], digits[-1])), np.zeros(MOST_GROUPS, int))
+    group, groups = runs[start], inside(runs)
+    sizes = np.stack([np.where(i < groups, size[group + i], 0) for i in range(MOST_GROUPS)], axis=1)
+    ordered, three = np.sort(sizes[:, :3], axis=1), groups == 3
+    is_shape = lambda found, *shapes: three & np.any([(found == s).all(axis=1) for s in shapes], axis=0)
+
+    tight, loose = in_set(TIGHT), in_set(" ().-/")
+    lettered = up_to(((c | 32) >= 97) & ((c | 32) <= 122))
+    cue = np.zeros((len(spans), 2), bool)
+    for i, (at, _) in enumerate(spans):
+        if i and spans[i - 1][0] == at:
+            cue[i] = cue[i - 1]
+        elif at - first < CONTEXT or lettered[start[i]] > lettered[start[i] - CONTEXT]:
+            before = text[max(0, at - CONTEXT):at]
+            cue[i] = bool(PERSONAL.search(before)), bool(IMPERSONAL.search(before))
+    columns = [
+        b - a, groups, sizes[:, 0], size[group + groups - 1], sizes.max(axis=1), *[inside(up_to(c == ord(s))) for s in "-./ ("],
+        c[start] == ord("+"), check % 10 == 0, np.zeros(len(spans)), is_shape(sizes[:, :3], [3, 2, 4]),
+        is_shape(ordered, [2, 2, 4], [1, 2, 4], [1, 1, 4]), np.isin(10 * value[a] + value[a + 1], (19, 20)), *cue.T, in_set("$€£#")[start - 1],
+        tight[start - 1] & digit[start - 2], tight[end] & digit[end + 1],
+        loose[start - 1] & (digit[start - 2] | loose[start - 2] & digit[start - 3]), loose[end] & (digit[end + 1] | loose[end + 1] & digit[end + 2]),
+    ]
+    return np.stack(columns, axis=1).astype(float)
+
+
 def examples(count: int, seed: int = 7) -> list[tuple[str, int, int, int]]:
     """Labelled spans of ``count`` made-up texts: text, start, end and whether it is personal.
 
@@ -165,10 +231,26 @@ class Judge:
         """Known and likely spans of each text; likely ones overlap no other."""
         chosen = [known_forms(t) for t in texts]
         likely = []
+        rows: list[np.ndarray] = []
+        places: list[tuple[int, int, int]] = []
+
+        def judge() -> None:
+            if places:
+                chance = self.trees.probability(np.concatenate(rows))
+                likely.extend((places[n][0], -chance[n], *places[n][1:]) for n in np.flatnonzero(chance >= self.threshold))
+                rows.clear(), places.clear()
+
         # Texts full of numbers have many proposals, so only the likely ones are kept.
-        for part in batched(((i, *span) for i, t in enumerate(texts) for span in proposals(t)), JUDGED):
-            chance = self.trees.probability(np.array([features(texts[i], a, b) for i, a, b in part], float))
-            likely += [(part[n][0], -chance[n], *part[n][1:]) for n in np.flatnonzero(chance >= self.threshold)]
+        for i, text in enumerate(texts):
+            for spans in batched(number_spans(text), JUDGED):
+                rows.append(number_features(text, spans))
+                places += [(i, *span) for span in spans]
+                if len(places) >= JUDGED:
+                    judge()
+            for span in disguised_spans(text):
+                rows.append(np.array([features(text, *span)], float))
+                places.append((i, *span))
+        judge()
         for i, spans in groupby(sorted(likely), key=lambda span: span[0]):
             taken = bytearray(len(texts[i]))
             for start, _, end in chosen[i]:
