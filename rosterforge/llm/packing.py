@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 from rosterforge.llm.texts import TEXT, read_table, slices
 from rosterforge.llm.vocab import text_encoder, vocabulary_file
 
-GROUP_DOCS = 4096
+# About this much text is packed at a time, in one worker.
+GROUP_BYTES = 8_000_000
 ADDED = "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 # A piece: its document's number, its first token there, its length.
@@ -114,7 +115,8 @@ def pack_texts(
     kept = [c for c in keep if c not in new.names]
     source = docs.select(*kept, F.coalesce(F.col(text).cast("string"), F.lit("")).alias(TEXT))
     schema = T.StructType([f for f in source.schema.fields if f.name != TEXT] + new.fields)
-    groups = max(1, math.ceil(docs.count() / GROUP_DOCS))
+    size = docs.agg(F.sum(F.octet_length(F.col(text).cast("string")))).first()[0] or 0
+    groups = max(1, math.ceil(size / GROUP_BYTES))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, rows, ids = text_encoder(vocabulary_path), [], []
