@@ -13,8 +13,13 @@ slate, so a feed page is tied to its slate by ``slate_id``.
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Host of the stats site and the fixed addresses of the two projection feeds.
 STATS_HOST = "https://hoopstats.example"
@@ -96,3 +101,21 @@ def gamelog_url(profile_url: Column | str, season: Column | str | int) -> Column
 def name_letter(last_name: Column | str) -> Column:
     """Directory letter of a player: the lower-cased first character of the last name."""
     return F.lower(F.substring(_col(last_name), 1, 1))
+
+
+NAME_SUFFIXES = ("jr", "sr", "ii", "iii", "iv")
+
+
+def plain_name(name: str) -> str:
+    """A name without case, accents, punctuation, white space and a suffix like Jr."""
+    letters = "".join(c for c in unicodedata.normalize("NFD", name.lower()) if unicodedata.category(c)[0] != "M")
+    words = re.findall(r"\w+", "".join(c if c.isalpha() or c.isdecimal() else " " for c in letters))
+    if len(words) > 1 and words[-1] in NAME_SUFFIXES:
+        words.pop()
+    return "".join(words)
+
+
+@F.pandas_udf(T.StringType())
+def name_form(names: pd.Series) -> pd.Series:
+    """``plain_name`` of each name; Spark has no function that takes accents apart."""
+    return names.map(plain_name, na_action="ignore")

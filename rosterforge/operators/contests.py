@@ -286,3 +286,38 @@ def entered_lineups(pool: DataFrame, entries: int = 20, max_use: int = 10, cap:
         return pd.DataFrame(rows, columns=["slate_id", "entry", "ids", "points", "salary"])
 
     return _leading(useful, ["slate_id", "position", "salary"], ahead).groupBy("slate_id").applyInPandas(solve, ENTERED)
+
+
+# -- repairs ----------------------------------------------------------------------------
+
+REPAIRED = "slate_id bigint, scenario_id bigint, had array<bigint>, kept int, ids array<bigint>, points double, salary bigint"
+# Worth of a player who stays, in millionths of a point: more than any lineup's points.
+STAYS = 10**10
+
+
+def repaired_lineups(broken: DataFrame, pool: DataFrame, cap: int = SALARY_CAP) -> DataFrame:
+    """For each broken lineup the valid one that shares the most players with it, then the best of those.
+
+    ``broken`` holds lineup_id, slate_id, scenario_id (a player left out) and ids,
+    in any order, with repeats or NULLs.  Lineups with the same players are repaired
+    once.  One that can't be made valid gives no row.
+    """
+    player = F.struct("player_id", "position", F.col("salary").cast("long").alias("salary"), point_units("projected").alias("units"))
+    pools = pool.groupBy("slate_id").agg(F.collect_list(player).alias("players"))
+    had = F.array_sort(F.array_distinct(F.array_compact(F.coalesce("ids", F.array().cast("array<bigint>")))))
+    named = broken.select("lineup_id", "slate_id", "scenario_id", had.alias("had"))
+    key = ["slate_id", "scenario_id", "had"]
+
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for slate_id, scenario_id, had, players in batch[[*key, "players"]].itertuples(index=False):
+                left = pd.DataFrame(list(players))
+                left = left[left["player_id"] != scenario_id]
+                left = left.assign(units=left["units"] + STAYS * left["player_id"].isin(list(had)))
+                for ids, units, salary in itertools.islice(RankedLineups(left, cap), 1) if len(left) else ():
+                    rows.append((slate_id, scenario_id, list(had), units // STAYS, ids, units % STAYS / POINT_SCALE, salary))
+            yield pd.DataFrame(rows, columns=[c.split()[0] for c in REPAIRED.split(", ")])
+
+    solved = named.select(*key).distinct().join(pools, "slate_id").mapInPandas(solve, REPAIRED)
+    return named.join(solved, key).select("lineup_id", "slate_id", "kept", "ids", "points", "salary")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterforge.functions.keys import name_form
 from rosterforge.functions.scoring import value_to_points
 from rosterforge.sources.extract import PRIMARY_FIELDS
 
@@ -154,3 +155,21 @@ def projection_movement(listed: DataFrame) -> DataFrame:
         "slate_id", "name", "fetches", first.alias("first_points"), last.alias("last_points"), (last - first).alias("change"),
         "low_points", "high_points", "still_listed",
     )
+
+
+def suggest_aliases(unmatched: DataFrame, feed_names: DataFrame, nicknames: DataFrame) -> DataFrame:
+    """Names under which a feed may list the players it seems to lack.
+
+    ``unmatched`` comes from ``unmatched_players``; ``feed_names`` holds feed,
+    slate_id and name, ``nicknames`` slate_id and nickname of everyone listed.
+    ``candidates`` are the feed's names that differ from the nickname in spelling
+    only.  ``suggested`` is the only one, unless another listed nickname is alike too.
+    """
+    listed = nicknames.select("slate_id", "nickname").distinct().withColumn("form", name_form("nickname"))
+    alike = listed.groupBy("slate_id", "form").agg(F.count(F.lit(1)).alias("nicknames"))
+    forms = listed.join(alike, ["slate_id", "form"]).where(F.col("form") != "")
+    named = feed_names.select("feed", "slate_id", "name").where(F.col("name").isNotNull()).distinct().withColumn("form", name_form("name"))
+    candidates = named.groupBy("feed", "slate_id", "form").agg(F.array_sort(F.collect_list("name")).alias("candidates"))
+    found = unmatched.join(forms, ["slate_id", "nickname"]).join(candidates, ["feed", "slate_id", "form"])
+    only = F.when((F.size("candidates") == 1) & (F.col("nicknames") == 1), F.get("candidates", F.lit(0)))
+    return found.select(*PLAYER_KEY, "feed", "nickname", "candidates", only.alias("suggested"))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterforge.operators import contests
 from rosterforge.plans.context import Inputs
+from rosterforge.plans.lineups import SavedLineups
 
 
 def contest_rules_lineup(spark: SparkSession, base_dir: str, rules: contests.ContestRules = contests.FLEXIBLE_SLOTS) -> DataFrame:
@@ -18,3 +20,9 @@ def contest_rules_lineup(spark: SparkSession, base_dir: str, rules: contests.Con
 def multi_entry_lineups(spark: SparkSession, base_dir: str, entries: int = 20, max_use: int = 10) -> DataFrame:
     """Each slate's best lineups to enter ``entries`` times, no player in more than ``max_use`` of them."""
     return contests.entered_lineups(Inputs(spark, base_dir).pool(), entries, max_use)
+
+
+def repair_saved_lineups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Saved lineups that broke a rule, made valid again by changing as few players as possible."""
+    saved = SavedLineups(spark, base_dir)
+    return contests.repaired_lineups(saved.evaluated.where(F.col("reason").isNotNull()), saved.inp.pool(), saved.cap)

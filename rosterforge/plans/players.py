@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -149,6 +151,15 @@ def unmatched_players(spark: SparkSession, base_dir: str) -> DataFrame:
     return feeds.unmatched_players(inp.players, inp.primary_match, inp.csv_match, inp.value_match)
 
 
+def suggest_feed_aliases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For slate players a feed seems to lack, the name it lists them under despite another spelling."""
+    inp = Inputs(spark, base_dir)
+    listed = {"primary": inp.primary_feed, "csv": inp.csv_feed.where(F.col("status") == "ok"), "value": inp.value_feed}
+    names = [rows.select(F.lit(feed).alias("feed"), "slate_id", "name") for feed, rows in listed.items()]
+    unmatched = feeds.unmatched_players(inp.players, inp.primary_match, inp.csv_match, inp.value_match)
+    return feeds.suggest_aliases(unmatched, reduce(DataFrame.unionByName, names), inp.listing)
+
+
 def feed_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     inp = Inputs(spark, base_dir)
     return feeds.feed_coverage(inp.players, inp.primary_match, inp.csv_match, inp.value_match)
@@ -188,21 +199,29 @@ def projection_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     The model sees only games before the slate's date.  The compared players are
     written with each projection and their score.
     """
-    inp = Inputs(spark, base_dir)
-    games = inp.player_games.where(F.col("played") & (F.col("season") == inp.season))
     out = new_run_dir(spark, "projection_backtest")
-    games = sinks.write_table(games, f"{out}/games")
+    actual, sources = scores_and_projections(Inputs(spark, base_dir), out)
+    compared = projections.compare_projections(actual, sources)
+    return projections.projection_errors(sinks.write_table(compared, f"{out}/compared"))
+
+
+def scores_and_projections(inp: Inputs, out_dir: str) -> tuple[DataFrame, dict[str, tuple[DataFrame, str]]]:
+    """What players really scored on their slate's date, and every source's projections with their column.
+
+    The model's rates come from games before the slate's date.
+    """
+    games = inp.player_games.where(F.col("played") & (F.col("season") == inp.season))
+    games = sinks.write_table(games, f"{out_dir}/games")
     players = inp.players.select("slate_id", "player_id", "profile_url").join(
         inp.listing.select("slate_id", "player_id", "slate_date"), ["slate_id", "player_id"]
     ).where(F.col("profile_url").isNotNull() & F.col("slate_date").isNotNull())
-    compared = projections.compare_projections(projections.actual_scores(players, games), {
+    return projections.actual_scores(players, games), {
         "primary": (inp.primary_match, "points"),
         "csv": (inp.csv_match, "csv_points"),
         "value": (inp.value_match, "value_points"),
         "consensus": (inp.consensus, "consensus"),
         "model": (projections.model_projections(inp.primary_match, projections.rates_before(players, games)), "model_points"),
-    })
-    return projections.projection_errors(sinks.write_table(compared, f"{out}/compared"))
+    }
 
 
 def projection_movement(spark: SparkSession, base_dir: str) -> DataFrame:

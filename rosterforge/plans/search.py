@@ -16,10 +16,11 @@ from pyspark.sql import types as T
 from rosterforge.config import list_dirs, new_run_dir, path_exists
 from rosterforge.functions.draws import draw_index, uniform
 from rosterforge.operators import lineups as lu
+from rosterforge.operators import projections
 from rosterforge.operators import search as se
 from rosterforge.plans.context import Inputs
 from rosterforge.plans.lineups import SavedLineups
-from rosterforge.plans.players import build_pool, sync_and_write_registry, with_feed_aliases, write_projection_report
+from rosterforge.plans.players import build_pool, scores_and_projections, sync_and_write_registry, with_feed_aliases, write_projection_report
 from rosterforge.sources import sinks
 
 EVOLUTION = {"size": 10000, "generations": 50, "survival": 0.25, "mutation": 0.20, "inversion": 0.05}
@@ -142,6 +143,35 @@ def daily_lineup_run_by_source(spark: SparkSession, base_dir: str, sources: tupl
     return reduce(DataFrame.unionByName, reports)
 
 
+def lineup_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each source's best lineup really scored, next to the best lineup in hindsight.
+
+    A player without a game that day scores nothing; slates without any game are left out.
+    """
+    out = new_run_dir(spark, "lineup_backtest")
+    inp = Inputs(spark, base_dir)
+    actual, sources = scores_and_projections(inp, out)
+    actual = sinks.write_table(actual, f"{out}/actual")
+    pools = [
+        projections.keep_projected(projections.with_projection(inp.candidates, table, column)).withColumn("source", F.lit(source))
+        for source, (table, column) in sources.items()
+    ]
+    pool = sinks.write_table(reduce(DataFrame.unionByName, pools), f"{out}/pools")
+    best = se.optimal_lineups(pool, ("source", "slate_id"), 1).select("source", "slate_id", "ids", F.col("points").alias("projected"))
+    best = sinks.write_table(best, f"{out}/lineups")
+    scored = best.select("source", "slate_id", F.explode("ids").alias("player_id")).join(actual, ["slate_id", "player_id"], "left")
+    sums = scored.groupBy("source", "slate_id").agg(
+        F.coalesce(F.sum("actual"), F.lit(0.0)).alias("actual"), F.count("actual").cast("int").alias("played")
+    )
+    with_games = actual.select("slate_id").distinct()
+    everyone = inp.players.select("slate_id", "player_id", "position", "salary").join(with_games, "slate_id", "left_semi")
+    everyone = everyone.join(actual, ["slate_id", "player_id"], "left").withColumn("projected", F.coalesce("actual", F.lit(0.0)))
+    everyone = sinks.write_table(everyone.drop("actual"), f"{out}/scores")
+    hindsight = exact_best(everyone, 1).select("slate_id", F.col("points").alias("hindsight"))
+    joined = best.join(sums, ["source", "slate_id"]).join(hindsight, "slate_id")
+    return joined.select("slate_id", "source", "ids", "projected", "actual", "played", "hindsight")
+
+
 # -- evolutionary search -----------------------------------------------------------
 
 # Attempts for each missing lineup, tried in turn; the first is each group's own usual number.

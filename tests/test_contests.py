@@ -99,3 +99,22 @@ def test_ranked_lineups_come_in_the_order_of_the_exact_search(spark):
     exact = se.optimal_lineups(pool_df(spark, POOL_14), k=100).orderBy("rank").collect()
     players = pd.DataFrame([(i + 1, p, s, round(pts * 1e6)) for i, (_, p, s, pts) in enumerate(POOL_14)], columns=["player_id", "position", "salary", "units"])
     assert [(ids, units, salary) for ids, units, salary in co.RankedLineups(players)] == [(r.ids, r.units, r.salary) for r in exact]
+
+
+def test_repairs_equal_trying_all_lineups(spark):
+    draw = random.Random(9)
+    valid = brute_force(POOL_14, 60000)
+    broken = [(n, 1, draw.choice([-1, 3, 13]), [draw.choice([None, 99, *range(1, 15)]) for _ in range(draw.choice([8, 9, 9]))]) for n in range(25)]
+    broken += [(100, 1, -1, None), (101, 1, -1, []), (102, 1, -1, [13, 12, 11, 9, 7, 6, 5, 3, 1]), (103, 2, -1, [1, 2]), (104, 3, -1, [1])]
+    table = spark.createDataFrame(broken, "lineup_id bigint, slate_id bigint, scenario_id bigint, ids array<bigint>")
+    pool = pool_df(spark, POOL_14).unionByName(pool_df(spark, POOL_14[:5], slate_id=2))
+    got = {r.lineup_id: (r.kept, r.ids, r.points, r.salary) for r in co.repaired_lineups(table, pool).collect()}
+    want = {}
+    for lineup_id, slate_id, scenario, ids in broken:
+        if slate_id == 1:
+            shared = lambda lineup: len(set(ids or []) & set(lineup))
+            kept, points, salary, lineup = min(
+                ((shared(l), p, s, l) for p, s, l in valid if scenario not in l), key=lambda x: (-x[0], -x[1], x[2], x[3])
+            )
+            want[lineup_id] = (kept, lineup, points, salary)
+    assert got == want and got[102][0] == 9

@@ -106,3 +106,32 @@ def test_exposure_counts_repeated_lineups(spark):
     pool = spark.createDataFrame([(s, p, "same name") for s in (1, 2) for p in (1, 2, 3, 4)], "slate_id bigint, player_id bigint, nickname string")
     got = {(r.slate_id, r.player_id): (r.lineups, r.share) for r in lineups.exposure(report, pool, ("slate_id", "generation")).collect()}
     assert got == {(1, 1): (3, 1.0), (1, 2): (2, 2 / 3), (1, 3): (1, 1 / 3), (2, 1): (1, 1.0), (2, 2): (1, 1.0)}
+
+
+def test_aliases_are_suggested_for_other_spellings(spark):
+    # Made-up names; the accent of the second feed name is a mark of its own.
+    unmatched = spark.createDataFrame(
+        [(1, 1, "csv", "José O'Neal Jr.", None), (1, 2, "csv", "Twin", "x"), (1, 3, "csv", "Nobody", None), (1, 4, "csv", "...", None), (1, 5, "value", "Twin", None)],
+        "slate_id bigint, player_id bigint, feed string, nickname string, alias string",
+    )
+    names = spark.createDataFrame(
+        [("csv", 1, "JOSE ONEAL"), ("csv", 1, "José O-Neal III"), ("csv", 1, "JOSE ONEAL"), ("csv", 1, "twin"), ("csv", 2, "Nobody"), ("csv", 1, "!"), ("value", 1, "T.W.I.N."), ("csv", 1, None)],
+        "feed string, slate_id bigint, name string",
+    )
+    def suggested(nicknames):
+        listed = spark.createDataFrame([(1, n) for n in nicknames], "slate_id bigint, nickname string")
+        return {(r.player_id, r.feed): (r.candidates, r.suggested) for r in feeds.suggest_aliases(unmatched, names, listed).collect()}
+    everyone = ["José O'Neal Jr.", "Twin", "Nobody", "..."]
+    assert suggested(everyone) == {
+        (1, "csv"): (["JOSE ONEAL", "José O-Neal III"], None), (2, "csv"): (["twin"], "twin"), (5, "value"): (["T.W.I.N."], "T.W.I.N."),
+    }
+    assert suggested([*everyone, "TWIN Jr"])[2, "csv"] == (["twin"], None)
+
+
+def test_lineups_never_beat_hindsight(spark, odd_dir):
+    from rosterforge.plans import search
+
+    rows = search.lineup_backtest(spark, odd_dir).collect()
+    best = {r.slate_id: r.ids for r in search.optimal_lineups(spark, odd_dir, 1).collect()}
+    assert rows and all(r.actual <= r.hindsight + 1e-6 and len(r.ids) == 9 and r.projected > 0 for r in rows)
+    assert all(r.ids == best[r.slate_id] for r in rows if r.source == "primary")
