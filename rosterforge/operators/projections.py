@@ -120,6 +120,12 @@ def projection_report(pool: DataFrame, model: DataFrame) -> DataFrame:
     )
 
 
+def game_scores(games: DataFrame) -> DataFrame:
+    """Played games with a date and ``actual``, their fantasy points; a missing stat counts as 0."""
+    actual = fantasy_points(lambda s: F.coalesce(F.col(s), F.lit(0))).alias("actual")
+    return games.where(F.col("played") & F.col("game_date").isNotNull()).select("profile_url", "season", "row_no", "game_date", actual)
+
+
 def actual_scores(players: DataFrame, games: DataFrame) -> DataFrame:
     """``PLAYER_KEY`` and ``actual``, the fantasy points of the game each player played on the slate's date.
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterforge.config import new_run_dir
 from rosterforge.functions import keys
-from rosterforge.operators import feeds, listing, projections, registry
+from rosterforge.operators import feeds, learned, listing, projections, registry
 from rosterforge.plans.context import Inputs
 from rosterforge.sources import extract, pages, sinks
 from rosterforge.sources.tables import REGISTRY_COLUMNS
@@ -212,9 +213,7 @@ def scores_and_projections(inp: Inputs, out_dir: str) -> tuple[DataFrame, dict[s
     """
     games = inp.player_games.where(F.col("played") & (F.col("season") == inp.season))
     games = sinks.write_table(games, f"{out_dir}/games")
-    players = inp.players.select("slate_id", "player_id", "profile_url").join(
-        inp.listing.select("slate_id", "player_id", "slate_date"), ["slate_id", "player_id"]
-    ).where(F.col("profile_url").isNotNull() & F.col("slate_date").isNotNull())
+    players = dated_players(inp).where(F.col("profile_url").isNotNull() & F.col("slate_date").isNotNull())
     return projections.actual_scores(players, games), {
         "primary": (inp.primary_match, "points"),
         "csv": (inp.csv_match, "csv_points"),
@@ -224,6 +223,33 @@ def scores_and_projections(inp: Inputs, out_dir: str) -> tuple[DataFrame, dict[s
     }
 
 
+def dated_players(inp: Inputs) -> DataFrame:
+    """Registered slate players with their profile link and the slate's date."""
+    dates = inp.listing.select("slate_id", "player_id", "slate_date")
+    return inp.players.select("slate_id", "player_id", "profile_url").join(dates, ["slate_id", "player_id"])
+
+
+def learned_projections(spark: SparkSession, base_dir: str, season: int = 2018) -> DataFrame:
+    """Learn projections from one season's games and test them on every game of the next.
+
+    The trained model is written to ``model``, and its projection of every slate
+    player, from games before the slate's date, to ``projections``.
+    """
+    out = new_run_dir(spark, "learned_projections")
+    inp = Inputs(spark, base_dir)
+    games = sinks.write_table(projections.game_scores(inp.player_games), f"{out}/games")
+    learned.train(games, season).save(f"{out}/model")
+    model = PipelineModel.load(f"{out}/model")
+    # Players without a link have no games; keys of their own keep them from meeting in one task.
+    link = F.coalesce("profile_url", F.concat(F.lit("#"), F.col("player_id").cast("string")))
+    asked = dated_players(inp).withColumn("profile_url", link).withColumnRenamed("slate_date", "game_date")
+    slates = learned.with_history(games.unionByName(asked, allowMissingColumns=True)).where(F.col("slate_id").isNotNull())
+    projected = learned.predict(model, slates).select("slate_id", "player_id", F.col("predicted").alias("projected"))
+    sinks.write_table(projected, f"{out}/projections")
+    tested = learned.with_history(games.where(F.col("season") <= season + 1)).where(F.col("season") == season + 1)
+    return learned.predict(model, tested).select("profile_url", "row_no", "game_date", "actual", "predicted")
+
+
 def projection_movement(spark: SparkSession, base_dir: str) -> DataFrame:
     """How each player's primary-feed projection moved over all fetches of the day."""
     crawled = Inputs(spark, base_dir).crawl_pages

@@ -18,9 +18,10 @@ from rosterforge.functions.draws import draw_index, uniform
 from rosterforge.operators import lineups as lu
 from rosterforge.operators import projections
 from rosterforge.operators import search as se
+from rosterforge.operators.spread import score_ranges
 from rosterforge.plans.context import Inputs
 from rosterforge.plans.lineups import SavedLineups
-from rosterforge.plans.players import build_pool, scores_and_projections, sync_and_write_registry, with_feed_aliases, write_projection_report
+from rosterforge.plans.players import build_pool, dated_players, scores_and_projections, sync_and_write_registry, with_feed_aliases, write_projection_report
 from rosterforge.sources import sinks
 
 EVOLUTION = {"size": 10000, "generations": 50, "survival": 0.25, "mutation": 0.20, "inversion": 0.05}
@@ -88,6 +89,17 @@ def optimal_lineups(spark: SparkSession, base_dir: str, k: int = 10) -> DataFram
     return best.select("slate_id", "rank", "ids", "points", "salary")
 
 
+def lineup_score_range(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """How low and how high the k best lineups of each slate may score, as their members' games varied so far."""
+    out = new_run_dir(spark, "lineup_score_range")
+    inp = Inputs(spark, base_dir)
+    pool = staged_pool(inp.pool(), out)
+    best = sinks.write_table(exact_best(pool, k).select("slate_id", "rank", "ids"), f"{out}/best")
+    games = projections.game_scores(inp.player_games.where(F.col("season") == inp.season))
+    players = dated_players(inp).join(pool.select("slate_id", "player_id", "projected"), ["slate_id", "player_id"])
+    return score_ranges(best, players, games)
+
+
 def leave_one_out(pool: DataFrame, out_dir: str, cap: int = lu.SALARY_CAP) -> DataFrame:
     """For each slate's best lineup and each of its players, the best lineup without that player.
 
