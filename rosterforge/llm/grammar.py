@@ -79,7 +79,7 @@ def compress(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray
         if not len(frequent):
             break
         # A slot names one frequent pair; another one in it gets its turn in the next round.
-        named = np.zeros(SLOTS, np.int64)
+        named = np.zeros(SLOTS, np.int32)
         named[((frequent * MIX) >> np.int64(64 - SLOT_BITS)) & (SLOTS - 1)] = np.arange(len(frequent))
         place = named[slot]
         found = np.flatnonzero(frequent[place] == pairs)
@@ -89,7 +89,9 @@ def compress(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray
         found = found[nth % 2 == 0]
         if len(found) < LEAST_GAIN * len(symbols):
             break
-        used, symbol = np.unique(place[found], return_inverse=True)
+        rule = place[found]
+        is_used = np.bincount(rule, minlength=len(frequent)) > 0
+        used, symbol = np.flatnonzero(is_used), (np.cumsum(is_used) - 1)[rule]
         pair = np.stack([frequent[used] >> 32, frequent[used] & 0xFFFFFFFF], axis=1)
         size = np.concatenate(lengths)
         rules.append(pair)
