@@ -26,7 +26,7 @@ SHARD_IDS = 1_000_000
 # Equal words of a slice are encoded once, so larger slices take less time and more memory.
 SLICE_BYTES = 16_000_000
 SHARD = (
-    "part int, start bigint, tokens bigint, doc_ids array<bigint>, doc_symbols array<int>, "
+    "part int, start bigint, tokens bigint, first_id bigint, last_id bigint, doc_ids array<bigint>, doc_symbols array<int>, "
     "base int, rules binary, rule_lengths binary, symbols binary"
 )
 
@@ -55,6 +55,7 @@ def write_tokens(docs: DataFrame, vocabulary_path: str, dest: str, end_id: int,
             symbols, own, grammar = compress(np.frombuffer(b"".join(held), "<u4"), sizes)
             row = {
                 "part": part, "start": start, "tokens": int(sizes.sum()), "doc_ids": names, "doc_symbols": own.tolist(),
+                "first_id": next((n for n in names if n is not None), None), "last_id": names[-1],  # nulls come first
                 "base": grammar.base, "rules": _u4(grammar.rules), "rule_lengths": _u4(grammar.lengths), "symbols": _u4(symbols),
             }
             return pa.RecordBatch.from_pylist([row], SHARD_ARROW)
@@ -76,12 +77,39 @@ def write_tokens(docs: DataFrame, vocabulary_path: str, dest: str, end_id: int,
 
 
 SHARD_ARROW = pa.schema([
-    ("part", pa.int32()), ("start", pa.int64()), ("tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
-    ("doc_symbols", pa.list_(pa.int32())), ("base", pa.int32()), ("rules", pa.binary()), ("rule_lengths", pa.binary()),
+    ("part", pa.int32()), ("start", pa.int64()), ("tokens", pa.int64()), ("first_id", pa.int64()), ("last_id", pa.int64()),
+    ("doc_ids", pa.list_(pa.int64())), ("doc_symbols", pa.list_(pa.int32())), ("base", pa.int32()), ("rules", pa.binary()), ("rule_lengths", pa.binary()),
     ("symbols", pa.binary()),
 ])
 
 
+def _grammar(row: dict) -> tuple[Grammar, np.ndarray]:
+    """The grammar of a shard and its symbols."""
+    rules, lengths, symbols = (np.frombuffer(row[c], "<u4").astype(np.int64) for c in ("rules", "rule_lengths", "symbols"))
+    return Grammar(row["base"], rules.reshape(-1, 2), lengths), symbols
+
+
+def read_span(spark: SparkSession, path: str, doc_id: int, start: int = 0, stop: int | None = None) -> DataFrame:
+    """Ids ``start`` to ``stop`` of one document, its end id included: ``doc_id`` and ``ids`` (binary, 32-bit).
+
+    Only shards whose range of ids holds the document are read, and of those only
+    the symbols that the span lies in are expanded.  A document that was stored
+    several times gives several rows, an unknown one none.
+    """
+    shards = spark.read.schema(SHARD).parquet(path).where(F.lit(doc_id).between(F.col("first_id"), F.col("last_id")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in (r for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
+                grammar, symbols = _grammar(row)
+                ends = np.cumsum(row["doc_symbols"])
+                spans = [symbols[ends[i] - row["doc_symbols"][i]:ends[i]] for i, name in enumerate(row["doc_ids"]) if name == doc_id]
+                found = [_u4(grammar.ids_between(own, start, 2**62 if stop is None else stop)) for own in spans]
+                yield pa.RecordBatch.from_arrays([pa.array([doc_id] * len(found), pa.int64()), pa.array(found, pa.binary())], names=["doc_id", "ids"])
+
+    return shards.mapInArrow(run, "doc_id bigint, ids binary")
+
+
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """The stored documents: ``doc_id``, ``start`` (all ids stored before it) and ``ids`` (binary, 32-bit)."""
     shards = spark.read.schema(SHARD).parquet(path)
@@ -93,8 +121,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in (r for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
-                rules, lengths, symbols = (np.frombuffer(row[c], "<u4").astype(np.int64) for c in ("rules", "rule_lengths", "symbols"))
-                grammar = Grammar(row["base"], rules.reshape(-1, 2), lengths)
+                grammar, symbols = _grammar(row)
                 at, start, out = 0, row["before"] + row["start"], []
                 for doc_id, own in zip(row["doc_ids"], row["doc_symbols"]):
                     ids = _u4(grammar.expand(symbols[at:at + own]))
