@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from rosterforge.functions import cells
 from rosterforge.plans.context import Inputs
 from rosterforge.plans.crawl import INGEST_TABLES, ingest_crawl
 from rosterforge.sources import extract
@@ -24,3 +25,20 @@ def test_an_incremental_rerun_equals_a_full_run(spark, odd_dir, tmp_path):
     direct = extract.extract_player_games(crawled)
     assert spark.read.parquet(f"{folder}/whole/player_games").select(*direct.columns).exceptAll(direct).isEmpty()
     assert spark.read.parquet(f"{folder}/second/bodies").count() < spark.read.parquet(f"{folder}/whole/bodies").count()
+
+
+def test_each_page_is_cleaned_once(spark, small_dir):
+    crawled = Inputs(spark, small_dir).crawl_pages
+    for extractor in (extract.extract_player_games, extract.extract_team_games, extract.extract_directory):
+        plan = extractor(crawled)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("<!--") == 1
+
+
+def test_a_stat_is_taken_from_its_own_cell(spark):
+    # Made-up row: the attribute also stands in a header cell, in text and in an unclosed cell.
+    row = '<tr><th data-stat="pts">PTS</th>data-stat="pts"<td class="x" data-stat="pts" id="a">7</td><td data-stat="pts">8</td><td data-stat="ast">9'
+    found = spark.createDataFrame([(row,)], "row string").select(
+        *[cells.attr_cell("row", "td", "data-stat", s) for s in ("pts", "ast", "reb")],
+        *[cells.has_attr_cell("row", "td", "data-stat", s) for s in ("pts", "ast", "reb")],
+    )
+    assert tuple(found.first()) == ("7", "", "", True, True, False)
