@@ -6,14 +6,12 @@ together; a search *group* is ``(slate_id, scenario_id)``, where a scenario
 leaves one player out of the slate's pool (``scenario_id`` is that player_id,
 or -1 for the full pool).
 
-Exact search (``optimal_lineups``) adds one position at a time and keeps, per
-group and salary, only the ``k`` best partial lineups.  That is exact because
-each player has one position: partial lineups with equal salary have the same
-completions, and positions are added in slot order so the id tie-break agrees.
-Before pairing players of a two-slot position, each (position, salary) bucket is
-cut to its ``k + 1`` best players, which is also exact: a player with ``k + 1``
-better players of the same price can always be swapped for one of them.  So the
-pairs formed per position are bounded by the number of distinct salaries, not by
+Exact search (``optimal_lineups``) solves each group in one task, adding one
+position at a time.  A partial lineup is dropped once ``k`` better ones cost no
+more: whatever completes it completes those as well.  That is exact because each
+player has one position, and positions are added in slot order so the id tie-break
+agrees.  Before grouping, each (position, salary) bucket is cut to the players that
+can matter, so a group's size is bounded by the number of distinct salaries, not by
 how many players are listed.
 
 Evolutionary search keeps lineups as rows.  Every draw is a hash of the seed and
@@ -24,8 +22,11 @@ and lets a stopped search resume.
 
 from __future__ import annotations
 
+import heapq
 from functools import lru_cache, reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +38,8 @@ GROUP = ("slate_id", "scenario_id")
 PLAYER_ARRAYS = ("player_ids", "salaries", "units_each")
 # Breeding attempts are dealt to tasks in chunks of this many.
 CHUNK = 2000
+# Pairs of partial lineups that the exact search compares at once, which bounds a task's memory.
+PAIRS_AT_ONCE = 1_000_000
 # Breeding attempts for each missing lineup as long as none are known, and for those the last generation needed.
 FIRST_FACTOR, USUAL_MARGIN = 4.0, 1.15
 
@@ -121,37 +124,53 @@ def cheapest_salary(pool: DataFrame, groups: DataFrame, spec=SPEC) -> DataFrame:
 # Exact k-best lineups
 # ----------------------------------------------------------------------------
 
-def _block(pool: DataFrame, group: tuple[str, ...], position: str, slots: int, k: int) -> DataFrame:
-    """All ways to fill one position's slots, reduced to the k best per salary."""
-    cand = pool.where(F.col("position") == position).select(
-        *group, "player_id", F.col("salary").cast("long").alias("salary"), point_units("projected").alias("units")
-    )
-    bucket = Window.partitionBy(*group, "salary").orderBy(F.col("units").desc(), F.col("player_id").asc())
-    cand = cand.withColumn("r", F.row_number().over(bucket)).where(F.col("r") <= k + slots - 1).drop("r")
-    if slots == 1:
-        combos = cand.select(*group, F.array("player_id").alias("ids"), "salary", "units")
-    elif slots == 2:
-        a = cand.alias("a")
-        b = cand.alias("b")
-        cond = [F.col(f"a.{g}") == F.col(f"b.{g}") for g in group] + [F.col("a.player_id") < F.col("b.player_id")]
-        combos = a.join(b, cond).select(
-            *[F.col(f"a.{g}").alias(g) for g in group],
-            F.array(F.col("a.player_id"), F.col("b.player_id")).alias("ids"),
-            (F.col("a.salary") + F.col("b.salary")).alias("salary"),
-            (F.col("a.units") + F.col("b.units")).alias("units"),
-        )
-    else:
-        raise ValueError("positions with more than two slots are not supported")
-    return _best_per_salary(combos, group, k)
-
-
-def _best_per_salary(partials: DataFrame, group: tuple[str, ...], k: int) -> DataFrame:
-    w = Window.partitionBy(*group, "salary").orderBy(F.col("units").desc(), F.col("ids").asc())
-    return partials.withColumn("r", F.row_number().over(w)).where(F.col("r") <= k).drop("r")
-
+def _leading(salary: np.ndarray, units: np.ndarray, order: np.ndarray, k: int) -> np.ndarray:
+    """Places of the entries that fewer than ``k`` better ones undercut or match in salary, best first.
 
-def _min_salaries(blocks: list[DataFrame], group: tuple[str, ...]) -> list[DataFrame]:
-    return [b.groupBy(*group).agg(F.min("salary").alias("min_salary")) for b in blocks]
+    Better means more units, then a lower salary, then a smaller ``order``.
+    """
+    ranked = np.lexsort((order, salary, -units))
+    kept, cheapest, limit = [], [], np.inf
+    for place, cost in zip(ranked.tolist(), salary[ranked].tolist()):
+        if cost < limit:
+            kept.append(place)
+            (heapq.heappush if len(cheapest) < k else heapq.heappushpop)(cheapest, -cost)
+            limit = -cheapest[0] if len(cheapest) == k else np.inf
+    return np.array(kept, dtype=np.int64)
+
+
+def _id_order(ids: np.ndarray) -> np.ndarray:
+    """The place of each row of ``ids`` in their lexicographic order."""
+    order = np.empty(len(ids), dtype=np.int64)
+    order[np.lexsort(ids.T[::-1])] = np.arange(len(ids))
+    return order
+
+
+def _extend(partial: tuple, block: tuple, room: int, k: int) -> tuple:
+    """Every pairing of two sets of partial lineups (salary, units, ids) within ``room``, without those that can't lead."""
+    (s1, u1, ids1), (s2, u2, ids2) = partial, block
+    o1, o2 = _id_order(ids1), _id_order(ids2)
+    a = b = np.empty(0, dtype=np.int64)
+    step = max(1, PAIRS_AT_ONCE // max(1, len(s2)))
+    for start in range(0, len(s1), step):
+        i, j = np.nonzero(s1[start:start + step, None] + s2 <= room)
+        a, b = np.concatenate([a, i + start]), np.concatenate([b, j])
+        best = _leading(s1[a] + s2[b], u1[a] + u2[b], o1[a] * len(s2) + o2[b], k)
+        a, b = a[best], b[best]
+    return s1[a] + s2[b], u1[a] + u2[b], np.hstack([ids1[a], ids2[b]])
+
+
+def _position_block(players: pd.DataFrame, slots: int, k: int) -> tuple:
+    """The ways to fill one position's slots (salary, units, ids), without those that can't lead."""
+    salary, units, ids = (players[c].to_numpy(np.int64) for c in ("salary", "units", "player_id"))
+    useful = _leading(salary, units, ids, k + slots - 1)
+    useful = useful[np.argsort(ids[useful], kind="stable")]
+    salary, units, ids = salary[useful], units[useful], ids[useful, None]
+    if slots == 2:
+        a, b = np.nonzero(ids < ids.T)
+        salary, units, ids = salary[a] + salary[b], units[a] + units[b], np.hstack([ids[a], ids[b]])
+    best = _leading(salary, units, _id_order(ids), k)
+    return salary[best], units[best], ids[best]
 
 
 def optimal_lineups(pool: DataFrame, group: tuple[str, ...] = ("slate_id",), k: int = 10, cap: int = SALARY_CAP, spec=SPEC) -> DataFrame:
@@ -161,44 +180,34 @@ def optimal_lineups(pool: DataFrame, group: tuple[str, ...] = ("slate_id",), k:
     Returns ``group``, rank, ids (slot order, ascending within a position),
     points, salary and units.
     """
-    blocks = [_block(pool, group, pos, n, k) for pos, n in spec]
-    mins = _min_salaries(blocks, group)
-    # Cheapest completion of the positions still to add, per group.
-    rest = []
-    for i in range(len(blocks)):
-        later = mins[i + 1:]
-        if not later:
-            rest.append(None)
-            continue
-        acc = later[0].withColumnRenamed("min_salary", "rest")
-        for m in later[1:]:
-            acc = acc.join(m, list(group)).select(*group, (F.col("rest") + F.col("min_salary")).alias("rest"))
-        rest.append(acc)
-
-    partial = blocks[0]
-    if rest[0] is not None:
-        partial = partial.join(rest[0], list(group)).where(F.col("salary") + F.col("rest") <= cap).drop("rest")
-    for i in range(1, len(blocks)):
-        nxt = blocks[i].select(*group, F.col("ids").alias("ids2"), F.col("salary").alias("salary2"), F.col("units").alias("units2"))
-        joined = partial.join(nxt, list(group))
-        budget = F.lit(cap)
-        if rest[i] is not None:
-            joined = joined.join(rest[i], list(group))
-            budget = budget - F.col("rest")
-        joined = joined.where(F.col("salary") + F.col("salary2") <= budget)
-        partial = _best_per_salary(
-            joined.select(
-                *group,
-                F.concat("ids", "ids2").alias("ids"),
-                (F.col("salary") + F.col("salary2")).alias("salary"),
-                (F.col("units") + F.col("units2")).alias("units"),
-            ),
-            group,
-            k,
-        )
-    w = Window.partitionBy(*group).orderBy(*lineup_order(tie=None))
-    ranked = partial.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-    return ranked.select(*group, "rank", "ids", units_to_points("units").alias("points"), "salary", "units")
+    if any(slots > 2 for _, slots in spec):
+        raise ValueError("positions with more than two slots are not supported")
+
+    def solve(key: tuple, players: pd.DataFrame) -> pd.DataFrame:
+        blocks = [_position_block(players[players["position"] == position], slots, k) for position, slots in spec]
+        found = blocks[0]
+        full = all(len(salary) for salary, _, _ in blocks)
+        for i, block in enumerate(blocks[1:], 1) if full else ():
+            # What the positions still to add cost at least.
+            rest = sum(int(salary.min()) for salary, _, _ in blocks[i + 1:])
+            found = _extend(found, block, cap - rest, k)
+        fits = (found[0] <= cap) & full
+        salary, units, ids = (part[fits][:k] for part in found)
+        best = pd.DataFrame({"rank": np.arange(1, len(salary) + 1), "ids": pd.Series(list(ids), dtype=object), "salary": salary, "units": units})
+        return best.assign(**dict(zip(group, key)))[[*group, "rank", "ids", "salary", "units"]]
+
+    players = pool.select(
+        *group, "player_id", "position", F.col("salary").cast("long").alias("salary"), point_units("projected").alias("units")
+    ).dropna()
+    bucket = Window.partitionBy(*group, "position", "salary").orderBy(F.col("units").desc(), F.col("player_id").asc())
+    useful = players.withColumn("r", F.row_number().over(bucket)).where(F.col("r") <= k + 1).drop("r")
+    # A pool is small but takes a while to solve, so the groups are dealt to all tasks whatever their size.
+    tasks = int(pool.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    schema = ", ".join(f"`{g}` {pool.schema[g].dataType.simpleString()}" for g in group)
+    solved = useful.repartition(tasks, *group).groupBy(*group).applyInPandas(
+        solve, f"{schema}, rank int, ids array<bigint>, salary bigint, units bigint"
+    )
+    return solved.select(*group, "rank", "ids", units_to_points("units").alias("points"), "salary", "units")
 
 
 def leave_one_out_pools(pool: DataFrame, best: DataFrame) -> DataFrame:

@@ -56,6 +56,11 @@ def test_known_pool_best_lineups(spark):
     assert sum(1 for r in got if r["salary"] == 60000) == 4
 
 
+def test_a_slate_is_searched_in_one_pass_over_its_pool(spark):
+    plan = se.optimal_lineups(pool_df(spark, POOL_14), k=3)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan, "partial lineups are not paired as rows of the session"
+
+
 def test_infeasible_cap_gives_no_rows(spark):
     assert se.optimal_lineups(pool_df(spark, POOL_14), ("slate_id",), k=5, cap=45999).count() == 0
     assert se.optimal_lineups(pool_df(spark, POOL_14), ("slate_id",), k=5, cap=46000).count() == 1
