@@ -48,9 +48,12 @@ def run_registry_stream(
     directory: DataFrame,
     primary_feed: DataFrame,
     out_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
 ) -> DataFrame:
-    """Sync the registry over every listing file now in ``source_dir``; return the final registry."""
+    """Sync the registry over every listing file now in ``source_dir``; return the final registry.
+
+    ``files_per_batch`` limits a micro-batch; None syncs all new listings together.
+    """
     snapshots = f"{out_dir}/snapshots"
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -63,7 +66,10 @@ def run_registry_stream(
         registry.check_unique(synced)
         sinks.write_table(synced, f"{snapshots}/{batch_id:08d}-{uuid.uuid4().hex[:8]}")
 
-    stream = spark.readStream.schema(listing_schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    reader = spark.readStream.schema(listing_schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(source_dir)
     query = (
         stream.writeStream.foreachBatch(process)
         .option("checkpointLocation", f"{out_dir}/_progress")
