@@ -23,21 +23,23 @@ and lets a stopped search resume.
 from __future__ import annotations
 
 import heapq
-from functools import lru_cache, reduce
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rosterforge.functions.draws import draw_index, uniform
+from rosterforge.functions.draws import draw_index, draw_indices, draw_key, uniform, uniforms, with_key
 from rosterforge.functions.scoring import point_units, units_to_points
-from rosterforge.operators.lineups import SALARY_CAP, SLOTS, SPEC, evaluate, lineup_order
+from rosterforge.operators.lineups import SALARY_CAP, SLOTS, SPEC, lineup_order
 
 GROUP = ("slate_id", "scenario_id")
 PLAYER_ARRAYS = ("player_ids", "salaries", "units_each")
 # Breeding attempts are dealt to tasks in chunks of this many.
-CHUNK = 2000
+CHUNK = 10_000
 # Pairs of partial lineups that the exact search compares at once, which bounds a task's memory.
 PAIRS_AT_ONCE = 1_000_000
 # Breeding attempts for each missing lineup as long as none are known, and for those the last generation needed.
@@ -74,35 +76,59 @@ def _draw_from(arr: Column, u: Column) -> Column:
     return F.when(F.size(arr) > 0, F.try_element_at(arr, draw_index(u, F.size(arr)) + 1))
 
 
-def _valid_generated(children: DataFrame, pools: DataFrame, cap: int, n_slots: int = len(SLOTS)) -> DataFrame:
-    """Score generated lineups (``GROUP, attempt, ids``) and keep the valid ones.
+def _numbers(column: pa.ListArray, row: int, missing: int = -2**63) -> np.ndarray:
+    """One row of a column of BIGINT arrays."""
+    return column[row].values.fill_null(missing).to_numpy(zero_copy_only=False)
 
-    Each slot's player is found by its place in the pool's arrays.  A slot without
-    a known player makes ``units`` NULL, which fails the check.  The arrays are
-    joined only after ``ids`` is built, and validity is one CASE expression over
-    both sides.  The optimizer can then neither split off the checks that read
-    only ``ids`` nor push them below the projection that builds ``ids``, which
-    would copy every slot's draw into the filter.
+
+def _generated(chunks: DataFrame, make: Callable[[dict, np.ndarray], np.ndarray | None], cap: int, kept: Sequence[str] = ()) -> DataFrame:
+    """The valid ones of the lineups that ``make`` generates, scored.
+
+    Each row of ``chunks`` stands for the attempts ``first`` to ``last`` of a
+    group, with its pool and whatever ``make`` needs: it takes the row's arrays
+    and numbers by name, and the attempts, and returns each attempt's ids, one
+    column for each slot, or None if a slot can't be filled.  A valid lineup has
+    nine different players of the pool and costs at most ``cap``.
     """
-    places, totals, ok, points = _validity_columns(cap, n_slots)
-    scored = children.join(pools.select(*GROUP, *PLAYER_ARRAYS), list(GROUP))
-    scored = scored.select(*children.columns, "salaries", "units_each", *places).select(*children.columns, *totals)
-    return scored.where(ok).withColumn("points", points)
-
-
-@lru_cache(maxsize=4)
-def _validity_columns(cap: int, n_slots: int) -> tuple[list[Column], list[Column], Column, Column]:
-    """Each slot's place in the pool, the lineup's sums, whether it is valid, and its points."""
-    total = lambda array: reduce(Column.__add__, [F.get(array, F.col(f"at{i}").cast("int") - 1) for i in range(n_slots)])
-    ok = F.when(
-        (F.size("ids") == n_slots)
-        & (F.size(F.array_distinct("ids")) == n_slots)
-        & F.col("units").isNotNull()
-        & (F.col("salary") <= cap),
-        F.lit(True),
-    ).otherwise(F.lit(False))
-    places = [F.array_position("player_ids", F.try_element_at("ids", F.lit(i + 1))).alias(f"at{i}") for i in range(n_slots)]
-    return places, [total("units_each").alias("units"), total("salaries").alias("salary")], ok, units_to_points("units")
+    own = [*GROUP, *kept]
+    schema = T.StructType([*[chunks.schema[c] for c in own], *T.StructType.fromDDL("attempt bigint, ids array<bigint>, units bigint, salary bigint")])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                values = {
+                    name: _numbers(column, row) if pa.types.is_list(column.type) else column[row].as_py()
+                    for name, column in zip(batch.schema.names, batch.columns) if name not in PLAYER_ARRAYS
+                }
+                attempts = np.arange(values["first"], values["last"] + 1)
+                ids = make(values, attempts)
+                if ids is None:
+                    continue
+                # A player without a salary or points fits no lineup.
+                players, cost, units = (_numbers(batch.column(name), row, missing) for name, missing in zip(PLAYER_ARRAYS, (-2**63, 2**50, -2**63)))
+                cost = np.where(units == -2**63, 2**50, cost)
+                known, place = np.unique(players, return_index=True)
+                at = np.minimum(np.searchsorted(known, ids), len(known) - 1)
+                ordered = np.sort(ids, axis=1)
+                at, found = place[at], known[at] == ids
+                salary = cost[at].sum(axis=1)
+                ok = found.all(axis=1) & (ordered[:, 1:] != ordered[:, :-1]).all(axis=1) & (salary <= cap)
+                n = int(ok.sum())
+                lists = pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * ids.shape[1], ids[ok].ravel())
+                columns = [batch.column(c).take(pa.array([row] * n, pa.int64())) for c in own]
+                columns += [pa.array(attempts[ok]), lists, pa.array(units[at][ok].sum(axis=1)), pa.array(salary[ok])]
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    return chunks.mapInArrow(run, schema).withColumn("points", units_to_points("units"))
+
+
+def _attempt_chunks(groups: DataFrame, budget: Column) -> DataFrame:
+    """Each group's row once for every CHUNK of its attempts ``1..budget``, dealt to all tasks."""
+    tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    budget = budget.cast("long")
+    starts = F.when(budget > 0, F.sequence(F.lit(1).cast("long"), budget, F.lit(CHUNK).cast("long")))
+    chunks = groups.select("*", F.explode(starts).alias("first"))
+    return chunks.withColumn("last", F.least(F.col("first") + (CHUNK - 1), budget)).repartition(tasks, *GROUP, "first")
 
 
 def cheapest_salary(pool: DataFrame, groups: DataFrame, spec=SPEC) -> DataFrame:
@@ -220,27 +246,6 @@ def leave_one_out_pools(pool: DataFrame, best: DataFrame) -> DataFrame:
 # Evolutionary search steps
 # ----------------------------------------------------------------------------
 
-def attempt_rows(groups: DataFrame, start: int, end: int, extra: tuple[str, ...] = ()) -> DataFrame:
-    """One row per group and attempt number in ``[start, end]``, spread over partitions.
-
-    Attempts are hashed on ``(group, attempt)`` so that a group's attempts run in
-    parallel however few groups there are.
-    """
-    rows = groups.select(*GROUP, *extra, F.explode(F.sequence(F.lit(start).cast("long"), F.lit(end).cast("long"))).alias("attempt"))
-    return rows.repartition(*GROUP, "attempt")
-
-
-def draw_lineups(attempts: DataFrame, pools: DataFrame, seed: int, purpose: str, key_cols: tuple[str, ...], slots=SLOTS) -> DataFrame:
-    """Draw every slot uniformly, with replacement, from its position's pool."""
-    pos_cols = [c for c in pools.columns if c.startswith("pos_")]
-    df = attempts.join(pools.select(*GROUP, *pos_cols), list(GROUP))
-    ids = [
-        _draw_from(F.col(f"pos_{pos}"), uniform(seed, purpose, *key_cols, "attempt", i))
-        for i, pos in enumerate(slots)
-    ]
-    return df.select(*GROUP, "attempt", F.array(*ids).alias("ids"))
-
-
 def sample_lineups(
     pools: DataFrame,
     size: int,
@@ -256,10 +261,17 @@ def sample_lineups(
     attempt budget that is large enough, and a group short of ``size`` shows
     that the budget was too small.
     """
-    budget = attempts if attempts is not None else size * 4
-    key_cols = ("slate_id", "scenario_id", F.lit(generation))
-    drawn = draw_lineups(attempt_rows(pools.select(*GROUP), 1, budget), pools, seed, "sample", key_cols)
-    valid = _valid_generated(drawn, pools, cap).select(*GROUP, "attempt", "ids", "units", "points", "salary")
+    budget = F.lit(attempts if attempts is not None else size * 4)
+    keyed = pools.withColumn("sample", draw_key(seed, "sample", *GROUP, generation))
+
+    def draw(group: dict, attempts: np.ndarray) -> np.ndarray | None:
+        own = with_key(np.array([group["sample"]]).astype(np.uint64), attempts)
+        pool = [group[f"pos_{pos}"] for pos in SLOTS]
+        if not all(len(players) for players in pool):
+            return None
+        return np.stack([players[draw_indices(with_key(own, i), len(players))] for i, players in enumerate(pool)], axis=1)
+
+    valid = _generated(_attempt_chunks(keyed, budget), draw, cap)
     w = Window.partitionBy(*GROUP).orderBy("attempt")
     numbered = valid.withColumn("lineup_no", F.row_number().over(w).cast("long")).where(F.col("lineup_no") <= size)
     return numbered.select(*GROUP, "lineup_no", "ids", "units", "points", "salary")
@@ -316,23 +328,7 @@ def invert_ids(ids: Column, rate: float, seed: int, keys: tuple, spec=SPEC) -> C
     return F.array(*_inverted_slots(current, rate, seed, keys, spec))
 
 
-@lru_cache(maxsize=4)
-def _offspring_columns(seed: int, mutation: float, inversion: float) -> tuple[list[Column], list[Column], list[Column], Column]:
-    """The expressions of each breeding step: parents, crossed slots, mutated slots and the child's ids.
-
-    They are the same in every generation, and putting them together takes longer
-    than breeding a small population, so they are kept.
-    """
-    keys, n = ("slate_id", "scenario_id", "generation", "attempt"), len(SLOTS)
-    drawn = lambda purpose: F.get("survivors", draw_index(uniform(seed, purpose, *keys), F.size("survivors")))
-    named = lambda letter, slots: [c.alias(f"{letter}{i}") for i, c in enumerate(slots)]
-    slots = lambda letter: [F.col(f"{letter}{i}") for i in range(n)]
-    return (
-        [drawn("parent-a").alias("ids_a"), drawn("parent-b").alias("ids_b")],
-        named("c", _crossed_slots(F.col("ids_a"), F.col("ids_b"), seed, keys, n)),
-        named("m", _mutated_slots(slots("c"), mutation, seed, keys)),
-        F.array(*_inverted_slots(slots("m"), inversion, seed, keys)).alias("ids"),
-    )
+BREEDING_DRAWS = ("parent-a", "parent-b", "cross", "mutate", "mutate-draw", "invert")
 
 
 def breed(
@@ -348,29 +344,34 @@ def breed(
 
     ``parents`` has one row per group: ``GROUP``, ``generation`` (the one being
     bred, so groups at different generations breed in the same job), ``size``,
-    ``survivors`` (their ids arrays by rank) and ``budget``.  That row goes to
-    every task that breeds a chunk of the group's attempts, so parents are looked
-    up and never joined.  Two are drawn by rank (possibly the same one), crossed
-    slot by slot, then mutated and inverted.  Each step is its own projection of
-    nine slot columns, so no step's expression is copied into the next.
+    ``survivors`` (their ids by rank, one after the other) and ``budget``.  That row
+    goes to every task that breeds a chunk of the group's attempts, so parents are
+    looked up and never joined.  Two are drawn by rank (possibly the same one),
+    crossed slot by slot, then mutated and inverted, all attempts of a chunk at once.
     """
-    tasks = int(parents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pos_cols = [c for c in pools.columns if c.startswith("pos_")]
-    last_chunk = F.floor((F.col("budget") - 1) / CHUNK)
-    chunks = parents.where(F.col("budget") > 0).join(pools.select(*GROUP, *pos_cols), list(GROUP)).select(
-        *GROUP, "generation", "size", "survivors", "budget", *pos_cols, F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)).alias("chunk")
-    ).repartition(tasks, *GROUP, "chunk")
-    first = F.col("chunk") * CHUNK
-    attempts = chunks.select(
-        *GROUP, "generation", "size", "survivors", *pos_cols,
-        F.explode(F.sequence(first + 1, F.least(first + CHUNK, F.col("budget")))).alias("attempt"),
-    )
-    pairs, crossed, mutated, ids = _offspring_columns(seed, mutation, inversion)
-    own = (*GROUP, "generation", "size", "attempt")
-    children = attempts.select(*own, *pos_cols, *pairs).select(*own, *pos_cols, *crossed).select(*own, *mutated).select(*own, ids)
-    return _valid_generated(children, pools, cap).select(
-        *GROUP, "generation", "size", "attempt", "ids", "units", "points", "salary"
-    )
+    keys = [draw_key(seed, purpose, *GROUP, "generation").alias(purpose) for purpose in BREEDING_DRAWS]
+
+    def children(group: dict, attempts: np.ndarray) -> np.ndarray:
+        own = {purpose: with_key(np.array([group[purpose]]).astype(np.uint64), attempts) for purpose in BREEDING_DRAWS}
+        survivors = group["survivors"].reshape(-1, len(SLOTS))
+        if not len(survivors):
+            return None
+        a, b = (survivors[draw_indices(own[purpose], len(survivors))] for purpose in ("parent-a", "parent-b"))
+        ids = np.empty_like(a)
+        for i, position in enumerate(SLOTS):
+            ids[:, i] = np.where(uniforms(with_key(own["cross"], i)) < 0.5, a[:, i], b[:, i])
+            players = group[f"pos_{position}"]
+            if len(players):
+                drawn = players[draw_indices(with_key(own["mutate-draw"], i), len(players))]
+                ids[:, i] = np.where(uniforms(with_key(own["mutate"], i)) < mutation, drawn, ids[:, i])
+        for position, slots in SPEC:
+            if slots == 2:
+                at, swap = SLOTS.index(position), uniforms(with_key(own["invert"], position)) < inversion
+                ids[swap, at], ids[swap, at + 1] = ids[swap, at + 1], ids[swap, at]
+        return ids
+
+    groups = parents.join(pools, list(GROUP)).select("*", *keys)
+    return _generated(_attempt_chunks(groups, F.col("budget")), children, cap, ("generation", "size"))
 
 
 def rank_population(population: DataFrame, tie: str = "lineup_no") -> DataFrame:
@@ -418,7 +419,7 @@ def next_generation(
         F.first("size").cast("long").alias("size"),
         F.max(bred.cast("long")).alias("bred"),
         F.array_sort(F.collect_list(F.when(survives, F.struct("rank", "ids")))).alias("s"),
-    ).select(*GROUP, "generation", "size", "bred", F.col("s.ids").alias("survivors"), (F.col("size") - F.size("s")).alias("needed"))
+    ).select(*GROUP, "generation", "size", "bred", F.flatten("s.ids").alias("survivors"), (F.col("size") - F.size("s")).alias("needed"))
     usual = F.coalesce(F.col("bred") * USUAL_MARGIN, F.col("needed") * FIRST_FACTOR)
     budget = F.when(F.col("needed") > 0, F.ceil(F.greatest(usual, F.col("needed") * F.lit(factor)))).otherwise(0)
     offspring = breed(groups.withColumn("budget", budget.cast("long")), pools, seed=seed, mutation=mutation, inversion=inversion, cap=cap)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from rosterforge.functions import cells, keys, scoring
+from rosterforge.functions import cells, draws, keys, scoring
 from rosterforge.operators import listing, projections
 from rosterforge.sources.pages import current_page_bodies
 from rosterforge.sources.tables import read_crawl_pages
@@ -103,3 +103,14 @@ def test_feed_address_is_filtered_in_the_scan(spark, small_dir, capsys):
     current_page_bodies(read_crawl_pages(spark, small_dir), "primary_feed").explain("formatted")
     pushed = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line]
     assert len(pushed) == 2 and all("EqualTo(url," in line for line in pushed)
+
+
+@pytest.mark.parametrize("last", [3, "PG"])
+def test_draws_in_numpy_are_those_of_spark(spark, last):
+    rows = spark.range(-3, 50).select(F.col("id").alias("attempt"), F.lit(7).cast("long").alias("slate_id"))
+    found = rows.select(
+        "attempt", draws.draw_key(11, "cross", "slate_id").alias("key"),
+        draws.uniform(11, "cross", "slate_id", "attempt", F.lit(last)).alias("draw"),
+    ).toPandas()
+    hashes = draws.with_key(draws.with_key(found["key"].to_numpy().astype("uint64"), found["attempt"].to_numpy()), last)
+    assert draws.uniforms(hashes).tolist() == found["draw"].tolist()
