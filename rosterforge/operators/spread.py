@@ -54,5 +54,7 @@ def score_ranges(lineups: DataFrame, players: DataFrame, games: DataFrame) -> Da
         return pd.DataFrame([{"slate_id": rows["slate_id"].iloc[0], "rank": rows["rank"].iloc[0], "mean": mean, "stddev": deviation, **found}])
 
     columns = "slate_id bigint, rank int, mean double, stddev double, " + ", ".join(f"{name} double" for name in QUANTILES)
-    ranges = scores.groupBy("slate_id", "rank").applyInPandas(spread, columns)
+    # A lineup's scores are few bytes but take a while, so the lineups are dealt to all tasks whatever their size.
+    tasks = int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = scores.repartition(tasks, "slate_id", "rank").groupBy("slate_id", "rank").applyInPandas(spread, columns)
     return lineups.select("slate_id", "rank", "ids").join(ranges, ["slate_id", "rank"])
