@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from rosterforge.config import path_exists
 from rosterforge.functions.keys import is_kind
+from rosterforge.sources.pages import spread_pages
 
 PAGE_SCHEMA = T.StructType(
     [
@@ -120,7 +121,8 @@ def _batch_writer(kind: str, extractor: Callable[[DataFrame], DataFrame], out_di
         else:
             newer = newest.select("page_id")
         pages = fetches.join(newer, "page_id", "left_semi")
-        rows = extractor(pages).select("*", *tag)
+        # A batch is often one file, which one task alone would extract.
+        rows = extractor(spread_pages(batch, pages)).select("*", *tag)
         rows.write.mode("append").partitionBy("batch_id", "attempt").parquet(row_log_path(out_dir))
         fetches.select("url", "slate_id", "fetched_at", "page_id", *tag).write.mode("append").partitionBy(
             "batch_id", "attempt"
