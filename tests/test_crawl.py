@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from rosterforge.config import EXTRACT_TASKS_KEY
 from rosterforge.functions import cells
 from rosterforge.plans.context import Inputs
 from rosterforge.plans.crawl import INGEST_TABLES, ingest_crawl
-from rosterforge.sources import extract
+from rosterforge.sources import extract, pages
 from tests.helpers import rows_of
 
 
@@ -42,3 +43,20 @@ def test_a_stat_is_taken_from_its_own_cell(spark):
         *[cells.has_attr_cell("row", "td", "data-stat", s) for s in ("pts", "ast", "reb")],
     )
     assert tuple(found.first()) == ("7", "", "", True, True, False)
+
+
+def test_pages_are_dealt_to_every_task_whatever_their_size(spark, small_dir):
+    set_before = spark.conf.get(EXTRACT_TASKS_KEY)
+    spark.conf.unset(EXTRACT_TASKS_KEY)
+    try:
+        bodies = pages.current_page_bodies(Inputs(spark, small_dir).crawl_pages, "player_log")
+        used = bodies.select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.set(EXTRACT_TASKS_KEY, set_before)
+    assert used == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_cells_of_a_row_by_their_stat():
+    # Made-up row: the attribute also stands in a header cell and in text, one cell runs into the next, one is never closed.
+    row = '<tr><th data-stat="pts">PTS</th>data-stat="pts"<td class="x" data-stat="pts" id="a">7</td><td data-stat="blk">1<td data-stat="stl">2</td><td data-stat="ast">9'
+    assert extract.stat_cells(row, ["pts", "blk", "stl", "ast", "reb"]) == ["7", '1<td data-stat="stl">2', "2", "", None]

@@ -93,3 +93,12 @@ def test_score_ranges_equal_all_combinations(spark):
         assert sum(s < value for s in sums) / len(sums) <= q + 1e-6 and sum(s <= value for s in sums) / len(sums) >= q - 1e-6
     for key, fixed in (((1, 2), 16.15), ((2, 1), 33.3)):
         assert [got[key][c] for c in ("mean", "stddev", "low", "middle", "high")] == pytest.approx([fixed, 0, fixed, fixed, fixed])
+
+
+def test_lineups_are_dealt_to_every_task_whatever_their_size(spark):
+    ranges = spread.score_ranges(
+        spark.range(200).selectExpr("id AS slate_id", "1 AS rank", "array(0L) AS ids"),
+        spark.range(200).selectExpr("id AS slate_id", "0L AS player_id", "'/p' AS profile_url", "DATE'2019-01-20' AS slate_date", "1.5D AS projected"),
+        spark.createDataFrame([], GAMES),
+    )
+    assert "RepartitionByExpression [slate_id" in ranges._jdf.queryExecution().optimizedPlan().toString()
