@@ -23,7 +23,8 @@ and lets a stopped search resume.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -34,16 +35,18 @@ from pyspark.sql import types as T
 
 from rosterforge.functions.draws import draw_index, draw_indices, draw_key, uniform, uniforms, with_key
 from rosterforge.functions.scoring import point_units, units_to_points
-from rosterforge.operators.lineups import SALARY_CAP, SLOTS, SPEC, lineup_order
+from rosterforge.operators.lineups import SALARY_CAP, SLOTS, SPEC, lineup_order, survivor_count
 
 GROUP = ("slate_id", "scenario_id")
 PLAYER_ARRAYS = ("player_ids", "salaries", "units_each")
-# Breeding attempts are dealt to tasks in chunks of this many.
+# Lineups of a group that are drawn or bred at once, which bounds a task's memory.
 CHUNK = 10_000
+MISSING = -2**63
+NEVER = 2**50
 # Pairs of partial lineups that the exact search compares at once, which bounds a task's memory.
 PAIRS_AT_ONCE = 1_000_000
-# Breeding attempts for each missing lineup as long as none are known, and for those the last generation needed.
-FIRST_FACTOR, USUAL_MARGIN = 4.0, 1.15
+# A group may breed this many attempts for each missing lineup, or a little more than its last generation took.
+MOST_ATTEMPTS, MARGIN = 50, 1.15
 
 
 # ----------------------------------------------------------------------------
@@ -76,59 +79,71 @@ def _draw_from(arr: Column, u: Column) -> Column:
     return F.when(F.size(arr) > 0, F.try_element_at(arr, draw_index(u, F.size(arr)) + 1))
 
 
-def _numbers(column: pa.ListArray, row: int, missing: int = -2**63) -> np.ndarray:
-    """One row of a column of BIGINT arrays."""
-    return column[row].values.fill_null(missing).to_numpy(zero_copy_only=False)
+def _numbers(column: pa.ListArray, row: int) -> np.ndarray:
+    """One row of a column of whole-number arrays, MISSING for NULL."""
+    return column[row].values.cast(pa.int64()).fill_null(MISSING).to_numpy(zero_copy_only=False)
 
 
-def _generated(chunks: DataFrame, make: Callable[[dict, np.ndarray], np.ndarray | None], cap: int, kept: Sequence[str] = ()) -> DataFrame:
-    """The valid ones of the lineups that ``make`` generates, scored.
+class _Players:
+    """A group's players, each named by its place in the ascending list of ids, which makes lookups cheap."""
 
-    Each row of ``chunks`` stands for the attempts ``first`` to ``last`` of a
-    group, with its pool and whatever ``make`` needs: it takes the row's arrays
-    and numbers by name, and the attempts, and returns each attempt's ids, one
-    column for each slot, or None if a slot can't be filled.  A valid lineup has
-    nine different players of the pool and costs at most ``cap``.
+    def __init__(self, group: dict):
+        self.ids, first = np.unique(group["player_ids"], return_index=True)
+        salary, units = group["salaries"][first], group["units_each"][first]
+        # A player without a salary or points fits no lineup, nor does one outside the pool, who has the last place.
+        self.salary = np.append(np.where((salary == MISSING) | (units == MISSING), NEVER, salary), NEVER)
+        self.units = np.append(units, 0)
+        self.by_slot = [self.places(group[f"pos_{position}"]) for position in SLOTS]
+
+    def places(self, ids: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.ids, ids)
+        return np.where(self.ids[np.minimum(at, len(self.ids) - 1)] == ids, at, len(self.ids)).astype(np.int32)
+
+    def first_valid(self, make: Callable[[np.ndarray], np.ndarray], wanted: int, last: int, cap: int) -> tuple[np.ndarray, ...]:
+        """The first ``wanted`` valid ones of the lineups that attempts ``1..last`` make: attempts, ids, units and salaries.
+
+        ``make`` returns the places of each attempt's players, one column for each
+        slot.  A valid lineup has nine different players and costs at most ``cap``.
+        No more attempts are made than are needed, give or take a few.
+        """
+        none = np.empty(0, np.int64)
+        found, have, start = [(none, np.empty((0, len(SLOTS)), np.int64), none, none)], 0, 1
+        while have < wanted and start <= last:
+            attempts = np.arange(start, min(start + min(CHUNK, 2 * (wanted - have) + 100) - 1, last) + 1)
+            at = make(attempts)
+            salary, ordered = self.salary[at].sum(axis=1), np.sort(at, axis=1)
+            ok = (salary <= cap) & (ordered[:, 1:] != ordered[:, :-1]).all(axis=1)
+            found.append((attempts[ok], self.ids[at[ok]], self.units[at[ok]].sum(axis=1), salary[ok]))
+            have, start = have + int(ok.sum()), start + len(attempts)
+        return tuple(np.concatenate(parts)[:wanted] for parts in zip(*found))
+
+
+def _lineups_of(groups: DataFrame, build: Callable[[dict], dict[str, np.ndarray]], columns: str) -> DataFrame:
+    """The lineups that ``build`` gives for each row of ``groups``, with their points.
+
+    It takes the row's arrays and numbers by name and returns ``columns`` by name,
+    ids with one column for each slot.
     """
-    own = [*GROUP, *kept]
-    schema = T.StructType([*[chunks.schema[c] for c in own], *T.StructType.fromDDL("attempt bigint, ids array<bigint>, units bigint, salary bigint")])
+    schema = T.StructType([*[groups.schema[c] for c in GROUP], *T.StructType.fromDDL(columns)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                values = {
+                found = build({
                     name: _numbers(column, row) if pa.types.is_list(column.type) else column[row].as_py()
-                    for name, column in zip(batch.schema.names, batch.columns) if name not in PLAYER_ARRAYS
-                }
-                attempts = np.arange(values["first"], values["last"] + 1)
-                ids = make(values, attempts)
-                if ids is None:
-                    continue
-                # A player without a salary or points fits no lineup.
-                players, cost, units = (_numbers(batch.column(name), row, missing) for name, missing in zip(PLAYER_ARRAYS, (-2**63, 2**50, -2**63)))
-                cost = np.where(units == -2**63, 2**50, cost)
-                known, place = np.unique(players, return_index=True)
-                at = np.minimum(np.searchsorted(known, ids), len(known) - 1)
-                ordered = np.sort(ids, axis=1)
-                at, found = place[at], known[at] == ids
-                salary = cost[at].sum(axis=1)
-                ok = found.all(axis=1) & (ordered[:, 1:] != ordered[:, :-1]).all(axis=1) & (salary <= cap)
-                n = int(ok.sum())
-                lists = pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * ids.shape[1], ids[ok].ravel())
-                columns = [batch.column(c).take(pa.array([row] * n, pa.int64())) for c in own]
-                columns += [pa.array(attempts[ok]), lists, pa.array(units[at][ok].sum(axis=1)), pa.array(salary[ok])]
-                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
-
-    return chunks.mapInArrow(run, schema).withColumn("points", units_to_points("units"))
-
-
-def _attempt_chunks(groups: DataFrame, budget: Column) -> DataFrame:
-    """Each group's row once for every CHUNK of its attempts ``1..budget``, dealt to all tasks."""
-    tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    budget = budget.cast("long")
-    starts = F.when(budget > 0, F.sequence(F.lit(1).cast("long"), budget, F.lit(CHUNK).cast("long")))
-    chunks = groups.select("*", F.explode(starts).alias("first"))
-    return chunks.withColumn("last", F.least(F.col("first") + (CHUNK - 1), budget)).repartition(tasks, *GROUP, "first")
+                    for name, column in zip(batch.schema.names, batch.columns)
+                })
+                n, slots = found["ids"].shape
+                found["ids"] = pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * slots, found["ids"].ravel())
+                own = [batch.column(c).take(pa.array([row] * n, pa.int64())) for c in GROUP]
+                yield pa.RecordBatch.from_arrays([*own, *[pa.array(found[c]) for c in schema.names[len(GROUP):]]], names=schema.names)
+
+    return groups.mapInArrow(run, schema).withColumn("points", units_to_points("units"))
+
+
+def _dealt(df: DataFrame) -> DataFrame:
+    """Rows dealt to all tasks by group: a group is small but takes a while to search."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *GROUP)
 
 
 def cheapest_salary(pool: DataFrame, groups: DataFrame, spec=SPEC) -> DataFrame:
@@ -199,6 +214,19 @@ def _position_block(players: pd.DataFrame, slots: int, k: int) -> tuple:
     return salary[best], units[best], ids[best]
 
 
+def best_of_players(players: pd.DataFrame, k: int, cap: int, spec=SPEC) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Salary, units and ids of the k best lineups of one pool, which holds player_id, position, salary and units."""
+    blocks = [_position_block(players[players["position"] == position], slots, k) for position, slots in spec]
+    found = blocks[0]
+    full = all(len(salary) for salary, _, _ in blocks)
+    for i, block in enumerate(blocks[1:], 1) if full else ():
+        # What the positions still to add cost at least.
+        rest = sum(int(salary.min()) for salary, _, _ in blocks[i + 1:])
+        found = _extend(found, block, cap - rest, k)
+    fits = (found[0] <= cap) & full
+    return tuple(part[fits][:k] for part in found)
+
+
 def optimal_lineups(pool: DataFrame, group: tuple[str, ...] = ("slate_id",), k: int = 10, cap: int = SALARY_CAP, spec=SPEC) -> DataFrame:
     """The k best lineups per group, found exactly.
 
@@ -210,15 +238,7 @@ def optimal_lineups(pool: DataFrame, group: tuple[str, ...] = ("slate_id",), k:
         raise ValueError("positions with more than two slots are not supported")
 
     def solve(key: tuple, players: pd.DataFrame) -> pd.DataFrame:
-        blocks = [_position_block(players[players["position"] == position], slots, k) for position, slots in spec]
-        found = blocks[0]
-        full = all(len(salary) for salary, _, _ in blocks)
-        for i, block in enumerate(blocks[1:], 1) if full else ():
-            # What the positions still to add cost at least.
-            rest = sum(int(salary.min()) for salary, _, _ in blocks[i + 1:])
-            found = _extend(found, block, cap - rest, k)
-        fits = (found[0] <= cap) & full
-        salary, units, ids = (part[fits][:k] for part in found)
+        salary, units, ids = best_of_players(players, k, cap, spec)
         best = pd.DataFrame({"rank": np.arange(1, len(salary) + 1), "ids": pd.Series(list(ids), dtype=object), "salary": salary, "units": units})
         return best.assign(**dict(zip(group, key)))[[*group, "rank", "ids", "salary", "units"]]
 
@@ -261,20 +281,22 @@ def sample_lineups(
     attempt budget that is large enough, and a group short of ``size`` shows
     that the budget was too small.
     """
-    budget = F.lit(attempts if attempts is not None else size * 4)
-    keyed = pools.withColumn("sample", draw_key(seed, "sample", *GROUP, generation))
+    last = attempts if attempts is not None else size * 4
+    keyed = _dealt(pools.withColumn("sample", draw_key(seed, "sample", *GROUP, generation)))
+
+    def sampled(group: dict) -> dict[str, np.ndarray]:
+        key, players = np.array([group["sample"]]).astype(np.uint64), _Players(group)
 
-    def draw(group: dict, attempts: np.ndarray) -> np.ndarray | None:
-        own = with_key(np.array([group["sample"]]).astype(np.uint64), attempts)
-        pool = [group[f"pos_{pos}"] for pos in SLOTS]
-        if not all(len(players) for players in pool):
-            return None
-        return np.stack([players[draw_indices(with_key(own, i), len(players))] for i, players in enumerate(pool)], axis=1)
+        def draw(attempts: np.ndarray) -> np.ndarray:
+            own = with_key(key, attempts)
+            return np.stack([able[draw_indices(with_key(own, i), len(able))] for i, able in enumerate(players.by_slot)], axis=1)
 
-    valid = _generated(_attempt_chunks(keyed, budget), draw, cap)
-    w = Window.partitionBy(*GROUP).orderBy("attempt")
-    numbered = valid.withColumn("lineup_no", F.row_number().over(w).cast("long")).where(F.col("lineup_no") <= size)
-    return numbered.select(*GROUP, "lineup_no", "ids", "units", "points", "salary")
+        fillable = all(len(able) for able in players.by_slot)
+        _, ids, units, salary = players.first_valid(draw, size if fillable else 0, last, cap)
+        return {"lineup_no": np.arange(1, len(ids) + 1), "ids": ids, "units": units, "salary": salary}
+
+    found = _lineups_of(keyed, sampled, "lineup_no bigint, ids array<bigint>, units bigint, salary bigint")
+    return found.select(*GROUP, "lineup_no", "ids", "units", "points", "salary")
 
 
 def crossover_ids(ids_a: Column, ids_b: Column, seed: int, keys: tuple, n_slots: int = len(SLOTS)) -> Column:
@@ -331,47 +353,26 @@ def invert_ids(ids: Column, rate: float, seed: int, keys: tuple, spec=SPEC) -> C
 BREEDING_DRAWS = ("parent-a", "parent-b", "cross", "mutate", "mutate-draw", "invert")
 
 
-def breed(
-    parents: DataFrame,
-    pools: DataFrame,
-    *,
-    seed: int,
-    mutation: float,
-    inversion: float,
-    cap: int = SALARY_CAP,
-) -> DataFrame:
-    """Valid offspring of attempts ``1..budget`` of each group in ``parents``.
-
-    ``parents`` has one row per group: ``GROUP``, ``generation`` (the one being
-    bred, so groups at different generations breed in the same job), ``size``,
-    ``survivors`` (their ids by rank, one after the other) and ``budget``.  That row
-    goes to every task that breeds a chunk of the group's attempts, so parents are
-    looked up and never joined.  Two are drawn by rank (possibly the same one),
-    crossed slot by slot, then mutated and inverted, all attempts of a chunk at once.
+def breed(keys: dict, parents: np.ndarray, by_slot: list[np.ndarray], attempts: np.ndarray, mutation: float, inversion: float) -> np.ndarray:
+    """The child of each attempt, valid or not.
+
+    Two of the ``parents`` are drawn (possibly the same one) and crossed slot by
+    slot; the child is then mutated, by players from ``by_slot``, and inverted.
+    ``keys`` holds the hashes that the draws start from.
     """
-    keys = [draw_key(seed, purpose, *GROUP, "generation").alias(purpose) for purpose in BREEDING_DRAWS]
-
-    def children(group: dict, attempts: np.ndarray) -> np.ndarray:
-        own = {purpose: with_key(np.array([group[purpose]]).astype(np.uint64), attempts) for purpose in BREEDING_DRAWS}
-        survivors = group["survivors"].reshape(-1, len(SLOTS))
-        if not len(survivors):
-            return None
-        a, b = (survivors[draw_indices(own[purpose], len(survivors))] for purpose in ("parent-a", "parent-b"))
-        ids = np.empty_like(a)
-        for i, position in enumerate(SLOTS):
-            ids[:, i] = np.where(uniforms(with_key(own["cross"], i)) < 0.5, a[:, i], b[:, i])
-            players = group[f"pos_{position}"]
-            if len(players):
-                drawn = players[draw_indices(with_key(own["mutate-draw"], i), len(players))]
-                ids[:, i] = np.where(uniforms(with_key(own["mutate"], i)) < mutation, drawn, ids[:, i])
-        for position, slots in SPEC:
-            if slots == 2:
-                at, swap = SLOTS.index(position), uniforms(with_key(own["invert"], position)) < inversion
-                ids[swap, at], ids[swap, at + 1] = ids[swap, at + 1], ids[swap, at]
-        return ids
-
-    groups = parents.join(pools, list(GROUP)).select("*", *keys)
-    return _generated(_attempt_chunks(groups, F.col("budget")), children, cap, ("generation", "size"))
+    own = {purpose: with_key(np.array([keys[purpose]]).astype(np.uint64), attempts) for purpose in BREEDING_DRAWS}
+    a, b = (parents[draw_indices(own[purpose], len(parents))] for purpose in ("parent-a", "parent-b"))
+    children = np.empty_like(a)
+    for i, able in enumerate(by_slot):
+        children[:, i] = np.where(uniforms(with_key(own["cross"], i)) < 0.5, a[:, i], b[:, i])
+        if len(able):
+            changed = np.flatnonzero(uniforms(with_key(own["mutate"], i)) < mutation)
+            children[changed, i] = able[draw_indices(with_key(own["mutate-draw"][changed], i), len(able))]
+    for position, slots in SPEC:
+        if slots == 2:
+            at, swap = SLOTS.index(position), uniforms(with_key(own["invert"], position)) < inversion
+            children[swap, at], children[swap, at + 1] = children[swap, at + 1], children[swap, at]
+    return children
 
 
 def rank_population(population: DataFrame, tie: str = "lineup_no") -> DataFrame:
@@ -389,7 +390,6 @@ def next_generation(
     inversion: float,
     seed: int,
     cap: int = SALARY_CAP,
-    factor: float = 0.0,
 ) -> DataFrame:
     """Survivors of ``population`` plus valid offspring, up to ``size`` per group.
 
@@ -400,34 +400,45 @@ def next_generation(
     size``.  Survivors are the best ``round(size * survival)`` lineups; the first
     valid offspring of numbered breeding attempts fill up the rest.
 
-    ``attempt`` tells which attempt made a lineup.  A population that has it from
-    breeding shows how many attempts its groups needed, and each group starts a
-    little above that.  A group left short needs more, at least ``factor`` for
-    each missing lineup; the same attempts are drawn again, so the result does
-    not depend on their number.  The new population is numbered by ``lineup_no``
-    (survivors first by rank, offspring in attempt order) and ranked.
+    A group's survivors meet in one task, which breeds and ranks its whole next
+    generation; that is bounded by ``size``, and groups run side by side.  The new
+    population is numbered by ``lineup_no`` (survivors first by rank, offspring in
+    attempt order) and ranked.  ``attempts`` tells how many its offspring took.
     """
     ranked = population if "rank" in population.columns else rank_population(population)
     if isinstance(size, int):
-        with_size = ranked.withColumn("size", F.lit(size))
+        with_size = ranked.withColumn("size", F.lit(size).cast("long"))
     else:
-        with_size = ranked.join(F.broadcast(size.select(*GROUP, "size")), list(GROUP))
-    bred = F.col("attempt") if "attempt" in ranked.columns else F.lit(None)
-    survives = F.col("rank") <= F.round(F.col("size").cast("double") * F.lit(survival)).cast("int")
-    groups = with_size.groupBy(*GROUP).agg(
-        (F.max("generation") + 1).cast("int").alias("generation"),
-        F.first("size").cast("long").alias("size"),
-        F.max(bred.cast("long")).alias("bred"),
-        F.array_sort(F.collect_list(F.when(survives, F.struct("rank", "ids")))).alias("s"),
-    ).select(*GROUP, "generation", "size", "bred", F.flatten("s.ids").alias("survivors"), (F.col("size") - F.size("s")).alias("needed"))
-    usual = F.coalesce(F.col("bred") * USUAL_MARGIN, F.col("needed") * FIRST_FACTOR)
-    budget = F.when(F.col("needed") > 0, F.ceil(F.greatest(usual, F.col("needed") * F.lit(factor)))).otherwise(0)
-    offspring = breed(groups.withColumn("budget", budget.cast("long")), pools, seed=seed, mutation=mutation, inversion=inversion, cap=cap)
-    kept = with_size.where(survives).select(
-        *GROUP, (F.col("generation") + 1).cast("int").alias("generation"), "size", "rank", F.lit(None).cast("long").alias("attempt"),
-        "ids", "units", "points", "salary",
+        with_size = ranked.join(F.broadcast(size.select(*GROUP, F.col("size").cast("long").alias("size"))), list(GROUP))
+    took = F.col("attempts") if "attempts" in ranked.columns else F.lit(None).cast("long")
+    survivors = with_size.where(F.col("rank") <= survivor_count(F.col("size"), survival)).select(
+        *GROUP, "generation", "size", took.alias("took"), F.struct("rank", "ids", "units", "salary").alias("s")
     )
-    # Survivors come first and have no attempt.
-    order = Window.partitionBy(*GROUP).orderBy("attempt", "rank")
-    numbered = kept.unionByName(offspring, allowMissingColumns=True).withColumn("lineup_no", F.row_number().over(order).cast("long"))
-    return rank_population(numbered.where(F.col("lineup_no") <= F.col("size")).drop("rank", "size"))
+    parents = _dealt(survivors).groupBy(*GROUP).agg(
+        (F.max("generation") + 1).cast("int").alias("generation"), F.first("size").alias("size"), F.max("took").alias("took"), F.collect_list("s").alias("s")
+    )
+    parents = parents.select(
+        *GROUP, "generation", "size", "took", F.col("s.rank").alias("ranks"), F.flatten("s.ids").alias("ids"),
+        F.col("s.units").alias("units"), F.col("s.salary").alias("salary"),
+        *[draw_key(seed, purpose, *GROUP, "generation").alias(purpose) for purpose in BREEDING_DRAWS],
+    )
+
+    def advanced(group: dict) -> dict[str, np.ndarray]:
+        order = np.argsort(group["ranks"])
+        kept = group["ids"].reshape(-1, len(SLOTS))[order]
+        needed = group["size"] - len(kept)
+        last = math.ceil(max(needed * MOST_ATTEMPTS, (group["took"] or 0) * MARGIN))
+        players = _Players(group)
+        parents = players.places(kept)
+        attempts, *bred = players.first_valid(lambda n: breed(group, parents, players.by_slot, n, mutation, inversion), needed, last, cap)
+        ids, units, salary = (np.concatenate(parts) for parts in zip((kept, group["units"][order], group["salary"][order]), bred))
+        # Equal lineups stay in the order of their numbers.
+        best = np.lexsort((*ids.T[::-1], salary, -units))
+        n = len(best)
+        return {
+            "generation": np.full(n, group["generation"], np.int32), "lineup_no": best + 1, "rank": np.arange(1, n + 1, dtype=np.int32),
+            "attempts": pa.array([int(attempts[-1]) if len(attempts) else None] * n, pa.int64()), "ids": ids[best], "units": units[best], "salary": salary[best],
+        }
+
+    columns = "generation int, lineup_no bigint, rank int, attempts bigint, ids array<bigint>, units bigint, salary bigint"
+    return _lineups_of(parents.join(pools, list(GROUP)), advanced, columns)

@@ -186,10 +186,8 @@ def lineup_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- evolutionary search -----------------------------------------------------------
 
-# Attempts for each missing lineup, tried in turn; the first is each group's own usual number.
-# More attempts only add later-numbered ones, so results never depend on them.
-BUDGET_FACTORS = (0.0, 10.0, 50.0)
-SAMPLE_FACTORS = (7.0, 20.0, 100.0)
+# A group draws at most this many lineups for each one of its first population.
+SAMPLE_ATTEMPTS = 100
 
 # Each generation's top lineups, as the search appends them.
 REPORT_SCHEMA = (
@@ -211,42 +209,20 @@ def _short_groups(written: DataFrame, groups: DataFrame, size: int | DataFrame)
     return short.select(*se.GROUP, "generation", "lineups")
 
 
-def _write_step(stage: Stage, name: str, make, groups: DataFrame, size: int | DataFrame, factors=BUDGET_FACTORS) -> DataFrame:
-    """Write the population that ``make(factor, groups)`` gives, with more attempts for the groups still short.
+def _write_step(stage: Stage, name: str, made: DataFrame, groups: DataFrame, size: int | DataFrame) -> DataFrame:
+    """Write a population; those of ``groups`` (one row each) that it leaves short of ``size`` go to the table ``short``.
 
-    ``groups`` has one row for each group; ``make`` gets None for all of them.  Groups that even the most attempts leave
-    short, or without any lineup, go to the table ``short``: a cap may leave few
-    valid lineups or none.
+    A cap may leave few valid lineups or none.
     """
-    written = stage(make(factors[0], None), f"{name}/budget=0")
+    written = stage(made, name)
     if isinstance(size, int) and written.where(F.col("lineup_no") == size).count() == groups.count():
         return written
     short = _short_groups(written, groups, size)
-    for i, factor in enumerate(factors[1:], 1):
-        if short.isEmpty():
-            return written
-        left = stage(short)
-        again = make(factor, left)
-        written = stage(written.join(left, list(se.GROUP), "left_anti").select(*again.columns).unionByName(again), f"{name}/budget={i}")
-        short = _short_groups(written, groups, size)
     if not short.isEmpty():
         stage(short, f"short/step={name.rpartition('=')[2]}")
     return written
 
 
-def _last_written(stage: Stage, name: str, columns: DataFrame) -> DataFrame:
-    """A step's population: that of its largest attempt budget."""
-    budgets = [f"{name}/{b}" for b in list_dirs(stage.spark, f"{stage.root}/{name}")]
-    return stage(columns, [b for b in budgets if stage.complete(b)][-1])
-
-
-def _only(df: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """The rows of ``df`` that belong to ``groups``, or all of them."""
-    if groups is None:
-        return df
-    return df.join(groups.select(*se.GROUP).distinct(), list(se.GROUP), "left_semi").select(*df.columns)
-
-
 def _record_without_lineups(groups: DataFrame, present: DataFrame, stage: Stage) -> None:
     """Add groups that can't take part to the short ones, with no generation and no lineups."""
     absent = groups.select(*se.GROUP).distinct().join(present.select(*se.GROUP).distinct(), list(se.GROUP), "left_anti")
@@ -254,7 +230,7 @@ def _record_without_lineups(groups: DataFrame, present: DataFrame, stage: Stage)
         stage(absent.select(*se.GROUP, F.lit(None).cast("long").alias("generation"), F.lit(0).cast("long").alias("lineups")), "short/step=absent")
 
 
-POPULATION = (*se.GROUP, "generation", "lineup_no", "rank", "attempt", "ids", "units", "points", "salary")
+POPULATION = (*se.GROUP, "generation", "lineup_no", "rank", "attempts", "ids", "units", "points", "salary")
 
 
 def evolve(
@@ -294,7 +270,8 @@ def evolve(
     if stage(settings, "settings").collect() != settings.collect():
         raise ValueError(f"{out_dir} holds a search with other settings")
     pools = search_pools(pool, groups, stage, cap)
-    _record_without_lineups(groups, pools if start is None else _only(pools, start), stage)
+    present = pools if start is None else pools.join(start.select(*se.GROUP).distinct(), list(se.GROUP), "left_semi")
+    _record_without_lineups(groups, present, stage)
 
     def record(population: DataFrame, step: int) -> None:
         top = population.where(F.col("rank") <= REPORT_K).select(
@@ -303,33 +280,26 @@ def evolve(
         stage(top, f"report/step={step:05d}", ("generation",))
 
     if start is None:
-
-        def first(factor: float, left: DataFrame | None) -> DataFrame:
-            sampled = se.sample_lineups(_only(pools, left), size, seed, cap, attempts=int(size * factor), generation=1)
-            return se.rank_population(sampled.withColumns({"generation": F.lit(1), "attempt": F.lit(None).cast("long")})).select(*POPULATION)
-
-        population = _write_step(stage, "population/step=00000", first, pools, size, SAMPLE_FACTORS)
+        sampled = se.sample_lineups(pools, size, seed, cap, attempts=size * SAMPLE_ATTEMPTS, generation=1)
+        first = se.rank_population(sampled.withColumns({"generation": F.lit(1), "attempts": F.lit(None).cast("long")}))
+        population = _write_step(stage, "population/step=00000", first.select(*POPULATION), pools, size)
         record(population, 0)
     else:
         start = start.join(pools.select(*se.GROUP), list(se.GROUP), "left_semi")
         start = start if "rank" in start.columns else se.rank_population(start)
-        population = stage(start.withColumn("attempt", F.lit(None).cast("long")).select(*POPULATION), "population/step=00000/budget=0")
+        population = stage(start.withColumn("attempts", F.lit(None).cast("long")).select(*POPULATION), "population/step=00000")
     lowest = population.agg(F.min("generation")).first()[0]
     steps = generations - lowest if lowest is not None else 0
     done = [n for n in range(1, steps + 1) if stage.complete(f"report/step={n:05d}")]
     if done:
-        population = _last_written(stage, f"population/step={done[-1]:05d}", population)
+        population = stage(population, f"population/step={done[-1]:05d}")
     for step_no in range(len(done) + 1, steps + 1):
         # Written populations are ranked, so survivors are a filter on ``rank``.
         current = population.where(F.col("generation") < generations)
-
-        def step(factor: float, left: DataFrame | None, current=current) -> DataFrame:
-            return se.next_generation(
-                _only(current, left), pools, size=size, survival=survival, mutation=mutation,
-                inversion=inversion, seed=seed, cap=cap, factor=factor,
-            ).select(*POPULATION)
-
-        population = _write_step(stage, f"population/step={step_no:05d}", step, current.where(F.col("rank") == 1), size)
+        following = se.next_generation(
+            current, pools, size=size, survival=survival, mutation=mutation, inversion=inversion, seed=seed, cap=cap
+        )
+        population = _write_step(stage, f"population/step={step_no:05d}", following.select(*POPULATION), current.where(F.col("rank") == 1), size)
         record(population, step_no)
     return read_report(spark, out_dir)
 
@@ -433,14 +403,9 @@ def sample_lineups(
     pool = Inputs(spark, base_dir).pool()
     stage = Stage(spark, new_run_dir(spark, "sample_lineups"))
     pools = search_pools(pool, _base_groups(pool), stage)
-
-    limit = int(size * SAMPLE_FACTORS[-1]) if attempt_limit is None else attempt_limit
-
-    def draw(factor: float, left: DataFrame | None) -> DataFrame:
-        sampled = se.sample_lineups(_only(pools, left), size, seed, attempts=min(limit, int(size * factor)))
-        return sampled.withColumn("generation", F.lit(1))
-
-    drawn = _write_step(stage, "sample", draw, pools, size, SAMPLE_FACTORS)
+    limit = size * SAMPLE_ATTEMPTS if attempt_limit is None else min(attempt_limit, size * SAMPLE_ATTEMPTS)
+    sampled = se.sample_lineups(pools, size, seed, attempts=limit).withColumn("generation", F.lit(1))
+    drawn = _write_step(stage, "sample", sampled, pools, size)
     return drawn.select("slate_id", "lineup_no", "ids", "points", "salary")
 
 
@@ -508,18 +473,8 @@ def next_generation(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED
     pools = search_pools(pool, last, stage)
     start = stage(state)
     sizes = stage(sizes)
-
-    def step(factor: float, left: DataFrame | None) -> DataFrame:
-        return se.next_generation(
-            _only(start, left),
-            pools,
-            size=sizes,
-            survival=EVOLUTION["survival"],
-            mutation=EVOLUTION["mutation"],
-            inversion=EVOLUTION["inversion"],
-            seed=seed,
-            factor=factor,
-        )
-
-    written = _write_step(stage, "next", step, sizes, sizes)
+    following = se.next_generation(
+        start, pools, size=sizes, survival=EVOLUTION["survival"], mutation=EVOLUTION["mutation"], inversion=EVOLUTION["inversion"], seed=seed
+    )
+    written = _write_step(stage, "next", following, sizes, sizes)
     return written.select(*se.GROUP, "generation", "rank", "ids", "points", "salary")

@@ -180,3 +180,14 @@ def test_a_stopped_search_ends_like_an_unbroken_one(spark, tmp_path, monkeypatch
     assert sum("report/" in p for p in written) == 3
     with pytest.raises(ValueError, match="other settings"):
         search("stopped", seed=8)
+
+
+def test_a_generation_is_filled_though_few_children_are_valid(spark):
+    groups = spark.createDataFrame([(1, -1)], "slate_id bigint, scenario_id bigint")
+    pools = se.group_pools(groups, se.slate_pools(pool_df(spark, POOL_14)))
+    # At this cap only the cheapest lineup is valid, and about one child in sixteen still is that lineup.
+    only = se.optimal_lineups(pool_df(spark, POOL_14), k=1, cap=46000).select("ids", "units", "points", "salary")
+    start = groups.crossJoin(only).crossJoin(spark.range(1, 21).withColumnRenamed("id", "lineup_no")).withColumn("generation", F.lit(1))
+    bred = se.next_generation(start, pools, size=20, survival=0.25, mutation=0.4, inversion=0.0, seed=3, cap=46000).collect()
+    assert sorted(r["rank"] for r in bred) == list(range(1, 21))
+    assert {(tuple(sorted(r.ids)), r.generation) for r in bred} == {(tuple(sorted(only.first().ids)), 2)}
