@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from rosterforge.functions.scoring import POINT_SCALE, point_units
 from rosterforge.operators.lineups import SALARY_CAP, SPEC
+from rosterforge.operators.search import best_of_players
 
 BEST = "slate_id bigint, ids array<bigint>, slots array<bigint>, points double, salary bigint"
 ENTERED = "slate_id bigint, entry int, ids array<bigint>, points double, salary bigint"
@@ -302,8 +303,10 @@ def repaired_lineups(broken: DataFrame, pool: DataFrame, cap: int = SALARY_CAP)
     in any order, with repeats or NULLs.  Lineups with the same players are repaired
     once.  One that can't be made valid gives no row.
     """
-    player = F.struct("player_id", "position", F.col("salary").cast("long").alias("salary"), point_units("projected").alias("units"))
-    pools = pool.groupBy("slate_id").agg(F.collect_list(player).alias("players"))
+    fields = ["player_id", "position", "salary", "units"]
+    players = pool.select("slate_id", "player_id", "position", F.col("salary").cast("long").alias("salary"), point_units("projected").alias("units")).dropna()
+    pools = players.groupBy("slate_id").agg(F.collect_list(F.struct(*fields)).alias("players"))
+    pools = pools.select("slate_id", *[F.col(f"players.{field}").alias(field) for field in fields])
     had = F.array_sort(F.array_distinct(F.array_compact(F.coalesce("ids", F.array().cast("array<bigint>")))))
     named = broken.select("lineup_id", "slate_id", "scenario_id", had.alias("had"))
     key = ["slate_id", "scenario_id", "had"]
@@ -311,13 +314,15 @@ def repaired_lineups(broken: DataFrame, pool: DataFrame, cap: int = SALARY_CAP)
     def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for slate_id, scenario_id, had, players in batch[[*key, "players"]].itertuples(index=False):
-                left = pd.DataFrame(list(players))
+            for slate_id, scenario_id, had, *players in batch[[*key, *fields]].itertuples(index=False):
+                left = pd.DataFrame(dict(zip(fields, players)))
                 left = left[left["player_id"] != scenario_id]
-                left = left.assign(units=left["units"] + STAYS * left["player_id"].isin(list(had)))
-                for ids, units, salary in itertools.islice(RankedLineups(left, cap), 1) if len(left) else ():
-                    rows.append((slate_id, scenario_id, list(had), units // STAYS, ids, units % STAYS / POINT_SCALE, salary))
+                left = left.assign(units=left["units"] + STAYS * left["player_id"].isin(had))
+                for salary, units, ids in zip(*best_of_players(left, 1, cap)):
+                    rows.append((slate_id, scenario_id, had, units // STAYS, ids, units % STAYS / POINT_SCALE, salary))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in REPAIRED.split(", ")])
 
-    solved = named.select(*key).distinct().join(pools, "slate_id").mapInPandas(solve, REPAIRED)
+    # A lineup is a few bytes but takes a while to repair, so they are dealt to all tasks whatever their size.
+    tasks = int(named.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    solved = named.select(*key).repartition(tasks, *key).distinct().join(F.broadcast(pools), "slate_id").mapInPandas(solve, REPAIRED)
     return named.join(solved, key).select("lineup_id", "slate_id", "kept", "ids", "points", "salary")

@@ -118,3 +118,9 @@ def test_repairs_equal_trying_all_lineups(spark):
             )
             want[lineup_id] = (kept, lineup, points, salary)
     assert got == want and got[102][0] == 9
+
+
+def test_repairs_are_dealt_to_all_tasks(spark):
+    table = spark.createDataFrame([(1, 1, -1, [1, 2])], "lineup_id bigint, slate_id bigint, scenario_id bigint, ids array<bigint>")
+    plan = co.repaired_lineups(table, pool_df(spark, POOL_14))._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan, "lineups take few bytes, so Spark would put them all into one task"
