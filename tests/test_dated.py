@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rosterforge.functions.scoring import SCORING_WEIGHTS
 from rosterforge.operators import feeds, lineups, projections, teams
 from rosterforge.operators.asof import totals_before
+from rosterforge.plans import players
 
 STATS = ("pts", "reb", "ast", "stl", "blk", "tov")
 
@@ -135,3 +136,16 @@ def test_lineups_never_beat_hindsight(spark, odd_dir):
     best = {r.slate_id: r.ids for r in search.optimal_lineups(spark, odd_dir, 1).collect()}
     assert rows and all(r.actual <= r.hindsight + 1e-6 and len(r.ids) == 9 and r.projected > 0 for r in rows)
     assert all(r.ids == best[r.slate_id] for r in rows if r.source == "primary")
+
+
+def test_a_pool_is_built_with_one_extraction_of_the_pages(spark, small_dir, tmp_path, monkeypatch):
+    reading, write = [], players.sinks.write_table
+
+    def recorded(df, path, *args):
+        if any("crawl_pages" in file for file in df.inputFiles()):
+            reading.append(path)
+        return write(df, path, *args)
+
+    monkeypatch.setattr(players.sinks, "write_table", recorded)
+    players.build_pool(players.Inputs(spark, small_dir), f"file://{tmp_path}/pool")
+    assert len(reading) == 1
