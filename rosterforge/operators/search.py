@@ -360,7 +360,7 @@ def breed(keys: dict, parents: np.ndarray, by_slot: list[np.ndarray], attempts:
     slot; the child is then mutated, by players from ``by_slot``, and inverted.
     ``keys`` holds the hashes that the draws start from.
     """
-    own = {purpose: with_key(np.array([keys[purpose]]).astype(np.uint64), attempts) for purpose in BREEDING_DRAWS}
+    own = {purpose: with_key(keys[purpose], attempts) for purpose in BREEDING_DRAWS}
     a, b = (parents[draw_indices(own[purpose], len(parents))] for purpose in ("parent-a", "parent-b"))
     children = np.empty_like(a)
     for i, able in enumerate(by_slot):
@@ -390,6 +390,8 @@ def next_generation(
     inversion: float,
     seed: int,
     cap: int = SALARY_CAP,
+    last: int | None = None,
+    leaders: int = 100,
 ) -> DataFrame:
     """Survivors of ``population`` plus valid offspring, up to ``size`` per group.
 
@@ -404,6 +406,9 @@ def next_generation(
     generation; that is bounded by ``size``, and groups run side by side.  The new
     population is numbered by ``lineup_no`` (survivors first by rank, offspring in
     attempt order) and ranked.  ``attempts`` tells how many its offspring took.
+
+    With ``last``, a group goes on to that generation in the same task.  Of the
+    generations on the way only the ``leaders`` best lineups are returned.
     """
     ranked = population if "rank" in population.columns else rank_population(population)
     if isinstance(size, int):
@@ -415,30 +420,38 @@ def next_generation(
         *GROUP, "generation", "size", took.alias("took"), F.struct("rank", "ids", "units", "salary").alias("s")
     )
     parents = _dealt(survivors).groupBy(*GROUP).agg(
-        (F.max("generation") + 1).cast("int").alias("generation"), F.first("size").alias("size"), F.max("took").alias("took"), F.collect_list("s").alias("s")
+        F.max("generation").cast("int").alias("generation"), F.first("size").alias("size"), F.max("took").alias("took"), F.collect_list("s").alias("s")
     )
     parents = parents.select(
-        *GROUP, "generation", "size", "took", F.col("s.rank").alias("ranks"), F.flatten("s.ids").alias("ids"),
+        *GROUP, "generation", "size", "took", survivor_count(F.col("size"), survival).cast("int").alias("survivors"), F.col("s.rank").alias("ranks"), F.flatten("s.ids").alias("ids"),
         F.col("s.units").alias("units"), F.col("s.salary").alias("salary"),
-        *[draw_key(seed, purpose, *GROUP, "generation").alias(purpose) for purpose in BREEDING_DRAWS],
+        *[draw_key(seed, purpose, *GROUP).alias(purpose) for purpose in BREEDING_DRAWS],
     )
 
     def advanced(group: dict) -> dict[str, np.ndarray]:
+        players, took, made = _Players(group), group["took"] or 0, []
         order = np.argsort(group["ranks"])
-        kept = group["ids"].reshape(-1, len(SLOTS))[order]
-        needed = group["size"] - len(kept)
-        last = math.ceil(max(needed * MOST_ATTEMPTS, (group["took"] or 0) * MARGIN))
-        players = _Players(group)
-        parents = players.places(kept)
-        attempts, *bred = players.first_valid(lambda n: breed(group, parents, players.by_slot, n, mutation, inversion), needed, last, cap)
-        ids, units, salary = (np.concatenate(parts) for parts in zip((kept, group["units"][order], group["salary"][order]), bred))
-        # Equal lineups stay in the order of their numbers.
-        best = np.lexsort((*ids.T[::-1], salary, -units))
-        n = len(best)
-        return {
-            "generation": np.full(n, group["generation"], np.int32), "lineup_no": best + 1, "rank": np.arange(1, n + 1, dtype=np.int32),
-            "attempts": pa.array([int(attempts[-1]) if len(attempts) else None] * n, pa.int64()), "ids": ids[best], "units": units[best], "salary": salary[best],
-        }
+        ids, units, salary = group["ids"].reshape(-1, len(SLOTS))[order], group["units"][order], group["salary"][order]
+        final = group["generation"] + 1 if last is None else last
+        for generation in range(group["generation"] + 1, final + 1):
+            kept, needed = (part[:group["survivors"]] for part in (ids, units, salary)), group["size"] - min(len(ids), group["survivors"])
+            parents = players.places(ids[:group["survivors"]])
+            keys = {purpose: with_key(np.array([group[purpose]]).astype(np.uint64), generation) for purpose in BREEDING_DRAWS}
+            attempts, *bred = players.first_valid(
+                lambda n: breed(keys, parents, players.by_slot, n, mutation, inversion), needed, math.ceil(max(needed * MOST_ATTEMPTS, took * MARGIN)), cap
+            )
+            ids, units, salary = (np.concatenate(parts) for parts in zip(kept, bred))
+            # Equal lineups stay in the order of their numbers.
+            best = np.lexsort((*ids.T[::-1], salary, -units))
+            ids, units, salary = ids[best], units[best], salary[best]
+            took = int(attempts[-1]) if len(attempts) else 0
+            n = len(best) if generation == final else min(len(best), leaders)
+            made.append({
+                "generation": np.full(n, generation, np.int32), "lineup_no": best[:n] + 1, "rank": np.arange(1, n + 1, dtype=np.int32),
+                "attempts": np.full(n, took), "ids": ids[:n], "units": units[:n], "salary": salary[:n],
+            })
+        found = {name: np.concatenate([one[name] for one in made]) for name in made[0]}
+        return found | {"attempts": pa.array(found["attempts"], mask=found["attempts"] == 0)}
 
     columns = "generation int, lineup_no bigint, rank int, attempts bigint, ids array<bigint>, units bigint, salary bigint"
     return _lineups_of(parents.join(pools, list(GROUP)), advanced, columns)

@@ -209,15 +209,16 @@ def _short_groups(written: DataFrame, groups: DataFrame, size: int | DataFrame)
     return short.select(*se.GROUP, "generation", "lineups")
 
 
-def _write_step(stage: Stage, name: str, made: DataFrame, groups: DataFrame, size: int | DataFrame) -> DataFrame:
+def _write_step(stage: Stage, name: str, made: DataFrame, groups: DataFrame, size: int | DataFrame, generation: int | None = None) -> DataFrame:
     """Write a population; those of ``groups`` (one row each) that it leaves short of ``size`` go to the table ``short``.
 
-    A cap may leave few valid lineups or none.
+    A cap may leave few valid lineups or none.  With ``generation``, only its lineups count.
     """
     written = stage(made, name)
-    if isinstance(size, int) and written.where(F.col("lineup_no") == size).count() == groups.count():
+    counted = written if generation is None else written.where(F.col("generation") == generation)
+    if isinstance(size, int) and counted.where(F.col("lineup_no") == size).count() == groups.count():
         return written
-    short = _short_groups(written, groups, size)
+    short = _short_groups(counted, groups, size)
     if not short.isEmpty():
         stage(short, f"short/step={name.rpartition('=')[2]}")
     return written
@@ -246,6 +247,7 @@ def evolve(
     seed: int = DEFAULT_SEED,
     cap: int = lu.SALARY_CAP,
     start: DataFrame | None = None,
+    at_once: bool = False,
 ) -> DataFrame:
     """Run the evolutionary search for ``groups`` up to generation ``generations``.
 
@@ -261,6 +263,10 @@ def evolve(
     A search that was stopped is continued by the same call on the same folder:
     it starts after the last step whose report is complete and ends with the rows
     of a search that never stopped.  Returns the report.
+
+    ``at_once`` takes each group from its first population to the last generation
+    in a single step, with the same report.  That saves the jobs of every step, but
+    of a stopped search only the first population is left.
     """
     spark = pool.sparkSession
     stage = Stage(spark, out_dir)
@@ -289,7 +295,8 @@ def evolve(
         start = start if "rank" in start.columns else se.rank_population(start)
         population = stage(start.withColumn("attempts", F.lit(None).cast("long")).select(*POPULATION), "population/step=00000")
     lowest = population.agg(F.min("generation")).first()[0]
-    steps = generations - lowest if lowest is not None else 0
+    steps = max(0, generations - lowest) if lowest is not None else 0
+    steps = min(steps, 1) if at_once else steps
     done = [n for n in range(1, steps + 1) if stage.complete(f"report/step={n:05d}")]
     if done:
         population = stage(population, f"population/step={done[-1]:05d}")
@@ -297,9 +304,10 @@ def evolve(
         # Written populations are ranked, so survivors are a filter on ``rank``.
         current = population.where(F.col("generation") < generations)
         following = se.next_generation(
-            current, pools, size=size, survival=survival, mutation=mutation, inversion=inversion, seed=seed, cap=cap
+            current, pools, size=size, survival=survival, mutation=mutation, inversion=inversion, seed=seed, cap=cap,
+            last=generations if at_once else None, leaders=REPORT_K,
         )
-        population = _write_step(stage, f"population/step={step_no:05d}", following.select(*POPULATION), current.where(F.col("rank") == 1), size)
+        population = _write_step(stage, f"population/step={step_no:05d}", following.select(*POPULATION), current.where(F.col("rank") == 1), size, generations if at_once else None)
         record(population, step_no)
     return read_report(spark, out_dir)
 
@@ -365,7 +373,7 @@ def search_gap_report(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SE
     out = new_run_dir(spark, "search_gap_report")
     pool = staged_pool(Inputs(spark, base_dir).pool(), out)
     optimum = exact_best(pool, 1).where(F.col("rank") == 1).select("slate_id", F.col("units").alias("opt_units"))
-    report = evolve(pool, _base_groups(pool), out, seed=seed)
+    report = evolve(pool, _base_groups(pool), out, seed=seed, at_once=True)
     final = report.where((F.col("generation") == EVOLUTION["generations"]) & (F.col("rank") == 1)).select(
         "slate_id", F.round(F.col("points") * 1e6).cast("long").alias("evo_units")
     )

@@ -182,6 +182,23 @@ def test_a_stopped_search_ends_like_an_unbroken_one(spark, tmp_path, monkeypatch
         search("stopped", seed=8)
 
 
+@pytest.mark.parametrize("saved", [False, True])
+def test_a_search_in_one_step_reports_what_single_steps_do(spark, tmp_path, saved):
+    pool = pool_df(spark, POOL_14, slate_id=1).unionByName(pool_df(spark, POOL_14, slate_id=2))
+    groups = pool.select("slate_id").distinct().withColumn("scenario_id", F.lit(-1).cast("long"))
+    start = None
+    if saved:
+        sampled = se.sample_lineups(se.group_pools(groups, se.slate_pools(pool)), 120, seed=11, attempts=4000)
+        start = sampled.withColumn("generation", F.when(F.col("slate_id") == 1, F.lit(2)).otherwise(F.lit(4)))
+
+    def search(folder, **settings):
+        report = plans.evolve(pool, groups, f"file://{tmp_path}/{folder}", size=120, generations=6, seed=7, start=start, **settings)
+        return sorted((r.slate_id, r.generation, r["rank"], tuple(r.ids), r.points, r.salary) for r in report.collect())
+
+    assert search("once", at_once=True) == search("single")
+    assert len(list((tmp_path / "once/population").iterdir())) == 2
+
+
 def test_a_generation_is_filled_though_few_children_are_valid(spark):
     groups = spark.createDataFrame([(1, -1)], "slate_id bigint, scenario_id bigint")
     pools = se.group_pools(groups, se.slate_pools(pool_df(spark, POOL_14)))
