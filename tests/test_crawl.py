@@ -60,3 +60,15 @@ def test_cells_of_a_row_by_their_stat():
     # Made-up row: the attribute also stands in a header cell and in text, one cell runs into the next, one is never closed.
     row = '<tr><th data-stat="pts">PTS</th>data-stat="pts"<td class="x" data-stat="pts" id="a">7</td><td data-stat="blk">1<td data-stat="stl">2</td><td data-stat="ast">9'
     assert extract.stat_cells(row, ["pts", "blk", "stl", "ast", "reb"]) == ["7", '1<td data-stat="stl">2', "2", "", None]
+
+
+def test_rows_read_in_one_pass_have_the_cells_read_one_by_one():
+    # Made-up rows: a game, one with other attributes, one without a stat, and a missed game.
+    whole = '<tr id="pgl_basic.1"><th>1</th><td class="r" data-stat="mp">31:05</td><td class="r" data-stat="pts">12</td>\n<td>x</td><td data-stat="opp"><a href="/t">T</a></td>'
+    rows = [whole, whole.replace('class="r"', 'csk="d<1"'), whole.replace('class="r"', 'id="dd"'), whole.replace(' data-stat="pts"', ""), '<tr><td data-stat="reason">Rest</td>']
+    # Damage a cell at every place, as a page stored in part might.
+    rows += [whole[:i] + bit + whole[i + 2:] for i in range(0, len(whole), 3) for bit in ("", "<td", "</td>", 'data-stat="pts"', "d")]
+    stats = ["pts", "opp", "mp", "reb"]
+    read = extract.CellReader(stats)
+    assert [list(read(row)) for row in rows * 2] == [extract.stat_cells(row, stats) for row in rows * 2]
+    assert len(read.layouts) <= extract.MOST_LAYOUTS
