@@ -72,3 +72,10 @@ def test_rows_read_in_one_pass_have_the_cells_read_one_by_one():
     read = extract.CellReader(stats)
     assert [list(read(row)) for row in rows * 2] == [extract.stat_cells(row, stats) for row in rows * 2]
     assert len(read.layouts) <= extract.MOST_LAYOUTS
+
+
+def test_only_the_pages_of_a_season_are_cut_up(spark, small_dir):
+    inp = Inputs(spark, small_dir)
+    assert rows_of(inp.season_games.collect()) == rows_of(inp.player_games.where(F.col("season") == inp.season).collect())
+    plan = inp.season_games._jdf.queryExecution().optimizedPlan().toString()
+    assert f"= {inp.season})" in plan[plan.index("MapInArrow"):], "other seasons are dropped before their pages are read"
