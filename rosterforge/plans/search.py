@@ -95,7 +95,7 @@ def lineup_score_range(spark: SparkSession, base_dir: str, k: int = 10) -> DataF
     inp = Inputs(spark, base_dir)
     pool = staged_pool(inp.pool(), out)
     best = sinks.write_table(exact_best(pool, k).select("slate_id", "rank", "ids"), f"{out}/best")
-    games = projections.game_scores(inp.player_games.where(F.col("season") == inp.season))
+    games = projections.game_scores(inp.season_games)
     players = dated_players(inp).join(pool.select("slate_id", "player_id", "projected"), ["slate_id", "player_id"])
     return score_ranges(best, players, games)
 
