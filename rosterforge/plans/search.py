@@ -3,6 +3,7 @@
 The evolutionary search writes every generation's population under its run
 folder before starting the next, and each generation's top 100 to a report
 partitioned by generation.  A stopped search continues from the last complete one.
+A search run ``at_once`` writes only its first and last population.
 """
 
 from __future__ import annotations
